@@ -17,5 +17,4 @@ def strip(c: Column | str) -> Column:
 
 def clean(c: Column | str) -> Column:
     """Stripped text, with a blank value as NULL."""
-    s = strip(c)
-    return F.when(F.length(s) > 0, s)
+    return F.nullif(strip(c), F.lit(""))

@@ -82,8 +82,10 @@ def collection_worklist(landed: DataFrame, tracked_lines: DataFrame) -> DataFram
     objs = listing_objects(landed).filter("keep")
     runs = objs.select("run_id", "owner").distinct()
     cfg = runs.join(configured_names(tracked_lines), "owner").select(
-        "run_id", "owner", "repo", F.struct(F.lit(0), F.col("line_no").cast("bigint"), F.lit(0)).alias("_o"))
-    disc = objs.select("run_id", "owner", "repo", F.struct(F.lit(1), F.col("page_id"), F.col("pos")).alias("_o"))
+        "run_id", "owner", "repo",
+        F.struct(F.lit(0).alias("src"), F.col("line_no").cast("bigint").alias("o1"), F.lit(0).alias("o2")).alias("_o"))
+    disc = objs.select("run_id", "owner", "repo", F.struct(
+        F.lit(1).alias("src"), F.col("page_id").alias("o1"), F.col("pos").cast("int").alias("o2")).alias("_o"))
     names = cfg.unionByName(disc).groupBy("run_id", "owner", "repo").agg(F.min("_o").alias("_o"))
     pos = F.row_number().over(Window.partitionBy("run_id").orderBy("_o")).cast("int")
     names = names.select("run_id", "owner", "repo", pos.alias("position"))

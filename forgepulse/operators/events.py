@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.dates import day_prefix, iso_utc_text
 from forgepulse.functions.text import clean, strip
 from forgepulse.operators.traffic import series
+from forgepulse.sources import sinks
 
 OPS = ("insert", "patch", "upsert", "delete")
 TEXT_FIELDS = ("event_time_utc", "owner", "repo", "event_type", "platform", "location", "url",
@@ -67,31 +68,48 @@ def _full_row(default_owner: str) -> dict[str, Column]:
     return values
 
 
-def change_stream(events: DataFrame, changes: DataFrame, default_owner: str,
+def _cut(df: DataFrame) -> DataFrame:
+    """Stage a change set in the shared folder (see ``sinks.stage``).
+
+    The text cleaning and validation expressions are evaluated once; later steps read the result
+    instead of re-planning (and re-inlining) the whole expression tree in every branch.
+    """
+    return sinks.stage(df, "event_changes_stage")
+
+
+def validated(changes: DataFrame) -> DataFrame:
+    """The cleaned changes with their reject reasons, computed once."""
+    return _cut(cleaned_changes(changes))
+
+
+def change_stream(events: DataFrame, cleaned: DataFrame, default_owner: str,
                   kinds: tuple[str, ...] = ("create", "patch", "replace", "delete")) -> DataFrame:
     """Valid changes as ``event_id, change_seq, kind, submitted_at_utc, <fields>, touches``.
 
-    ``kind`` is ``create`` (an insert, or an upsert without id), ``replace`` (an upsert with an
-    id), ``patch`` or ``delete``. New events get ids above every stored id, distinct per change:
+    ``cleaned`` is the output of :func:`validated`. ``kind`` is ``create`` (an insert, or an
+    upsert without id), ``replace`` (an upsert with an id), ``patch`` or ``delete``. New events
+    get ids above every stored id, distinct per change:
     ``max(stored id) + (change_seq - min(change_seq) + 1)``.
     """
-    c = cleaned_changes(changes).filter(F.col("reject_reason").isNull())
+    c = cleaned.filter(F.col("reject_reason").isNull())
     op = F.col("op")
     kind = (F.when(op == "insert", "create").when((op == "upsert") & F.col("id_new"), "create")
             .when(op == "upsert", "replace").otherwise(op))
     c = c.withColumn("kind", kind).filter(F.col("kind").isin(*kinds))
-    base = events.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    seq0 = c.select(F.min("change_seq")).scalar()
-    new_id = base + (F.col("change_seq") - seq0 + 1)
+    bounds = events.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base")).crossJoin(
+        c.agg(F.coalesce(F.min("change_seq"), F.lit(0)).alias("seq0"))).first()
+    base, seq0 = bounds["base"], bounds["seq0"]
+    new_id = F.lit(base) + (F.col("change_seq") - F.lit(seq0) + 1)
     full = _full_row(default_owner)
     is_full = F.col("kind").isin("create", "replace")
     values = {f: F.when(is_full, full[f]).when(F.col("kind") == "patch", F.col(f)) for f in FIELDS}
     touches = F.greatest(*[F.col(f).isNotNull() for f in FIELDS])
-    return c.select(
+    out = c.select(
         F.when(F.col("kind") == "create", new_id).otherwise(F.col("target_id")).alias("event_id"),
         "change_seq", "kind", "submitted_at_utc",
         *[v.alias(f) for f, v in values.items()],
         (is_full | ((F.col("kind") == "patch") & touches)).alias("touches"))
+    return _cut(out)
 
 
 def _timeline(stream: DataFrame, events: DataFrame) -> DataFrame:
@@ -144,8 +162,14 @@ def apply_changes(events: DataFrame, changes: DataFrame, default_owner: str,
                   kinds: tuple[str, ...] = ("create", "patch", "replace", "delete")
                   ) -> tuple[DataFrame, DataFrame]:
     """Apply the valid changes of the given kinds: ``(new events table, per-change timeline)``."""
-    stream = change_stream(events, changes, default_owner, kinds)
-    tl = _timeline(stream, events)
+    return apply_validated(events, validated(changes), default_owner, kinds)
+
+
+def apply_validated(events: DataFrame, cleaned: DataFrame, default_owner: str,
+                    kinds: tuple[str, ...] = ("create", "patch", "replace", "delete")
+                    ) -> tuple[DataFrame, DataFrame]:
+    stream = change_stream(events, cleaned, default_owner, kinds)
+    tl = _cut(_timeline(stream, events))
     return _final_rows(events, tl), tl
 
 
@@ -172,7 +196,7 @@ def delete_events(events, changes, default_owner: str) -> tuple[DataFrame, DataF
 
 def insert_events(events, changes, default_owner: str) -> DataFrame:
     """The new events of insert changes (and upserts without id), with fresh ids and defaults."""
-    s = change_stream(events, changes, default_owner, ("create",))
+    s = change_stream(events, validated(changes), default_owner, ("create",))
     return s.select(
         "change_seq", F.col("event_id").alias("id"), *FIELDS,
         F.col("submitted_at_utc").alias("created_at_utc"),
@@ -186,14 +210,15 @@ def edit_outcomes(events, changes, default_owner: str) -> tuple[DataFrame, DataF
     Outcomes: ``invalid`` (rejected, or an unknown op), ``not_found`` (the target did not exist
     when the change applied), ``deleted``, ``updated`` or ``inserted``.
     """
-    table, tl = apply_changes(events, changes, default_owner)
+    cleaned = validated(changes)
+    table, tl = apply_validated(events, cleaned, default_owner)
     applied = tl.select(
         "change_seq", "event_id",
         F.when(F.col("kind") == "create", "inserted")
          .when(~F.col("alive"), "not_found")
          .when(F.col("kind") == "delete", "deleted")
          .otherwise("updated").alias("outcome"))
-    rejected = cleaned_changes(changes).filter(F.col("reject_reason").isNotNull()).select(
+    rejected = cleaned.filter(F.col("reject_reason").isNotNull()).select(
         "change_seq", F.col("target_id").alias("event_id"), F.lit("invalid").alias("outcome"))
     outcomes = applied.unionByName(rejected).select("change_seq", "outcome", "event_id")
     return table, outcomes

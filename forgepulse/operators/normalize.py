@@ -16,7 +16,6 @@ from forgepulse.functions import payload
 from forgepulse.functions.dates import day_prefix
 from forgepulse.operators.responses import counted
 
-E = F.col("e")
 
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
@@ -38,10 +37,10 @@ def daily_candidates(landed: DataFrame, kind: str) -> DataFrame:
     r = ok_responses(landed, kind)
     el = r.select("id", "run_id", "owner", "repo", "endpoint", "fetched_at_utc",
                   F.posexplode(payload.elements(payload.parse("body"), f"$.{kind}")).alias("pos", "e"))
-    ts = payload.string(E, "$.timestamp")
-    el = el.filter(payload.is_object(E) & ts.isNotNull())
-    count, count_ok = payload.counter(E, "$.count")
-    uniques, uniques_ok = payload.counter(E, "$.uniques")
+    ts = payload.string(F.col("e"), "$.timestamp")
+    el = el.filter(payload.is_object(F.col("e")) & ts.isNotNull())
+    count, count_ok = payload.counter(F.col("e"), "$.count")
+    uniques, uniques_ok = payload.counter(F.col("e"), "$.uniques")
     day = day_prefix(ts)
     return el.select(
         "id", "run_id", "owner", "repo", F.col("pos").cast("int").alias("pos"), "endpoint",
@@ -72,11 +71,11 @@ def snapshot_candidates(landed: DataFrame, subject: str) -> DataFrame:
     el = r.select("id", "run_id", "owner", "repo", "endpoint", "fetched_at_utc",
                   F.to_date("fetched_at_utc").alias("snapshot_date_utc"),
                   F.posexplode(payload.elements(payload.parse("body"))).alias("pos", "e"))
-    value = payload.string(E, f"$.{subject}")
-    el = el.filter(payload.is_object(E) & value.isNotNull())
-    count, count_ok = payload.counter(E, "$.count")
-    uniques, uniques_ok = payload.counter(E, "$.uniques")
-    extra = [payload.string(E, "$.title").alias("title")] if subject == "path" else []
+    value = payload.string(F.col("e"), f"$.{subject}")
+    el = el.filter(payload.is_object(F.col("e")) & value.isNotNull())
+    count, count_ok = payload.counter(F.col("e"), "$.count")
+    uniques, uniques_ok = payload.counter(F.col("e"), "$.uniques")
+    extra = [payload.string(F.col("e"), "$.title").alias("title")] if subject == "path" else []
     return el.select(
         "id", "run_id", "owner", "repo", F.col("pos").cast("int").alias("pos"), "endpoint",
         "fetched_at_utc", "snapshot_date_utc", value.alias(subject), *extra,
@@ -107,12 +106,12 @@ def forks_count(v: Column) -> Column:
 def metadata_candidates(landed: DataFrame) -> DataFrame:
     """Daily counters of successful ``repo`` responses whose body is a JSON object."""
     r = ok_responses(landed, "repo").filter(payload.text_is_object("body"))
-    r = r.withColumn("e", payload.parse("body")).filter(E.isNotNull())
-    reads = {c: payload.counter(E, f"$.{c}") for c in METADATA_COUNTERS}
+    r = r.withColumn("e", payload.parse("body")).filter(F.col("e").isNotNull())
+    reads = {c: payload.counter(F.col("e"), f"$.{c}") for c in METADATA_COUNTERS}
     return r.select(
         "id", "run_id", "owner", "repo", F.lit(-1).alias("pos"), "endpoint", "fetched_at_utc",
         F.to_date("fetched_at_utc").alias("snapshot_date_utc"),
-        *[reads[c][0].alias(c) for c in METADATA_COUNTERS], forks_count(E).alias("forks_count"),
+        *[reads[c][0].alias(c) for c in METADATA_COUNTERS], forks_count(F.col("e")).alias("forks_count"),
         _reason([(reads[c][1], f"unreadable {c}") for c in METADATA_COUNTERS]).alias("reason"))
 
 
@@ -127,18 +126,18 @@ def fork_candidates(landed: DataFrame) -> DataFrame:
     r = ok_responses(landed, "forks").filter(payload.text_is_list("body"))
     el = r.select("id", "run_id", "owner", "repo", "endpoint", "fetched_at_utc",
                   F.posexplode(payload.elements(payload.parse("body"))).alias("pos", "e"))
-    el = el.filter(payload.is_object(E))
-    full_name = payload.string(E, "$.full_name")
-    name = payload.string(E, "$.name")
-    login = payload.string(E, "$.owner.login")
-    stars, stars_ok = payload.counter(E, "$.stargazers_count")
+    el = el.filter(payload.is_object(F.col("e")))
+    full_name = payload.string(F.col("e"), "$.full_name")
+    name = payload.string(F.col("e"), "$.name")
+    login = payload.string(F.col("e"), "$.owner.login")
+    stars, stars_ok = payload.counter(F.col("e"), "$.stargazers_count")
     return el.select(
         "id", "run_id", "owner", "repo", F.col("pos").cast("int").alias("pos"), "endpoint",
         "fetched_at_utc", full_name.alias("fork_full_name"), login.alias("fork_owner"),
-        name.alias("fork_repo"), payload.instant(E, "$.created_at").alias("fork_created_at"),
-        payload.string(E, "$.default_branch").alias("default_branch"),
-        payload.string(E, "$.html_url").alias("html_url"),
-        payload.instant(E, "$.pushed_at").alias("pushed_at"),
+        name.alias("fork_repo"), payload.instant(F.col("e"), "$.created_at").alias("fork_created_at"),
+        payload.string(F.col("e"), "$.default_branch").alias("default_branch"),
+        payload.string(F.col("e"), "$.html_url").alias("html_url"),
+        payload.instant(F.col("e"), "$.pushed_at").alias("pushed_at"),
         stars.alias("stargazers_count"), F.col("fetched_at_utc").alias("collected_at_utc"),
         _reason([(full_name.isNotNull(), "missing full_name"), (name.isNotNull(), "missing name"),
                  (login.isNotNull(), "missing owner.login"),

@@ -39,7 +39,7 @@ def register_repositories(landed: DataFrame, repositories: DataFrame, runs: Data
     return known.unionByName(fresh)
 
 
-def _attributes(v: Column) -> list[Column]:
+def attributes_of(v: Column) -> list[Column]:
     counters = {c: payload.counter(v, f"$.{c}")[0] for c in
                 ("stargazers_count", "watchers_count", "subscribers_count")}
     return [
@@ -73,7 +73,7 @@ def latest_attributes(landed: DataFrame) -> DataFrame:
     objs = repository_objects(landed)
     w = Window.partitionBy("owner", "repo").orderBy(F.desc("rank"))
     latest = objs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    return latest.select("owner", "repo", *_attributes(F.col("e")))
+    return latest.select("owner", "repo", *attributes_of(F.col("e")))
 
 
 def repository_attributes(landed: DataFrame, repositories: DataFrame) -> DataFrame:
