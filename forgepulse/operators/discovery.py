@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions import payload
+from forgepulse.functions.ranking import ordinal_within
 from forgepulse.functions.text import strip
 from forgepulse.operators.responses import DISCOVERY, REPOSITORY_ENDPOINTS, succeeded
 
@@ -87,8 +88,9 @@ def collection_worklist(landed: DataFrame, tracked_lines: DataFrame) -> DataFram
     disc = objs.select("run_id", "owner", "repo", F.struct(
         F.lit(1).alias("src"), F.col("page_id").alias("o1"), F.col("pos").cast("int").alias("o2")).alias("_o"))
     names = cfg.unionByName(disc).groupBy("run_id", "owner", "repo").agg(F.min("_o").alias("_o"))
-    pos = F.row_number().over(Window.partitionBy("run_id").orderBy("_o")).cast("int")
-    names = names.select("run_id", "owner", "repo", pos.alias("position"))
+    # One run of a large owner lists many names; number them without a per-run task.
+    names = ordinal_within(names, ["run_id"], [F.col("_o"), F.col("repo")], "position").select(
+        "run_id", "owner", "repo", "position")
     eps = endpoints_frame(landed.sparkSession)
     return names.crossJoin(F.broadcast(eps)).select("run_id", "owner", "repo", "position", "endpoint")
 

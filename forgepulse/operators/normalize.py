@@ -52,6 +52,12 @@ def daily_candidates(landed: DataFrame, kind: str) -> DataFrame:
 DAILY_COLUMNS = ("id", "run_id", "owner", "repo", "pos", "day_utc", "count", "uniques")
 
 
+def daily_elements(landed: DataFrame) -> DataFrame:
+    """Candidates of both daily endpoints with ``kind`` (``views`` or ``clones``) and ``reason``."""
+    return (daily_candidates(landed, "views").withColumn("kind", F.lit("views"))
+            .unionByName(daily_candidates(landed, "clones").withColumn("kind", F.lit("clones"))))
+
+
 def normalize_daily(landed: DataFrame, kind: str) -> DataFrame:
     return daily_candidates(landed, kind).filter(F.col("reason").isNull()).select(*DAILY_COLUMNS)
 
@@ -144,12 +150,16 @@ def fork_candidates(landed: DataFrame) -> DataFrame:
                  (stars_ok, "unreadable stargazers_count")]).alias("reason"))
 
 
-def quarantine_rejects(landed: DataFrame) -> DataFrame:
-    """Every element or response the normalisers could not read, with the failed field."""
+def quarantine_rejects(landed: DataFrame, parts: list[DataFrame] | None = None) -> DataFrame:
+    """Every element or response the normalisers could not read, with the failed field.
+
+    ``parts`` are the candidate frames of the normalisers, if the caller already computed them.
+    """
     cols = ["id", "pos", "endpoint", "run_id", "reason"]
-    parts = [daily_candidates(landed, "views"), daily_candidates(landed, "clones"),
-             snapshot_candidates(landed, "path"), snapshot_candidates(landed, "referrer"),
-             fork_candidates(landed), metadata_candidates(landed)]
+    if parts is None:
+        parts = [daily_elements(landed), snapshot_candidates(landed, "path"),
+                 snapshot_candidates(landed, "referrer"), fork_candidates(landed),
+                 metadata_candidates(landed)]
     out = parts[0].filter(F.col("reason").isNotNull()).select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.filter(F.col("reason").isNotNull()).select(*cols))

@@ -29,11 +29,15 @@ def distinct_landed(landed: DataFrame) -> DataFrame:
 def counted(landed: DataFrame, endpoints: tuple[str, ...] | None = None) -> DataFrame:
     """The counted response of each request: the highest id per run, owner, repository, endpoint.
 
-    Written as ``row_number() == 1``, which Spark plans with a per-group limit before the shuffle
-    as well as after it, so retries and copies are dropped map-side.
+    Adds ``ok`` and ``first_id`` (the smallest landed id of the request; kept if the input already
+    carries it, so counting already-counted rows keeps the original first id). Both windows share
+    one shuffle on the request key.
     """
     rows = landed if endpoints is None else landed.filter(F.col("endpoint").isin(*endpoints))
-    w = Window.partitionBy(*REQUEST_KEY).orderBy(F.desc("id"))
+    key = Window.partitionBy(*REQUEST_KEY)
+    if "first_id" not in rows.columns:
+        rows = rows.withColumn("first_id", F.min("id").over(key))
+    w = key.orderBy(F.desc("id"))
     return (rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
             .withColumn("ok", succeeded()))
 
@@ -74,14 +78,9 @@ def archive_responses(landed: DataFrame) -> DataFrame:
     ``id`` is the first landed id of the request and the other columns come from the last one;
     ``response_json`` is the body re-serialised with sorted keys (NULL when not JSON).
     """
-    rows = landed.filter(F.col("endpoint") != DISCOVERY)
-    key = Window.partitionBy(*REQUEST_KEY)
-    w = key.orderBy(F.desc("id"))
-    last = (rows.withColumn("_first_id", F.min("id").over(key))
-                .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1))
+    last = counted(landed.filter(F.col("endpoint") != DISCOVERY))
     return last.select(
-        F.col("_first_id").alias("id"), "run_id", "owner", "repo", "endpoint", "url", "status_code",
-        succeeded().alias("ok"),
+        F.col("first_id").alias("id"), "run_id", "owner", "repo", "endpoint", "url", "status_code", "ok",
         error_text(F.col("status_code"), F.col("body"), F.col("transport_error")).alias("error"),
         payload.sorted_json(payload.parse("body")).alias("response_json"),
         "fetched_at_utc")

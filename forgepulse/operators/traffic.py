@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import window_start
+from forgepulse.functions.ranking import ordinal_within
 
 MEASURES = ("views", "unique_viewers", "clones", "unique_cloners")
 
@@ -301,8 +302,8 @@ def weekly_momentum(repositories, views, clones) -> DataFrame:
         F.coalesce("prev_week_clones", F.lit(0)).cast("bigint").alias("prev_week_clones"))
     w = w.withColumn("views_change", F.col("week_views") - F.col("prev_week_views"))
     order = [F.desc("week_views"), F.desc("week_clones"), F.col("repo"), F.col("owner")]
-    return w.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("week_start").orderBy(*order)).cast("int"))
+    # A week holds every repository active in it, so the rank is numbered without a per-week task.
+    return ordinal_within(w, ["week_start"], order, "rank")
 
 
 def repo_names(repositories, views, clones) -> DataFrame:

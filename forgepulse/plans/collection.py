@@ -97,8 +97,10 @@ def detect_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def restatement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restatement audit; the daily elements are parsed once and staged for its two uses."""
     a = Archive(spark, base_dir)
-    return merge.restatement_summary(a.landed, a.repositories, a.views, a.clones)
+    elements = sinks.stage(normalize.daily_elements(a.landed), "daily_elements")
+    return merge.restatement_summary(a.landed, a.repositories, a.views, a.clones, elements)
 
 
 def _ids(registry_rows: DataFrame) -> DataFrame:

@@ -21,12 +21,33 @@ from forgepulse.sources.tables import Archive, read_table
 
 def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> DataFrame:
     """Run the ingest over ``landed`` on top of archive ``a``; write everything under ``out``."""
-    landed = sinks.materialize(responses.counted(landed).drop("ok"), spark, f"{out}/counted_responses")
+    # Per-repository requests keep their counted (highest-id) response, with the request's first
+    # landed id in ``first_id`` for the raw log; every page of a listing is kept.
+    pages = (landed.filter(F.col("endpoint") == responses.DISCOVERY).dropDuplicates(["id"])
+             .withColumn("first_id", F.col("id")))
+    requests = responses.counted(landed.filter(F.col("endpoint") != responses.DISCOVERY)).drop("ok")
+    landed = sinks.materialize(requests.unionByName(pages), spark, f"{out}/counted_responses")
     raw = responses.archive_responses(landed).withColumn("fetch_date", F.to_date("fetched_at_utc"))
     sinks.write_parquet(raw, f"{out}/raw_api_responses", ["fetch_date"])
 
-    reg = sinks.materialize(registry.register_repositories(landed, a.repositories, a.runs), spark,
-                            f"{out}/repository_registry")
+    # Every body is parsed once: each normaliser's candidates (rows and rejects) are staged.
+    staged = sinks.run_concurrently({
+        "daily": lambda: sinks.materialize(normalize.daily_elements(landed), spark, f"{out}/elements/daily"),
+        "paths": lambda: sinks.materialize(normalize.snapshot_candidates(landed, "path"), spark,
+                                           f"{out}/elements/paths"),
+        "referrers": lambda: sinks.materialize(normalize.snapshot_candidates(landed, "referrer"), spark,
+                                               f"{out}/elements/referrers"),
+        "metadata": lambda: sinks.materialize(normalize.metadata_candidates(landed), spark,
+                                              f"{out}/elements/metadata"),
+        "forks": lambda: sinks.materialize(normalize.fork_candidates(landed), spark, f"{out}/elements/forks"),
+        "registry": lambda: sinks.materialize(registry.register_repositories(landed, a.repositories, a.runs),
+                                              spark, f"{out}/repository_registry"),
+    })
+    daily_el, path_el, ref_el = staged["daily"], staged["paths"], staged["referrers"]
+    meta_el, fork_el, reg = staged["metadata"], staged["forks"], staged["registry"]
+    writes = {"quarantine_rejects": lambda: sinks.write_parquet(
+        normalize.quarantine_rejects(landed, [daily_el, path_el, ref_el, fork_el, meta_el]),
+        f"{out}/quarantine_rejects")}
     ids = reg.select(F.col("id").alias("repository_id"), "owner", "repo")
     attrs = registry.repository_attributes(landed, a.repositories)
     renames = registry.apply_renames(landed, a.repositories).filter(F.col("outcome") == "renamed")
@@ -35,34 +56,38 @@ def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> Data
              .withColumn("owner", F.coalesce("new_owner", "owner"))
              .withColumn("repo", F.coalesce("new_repo", "repo"))
              .withColumn("updated_at_utc", F.current_timestamp()))
-    sinks.write_parquet(repos.select(*columns("repositories")), f"{out}/repositories.parquet")
+    writes["repositories"] = lambda: sinks.write_parquet(repos.select(*columns("repositories")),
+                                                         f"{out}/repositories.parquet")
 
-    sinks.write_parquet(normalize.quarantine_rejects(landed), f"{out}/quarantine_rejects")
-
-    daily = sinks.materialize(
-        merge.merge_daily_traffic(landed, a.repositories, a.views, a.clones, lineage=True),
-        spark, f"{out}/merged_daily")
+    daily = merge.merge_daily_traffic(landed, a.repositories, a.views, a.clones, lineage=True, elements=daily_el)
+    daily = daily.join(ids, ["owner", "repo"])
     for kind, table in merge.KINDS.items():
-        sinks.write_parquet(daily.filter(F.col("kind") == kind).join(ids, ["owner", "repo"])
-                            .select(*columns(table)), f"{out}/{table}.parquet")
-    snaps = merge.merge_popular_snapshots(landed, a.repositories, a.paths, a.referrers, lineage=True)
-    snaps = sinks.materialize(snaps, spark, f"{out}/merged_snapshots")
+        rows = daily.filter(F.col("kind") == kind).select(*columns(table))
+        writes[table] = lambda rows=rows, table=table: sinks.write_parquet(rows, f"{out}/{table}.parquet")
+    snaps = merge.merge_popular_snapshots(landed, a.repositories, a.paths, a.referrers, lineage=True,
+                                          path_elements=path_el, referrer_elements=ref_el)
+    snaps = snaps.join(ids, ["owner", "repo"])
     for kind, table in (("path", "popular_paths_snapshot"), ("referrer", "popular_referrers_snapshot")):
-        rows = (snaps.filter(F.col("kind") == kind).join(ids, ["owner", "repo"])
-                .withColumnRenamed("subject", kind))
-        sinks.write_parquet(rows.select(*columns(table)), f"{out}/{table}.parquet")
-    meta = merge.merge_metadata(landed, a.repositories, a.metadata).join(ids, ["owner", "repo"])
-    sinks.write_parquet(meta.select(*columns("repository_metadata_snapshots")),
-                        f"{out}/repository_metadata_snapshots.parquet")
-    forks = merge.merge_forks(landed, a.repositories, a.forks).join(ids, ["owner", "repo"])
+        rows = snaps.filter(F.col("kind") == kind).withColumnRenamed("subject", kind).select(*columns(table))
+        writes[table] = lambda rows=rows, table=table: sinks.write_parquet(rows, f"{out}/{table}.parquet")
+    meta = merge.merge_metadata(landed, a.repositories, a.metadata, meta_el).join(ids, ["owner", "repo"])
+    writes["metadata"] = lambda: sinks.write_parquet(meta.select(*columns("repository_metadata_snapshots")),
+                                                     f"{out}/repository_metadata_snapshots.parquet")
+    forks = merge.merge_forks(landed, a.repositories, a.forks, with_origin=True, elements=fork_el)
+    forks = forks.join(ids, ["owner", "repo"])
     stored_ids = a.forks.select("repository_id", "fork_full_name", "id")
     base = a.forks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    low = landed.select(F.coalesce(F.min("id"), F.lit(0))).scalar()
+    # New edges are numbered by their first landed element (response id, position < 1000).
+    new_id = base + (F.col("_origin.rid") - low) * 1000 + F.col("_origin.pos") + 1
     forks = forks.join(stored_ids, ["repository_id", "fork_full_name"], "left").withColumn(
-        "id", F.coalesce("id", base + F.abs(F.xxhash64("repository_id", "fork_full_name"))))
-    sinks.write_parquet(forks.select(*columns("repository_forks")), f"{out}/repository_forks.parquet")
-
-    statuses = sinks.materialize(
-        ledger.run_statuses(landed, a.runs, a.repositories, a.views, a.clones), spark, f"{out}/run_statuses")
+        "id", F.coalesce("id", new_id))
+    writes["forks"] = lambda: sinks.write_parquet(forks.select(*columns("repository_forks")),
+                                                  f"{out}/repository_forks.parquet")
+    writes["statuses"] = lambda: sinks.materialize(
+        ledger.run_statuses(landed, a.runs, a.repositories, a.views, a.clones, daily_el, fork_el),
+        spark, f"{out}/run_statuses")
+    statuses = sinks.run_concurrently(writes)["statuses"]
     runs = (a.runs.join(statuses.select(F.col("run_id").alias("id"), F.col("status").alias("_final")), "id", "left")
             .withColumn("status", F.coalesce("_final", "status")))
     sinks.write_parquet(runs.select(*columns("collection_runs")), f"{out}/collection_runs.parquet")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators import catalog, events, responses, snapshots, traffic
@@ -63,16 +63,16 @@ def export_report(spark: SparkSession, a: Archive, out: str, as_of, days: int, l
           "repo" if repo is not None else "summary", repo, days)],
         "generated_at_utc string, source string, scope string, repo string, window_days int")
     sinks.write_json_dataset(header, f"{out}/header")
-    counts = None
-    for name in SECTIONS:
-        path = f"{out}/{name}"
-        sinks.write_json_dataset(parts[name], path)
-        n = spark.read.schema(parts[name].select(*sorted(parts[name].columns)).schema).json(path) \
-            .select(F.lit(name).alias("section")).groupBy("section").count()
-        counts = n if counts is None else counts.unionByName(n)
-    names = spark.createDataFrame([(s,) for s in SECTIONS], "section string")
-    return names.join(counts, "section", "left").select(
-        "section", F.coalesce("count", F.lit(0)).cast("bigint").alias("row_count"))
+
+    def export(name: str) -> int:
+        # The row count is observed while the dataset is written: no second pass over it.
+        seen = Observation(name)
+        sinks.write_json_dataset(parts[name].observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/{name}")
+        return seen.get["rows"]
+
+    counts = sinks.run_concurrently({name: (lambda name=name: export(name)) for name in SECTIONS})
+    return spark.createDataFrame([(name, int(counts[name])) for name in SECTIONS],
+                                 "section string, row_count bigint")
 
 
 def summary_report(spark: SparkSession, base_dir: str, as_of=None, days: int = settings.WINDOW_DAYS,

@@ -67,3 +67,16 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_location(spark, name)
     write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(tasks: dict[str, "callable"], max_workers: int = 4) -> dict:
+    """Run independent Spark actions (for example the writes of one job) as concurrent jobs.
+
+    Each task is submitted from its own thread; the scheduler interleaves their stages, so small
+    writes no longer wait for each other. Results by name; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
