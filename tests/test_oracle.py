@@ -13,7 +13,7 @@ from tests.conftest import normalize, rows_of
 
 SQL_DIR = resources.files("forgepulse.plans") / "sql"
 STATEMENTS = sorted(f.name.removesuffix(".sql") for f in SQL_DIR.iterdir() if f.name.endswith(".sql"))
-TABLES = ("repositories", "traffic_views_daily", "traffic_clones_daily", "popular_paths_snapshot",
+TABLES = ("tracked_repo_lines", "repositories", "traffic_views_daily", "traffic_clones_daily", "popular_paths_snapshot",
           "popular_referrers_snapshot", "repository_metadata_snapshots", "repository_forks",
           "promotion_events", "collection_runs", "landed_responses", "event_changes")
 
