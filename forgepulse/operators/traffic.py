@@ -293,13 +293,14 @@ def weekly_momentum(repositories, views, clones) -> DataFrame:
     weekly = s.groupBy("repository_id", "owner", "repo", "week_start").agg(
         F.sum("views").cast("bigint").alias("week_views"),
         F.sum("clones").cast("bigint").alias("week_clones"))
-    prev = weekly.select(
-        "repository_id", F.date_add("week_start", 7).alias("week_start"),
-        F.col("week_views").alias("prev_week_views"), F.col("week_clones").alias("prev_week_clones"))
-    w = weekly.join(prev, ["repository_id", "week_start"], "left").select(
+    # The previous calendar week is the previous row of the repository only if it is 7 days
+    # earlier; the window reuses the series' partitioning by repository (no second pass).
+    by_repo = Window.partitionBy("repository_id").orderBy("week_start")
+    is_prev = F.lag("week_start").over(by_repo) == F.date_sub("week_start", 7)
+    w = weekly.select(
         "owner", "repo", "week_start", "week_views", "week_clones",
-        F.coalesce("prev_week_views", F.lit(0)).cast("bigint").alias("prev_week_views"),
-        F.coalesce("prev_week_clones", F.lit(0)).cast("bigint").alias("prev_week_clones"))
+        F.when(is_prev, F.lag("week_views").over(by_repo)).otherwise(0).cast("bigint").alias("prev_week_views"),
+        F.when(is_prev, F.lag("week_clones").over(by_repo)).otherwise(0).cast("bigint").alias("prev_week_clones"))
     w = w.withColumn("views_change", F.col("week_views") - F.col("prev_week_views"))
     order = [F.desc("week_views"), F.desc("week_clones"), F.col("repo"), F.col("owner")]
     # A week holds every repository active in it, so the rank is numbered without a per-week task.
