@@ -297,3 +297,33 @@ def event_trails_by_repo(events, repositories, views, clones) -> DataFrame:
     placed = ev.join(numbered.withColumnRenamed("day_utc", "event_day"), ["repository_id", "event_day"])
     out = _trail(placed, numbered, ["repository_id"])
     return out.select("owner", "repo", "id", "event_day", "trail_end_day", "calendar_end_day", "label")
+
+
+def event_lift(events, repositories, views, clones) -> DataFrame:
+    """Traffic after each event against the same number of days just before it.
+
+    For an event of a repository's window (see :func:`events_in_window`) with a readable day and
+    trail ``t`` (3 if NULL): ``after`` covers ``[day, day + t]`` and ``before`` the ``t + 1`` days
+    ending the day before; missing series days count 0. The join to the series is an equi-join on
+    the repository with a range filter, so each event meets only its own repository's days.
+    """
+    ev = (events_in_window(events, repositories, views, clones)
+          .filter(F.col("event_day").isNotNull())
+          .withColumn("window_days", F.coalesce(F.col("trail_days"), F.lit(DEFAULT_TRAIL_DAYS)) + 1))
+    s = series(repositories, views, clones).select(
+        F.col("repository_id").alias("_rid"), "day_utc", "views", "clones")
+    in_range = (F.col("_rid") == F.col("repository_id")) & F.col("day_utc").between(
+        F.date_sub("event_day", F.col("window_days")), F.date_add("event_day", F.col("window_days") - 1))
+    j = ev.join(s, in_range, "left")
+    after = F.col("day_utc") >= F.col("event_day")
+    before = F.col("day_utc") < F.col("event_day")
+
+    def total(cond, measure):
+        return F.coalesce(F.sum(F.when(cond, F.col(measure))), F.lit(0)).cast("bigint")
+
+    g = j.groupBy("owner", "repo", "id", "event_day", "window_days").agg(
+        total(before, "views").alias("before_views"), total(after, "views").alias("after_views"),
+        total(before, "clones").alias("before_clones"), total(after, "clones").alias("after_clones"))
+    return g.select("*", (F.col("after_views") - F.col("before_views")).alias("views_lift"),
+                    (F.col("after_clones") - F.col("before_clones")).alias("clones_lift")).withColumn(
+        "window_days", F.col("window_days").cast("int"))

@@ -90,21 +90,16 @@ def repository_attributes(landed: DataFrame, repositories: DataFrame) -> DataFra
         F.when(F.col("_src"), F.col(f"_n_{a}")).otherwise(F.col(a)).alias(a) for a in ATTRIBUTES])
 
 
-def apply_renames(landed: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Upstream renames matched by upstream id; a rename onto another repository's name is refused."""
-    resp = ok_responses(landed, "repo").filter(payload.text_is_object("body"))
-    v = payload.parse("body")
-    obs = resp.select(
-        "run_id", "id", payload.integer(v, "$.id").alias("upstream_id"),
-        payload.nonempty_string(v, "$.owner.login").alias("new_owner"),
-        payload.nonempty_string(v, "$.name").alias("new_repo"),
-    ).filter(F.col("upstream_id").isNotNull() & F.col("new_owner").isNotNull() & F.col("new_repo").isNotNull())
-    latest = obs.groupBy("upstream_id").agg(
-        F.max_by(F.struct("new_owner", "new_repo"), F.struct("run_id", "id")).alias("_n"))
-    repos = repositories.filter(F.col("upstream_id").isNotNull()).select("id", "owner", "repo", "upstream_id")
-    j = repos.join(latest, "upstream_id", "left").select(
-        "id", "owner", "repo", F.col("_n.new_owner").alias("_owner"), F.col("_n.new_repo").alias("_repo"))
-    taken = repositories.select(F.col("id").alias("_other_id"), F.col("owner").alias("_owner"),
+def rename_outcomes(subjects: DataFrame, proposals: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+    """Decide proposed names for ``subjects``: ``proposals`` has ``id, _owner, _repo``.
+
+    ``unchanged`` without a proposal or when it equals the current pair; ``conflict`` when the
+    pair belongs to another repository of ``registered`` (default: the subjects); else
+    ``renamed``. The id and history stay.
+    """
+    registered = subjects if registered is None else registered
+    j = subjects.select("id", "owner", "repo").join(proposals, "id", "left")
+    taken = registered.select(F.col("id").alias("_other_id"), F.col("owner").alias("_owner"),
                                 F.col("repo").alias("_repo"))
     j = j.join(taken, ["_owner", "_repo"], "left")
     same = F.col("_owner").isNull() | ((F.col("_owner") == F.col("owner")) & (F.col("_repo") == F.col("repo")))
@@ -119,6 +114,23 @@ def apply_renames(landed: DataFrame, repositories: DataFrame) -> DataFrame:
                     "outcome")
 
 
+def apply_renames(landed: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Upstream renames matched by upstream id; a rename onto another repository's name is refused."""
+    resp = ok_responses(landed, "repo").filter(payload.text_is_object("body"))
+    v = payload.parse("body")
+    obs = resp.select(
+        "run_id", "id", payload.integer(v, "$.id").alias("upstream_id"),
+        payload.nonempty_string(v, "$.owner.login").alias("new_owner"),
+        payload.nonempty_string(v, "$.name").alias("new_repo"),
+    ).filter(F.col("upstream_id").isNotNull() & F.col("new_owner").isNotNull() & F.col("new_repo").isNotNull())
+    latest = obs.groupBy("upstream_id").agg(
+        F.max_by(F.struct("new_owner", "new_repo"), F.struct("run_id", "id")).alias("_n"))
+    with_upstream = repositories.filter(F.col("upstream_id").isNotNull())
+    proposals = with_upstream.select("id", "upstream_id").join(latest, "upstream_id").select(
+        "id", F.col("_n.new_owner").alias("_owner"), F.col("_n.new_repo").alias("_repo"))
+    return rename_outcomes(with_upstream, proposals, repositories)
+
+
 def backfill_sources(landed: DataFrame, repositories: DataFrame) -> DataFrame:
     """Per stored repository, the object to rebuild its attributes from.
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions import payload
 from forgepulse.operators import discovery, ledger, merge, normalize, registry, responses
 from forgepulse.sources import sinks
+from forgepulse.sources.schemas import columns
 from forgepulse.sources.tables import Archive
 
 
@@ -161,21 +163,34 @@ def apply_renames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_metadata(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Choose each repository's rebuild source, then rebuild attributes and apply renames from it."""
+    """Choose each repository's rebuild source, then rebuild attributes and apply renames from it.
+
+    Writes the rebuilt repositories table; returns the chosen source per repository.
+    """
     a = Archive(spark, base_dir)
     out = sinks.fresh_location(spark, "backfill_metadata", out_dir)
     chosen = sinks.materialize(registry.backfill_sources(a.landed, a.repositories)
                                .withColumn("object_json", F.to_json("e")).drop("e"),
                                spark, f"{out}/sources")
+    obj = F.parse_json("object_json")
     rebuilt = chosen.filter(F.col("source") != "error").select(
-        "owner", "repo", *registry.attributes_of(F.parse_json("object_json")))
+        "owner", "repo", *registry.attributes_of(obj),
+        payload.nonempty_string(obj, "$.owner.login").alias("_login"),
+        payload.nonempty_string(obj, "$.name").alias("_name"))
     repos = a.repositories
-    table = (repos.join(rebuilt.select("owner", "repo", *[F.col(c).alias(f"_n_{c}") for c in registry.ATTRIBUTES],
-                                       F.lit(True).alias("_rebuilt")), ["owner", "repo"], "left")
+    table = (repos.join(rebuilt.select("owner", "repo", "_login", "_name", F.lit(True).alias("_rebuilt"),
+                                       *[F.col(c).alias(f"_n_{c}") for c in registry.ATTRIBUTES]),
+                        ["owner", "repo"], "left")
              .select("id", "owner", "repo", *[
                  F.when(F.col("_rebuilt"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
-                 for c in registry.ATTRIBUTES], "created_at_utc", "updated_at_utc"))
-    sinks.write_parquet(table, f"{out}/repositories.parquet")
+                 for c in registry.ATTRIBUTES], "created_at_utc", "updated_at_utc", "_login", "_name"))
+    proposals = table.filter(F.col("_login").isNotNull() & F.col("_name").isNotNull()).select(
+        "id", F.col("_login").alias("_owner"), F.col("_name").alias("_repo"))
+    renames = registry.rename_outcomes(table, proposals).select("id", "new_owner", "new_repo")
+    table = (table.drop("_login", "_name").join(renames, "id")
+             .withColumn("owner", F.col("new_owner")).withColumn("repo", F.col("new_repo"))
+             .drop("new_owner", "new_repo"))
+    sinks.write_parquet(table.select(*columns("repositories")), f"{out}/repositories.parquet")
     return chosen.select("owner", "repo", "source", "source_id", "upstream_id")
 
 

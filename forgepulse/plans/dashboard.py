@@ -218,3 +218,8 @@ def approx_views_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_top_referrers(Archive(spark, base_dir).referrers)
+
+
+def event_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = Archive(spark, base_dir)
+    return events.event_lift(a.events, a.repositories, a.views, a.clones)
