@@ -28,6 +28,11 @@ from forgepulse.streaming.sources import batch_folder, table_stream
 PAIR = ["owner", "repo"]
 
 
+def _same_pair(left: DataFrame, right: DataFrame):
+    """Null-safe equality on owner and repository (a request may lack a repository name)."""
+    return left["owner"].eqNullSafe(right["owner"]) & left["repo"].eqNullSafe(right["repo"])
+
+
 def _landed_copy(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schemas.schema("landed_responses").add("batch_id", "long")).parquet(f"{out_dir}/landed")
 
@@ -40,9 +45,9 @@ def run(spark: SparkSession, base_dir: str, landed_path: str, out_dir: str, chec
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_parquet(batch, batch_folder(f"{out_dir}/landed", batch_id))
-        pairs = batch.filter(F.col("repo").isNotNull()).select(*PAIR).distinct()
-        so_far = (_landed_copy(spark, out_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-                  .join(pairs, PAIR, "left_semi"))
+        pairs = batch.filter(F.col("endpoint") != "discover_repos").select(*PAIR).distinct()
+        copy = _landed_copy(spark, out_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        so_far = copy.join(pairs, _same_pair(copy, pairs), "left_semi")
         repos = a.repositories.join(pairs, PAIR, "left_semi")
         merged = merge.merge_daily_traffic(so_far, repos, a.views, a.clones)
         sinks.write_parquet(merged, batch_folder(f"{out_dir}/daily", batch_id))
@@ -60,7 +65,7 @@ def result(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     latest = F.max("batch_id").over(Window.partitionBy(*PAIR))
     touched = rows.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest")).drop(
         "_latest", "batch_id")
-    seen = _landed_copy(spark, out_dir).filter(F.col("repo").isNotNull()).select(*PAIR).distinct()
+    seen = _landed_copy(spark, out_dir).filter(F.col("endpoint") != "discover_repos").select(*PAIR).distinct()
     untouched = a.repositories.join(seen, PAIR, "left_anti")
     nothing = spark.createDataFrame([], schemas.schema("landed_responses"))
     stored = merge.merge_daily_traffic(nothing, untouched, a.views, a.clones)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.operators import events, merge
@@ -37,8 +38,9 @@ def _move_in(src_folder, dst_folder, names):
         os.replace(os.path.join(src_folder, name), os.path.join(dst_folder, name))
 
 
-def test_stream_daily_traffic_equals_batch(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_daily_traffic_equals_batch(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
     landed_df = Archive(spark, base).landed
     work = tempfile.mkdtemp(prefix="stream-traffic-")
     _split(landed_df, f"{work}/all", "id", 3, reverse=True)
@@ -47,10 +49,10 @@ def test_stream_daily_traffic_equals_batch(spark, data_dir):
     daily_traffic.run(spark, inbox, f"{work}/state", f"{work}/checkpoint", max_files=1)
     _move_in(f"{work}/all", inbox, ["part-002.parquet"])
     daily_traffic.run(spark, inbox, f"{work}/state", f"{work}/checkpoint", max_files=1)
-    got = sorted(rows_of(daily_traffic.result(spark, f"{work}/state")))
+    got = sorted(map(repr, rows_of(daily_traffic.result(spark, f"{work}/state"))))
     nothing = table(spark, "repositories", [])
-    expected = sorted(rows_of(merge.merge_daily_traffic(
-        landed_df, nothing, table(spark, "traffic_views_daily", []), table(spark, "traffic_clones_daily", []))))
+    expected = sorted(map(repr, rows_of(merge.merge_daily_traffic(
+        landed_df, nothing, table(spark, "traffic_views_daily", []), table(spark, "traffic_clones_daily", [])))))
     assert got == expected and len(got) > 0
 
 
@@ -103,8 +105,9 @@ def test_stream_event_changes_equals_batch(spark, data_dir):
     assert got == expected
 
 
-def test_stream_ingest_equals_batch_merge(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_ingest_equals_batch_merge(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
     a = Archive(spark, base)
     work = tempfile.mkdtemp(prefix="stream-ingest-")
     _split(a.landed, f"{work}/all", "id", 2, reverse=True)
@@ -113,6 +116,6 @@ def test_stream_ingest_equals_batch_merge(spark, data_dir):
     ingest.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     _move_in(f"{work}/all", inbox, ["part-001.parquet"])
     ingest.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
-    got = sorted(rows_of(ingest.result(spark, base, f"{work}/out")))
-    expected = sorted(rows_of(merge.merge_daily_traffic(a.landed, a.repositories, a.views, a.clones)))
+    got = sorted(map(repr, rows_of(ingest.result(spark, base, f"{work}/out"))))
+    expected = sorted(map(repr, rows_of(merge.merge_daily_traffic(a.landed, a.repositories, a.views, a.clones))))
     assert got == expected and len(got) > 0
