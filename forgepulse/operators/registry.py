@@ -58,7 +58,8 @@ def attributes_of(v: Column) -> list[Column]:
 def repository_objects(landed: DataFrame) -> DataFrame:
     """Repository objects per requested name: ``repo`` responses (object bodies) and listing
     objects, ranked by run, then source (the ``repo`` response beats the listing), then id."""
-    resp = ok_responses(landed, "repo").filter(payload.text_is_object("body")).select(
+    named = F.col("repo").isNotNull()
+    resp = ok_responses(landed, "repo").filter(named & payload.text_is_object("body")).select(
         "owner", "repo", "run_id", "id", F.lit(-1).alias("pos"), F.lit(1).alias("tier"),
         F.lit("repo_response").alias("source"), payload.parse("body").alias("e"))
     lst = discovery.discovered(landed).select(
