@@ -55,10 +55,10 @@ def attributes_of(v: Column) -> list[Column]:
     ]
 
 
-def repository_objects(landed: DataFrame) -> DataFrame:
+def repository_objects(landed: DataFrame, named_only: bool = False) -> DataFrame:
     """Repository objects per requested name: ``repo`` responses (object bodies) and listing
     objects, ranked by run, then source (the ``repo`` response beats the listing), then id."""
-    named = F.col("repo").isNotNull()
+    named = F.col("repo").isNotNull() if named_only else F.lit(True)
     resp = ok_responses(landed, "repo").filter(named & payload.text_is_object("body")).select(
         "owner", "repo", "run_id", "id", F.lit(-1).alias("pos"), F.lit(1).alias("tier"),
         F.lit("repo_response").alias("source"), payload.parse("body").alias("e"))
@@ -71,7 +71,7 @@ def repository_objects(landed: DataFrame) -> DataFrame:
 
 def latest_attributes(landed: DataFrame) -> DataFrame:
     """``owner, repo`` and the fourteen attributes of each name's latest repository object."""
-    objs = repository_objects(landed)
+    objs = repository_objects(landed, named_only=True)
     w = Window.partitionBy("owner", "repo").orderBy(F.desc("rank"))
     latest = objs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return latest.select("owner", "repo", *attributes_of(F.col("e")))
