@@ -152,17 +152,25 @@ def fork_lineage(forks: DataFrame, repositories: DataFrame, checkpoint=None) ->
 
 
 def _subtree_sizes(resolved: DataFrame, cut) -> DataFrame:
-    """``id, descendants`` for nodes of finite depth: summed from the deepest level upwards."""
-    finite = resolved.filter(F.col("depth").isNotNull())
+    """``id, descendants`` for nodes of finite depth, summed upwards one level at a time.
+
+    Each step reads only the nodes of one level and their parents' level, so the whole pass
+    touches every node a constant number of times.
+    """
+    finite = resolved.filter(F.col("depth").isNotNull()).select("id", "parent_id", "depth")
     max_depth = finite.agg(F.max("depth")).first()[0]
     if not max_depth:
         return finite.select("id", F.lit(0).cast("bigint").alias("descendants"))
-    acc = finite.select("id", "parent_id", "depth", F.lit(0).cast("bigint").alias("descendants"))
-    for level in range(max_depth, 0, -1):
-        up = (acc.filter(F.col("depth") == level)
-              .groupBy(F.col("parent_id").alias("id"))
-              .agg(F.sum(F.col("descendants") + 1).alias("_add")))
-        acc = cut(acc.join(up, "id", "left").select(
-            "id", "parent_id", "depth",
-            (F.col("descendants") + F.coalesce("_add", F.lit(0))).alias("descendants")))
-    return acc.select("id", "descendants")
+    level = cut(finite.filter(F.col("depth") == max_depth).select(
+        "id", "parent_id", F.lit(0).cast("bigint").alias("descendants")))
+    levels = [level]
+    for depth in range(max_depth, 0, -1):
+        up = level.groupBy(F.col("parent_id").alias("id")).agg(
+            F.sum(F.col("descendants") + 1).alias("descendants"))
+        level = cut(finite.filter(F.col("depth") == depth - 1).join(up, "id", "left").select(
+            "id", "parent_id", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
+        levels.append(level)
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out.select("id", "descendants")
