@@ -28,7 +28,7 @@ from forgepulse.functions.dates import day_prefix
 from forgepulse.operators.responses import succeeded
 from forgepulse.sources import sinks
 from forgepulse.sources.tables import use_utc
-from forgepulse.streaming.sources import batch_folder, table_stream
+from forgepulse.streaming.sources import batch_folder, start_with_state_partitions, table_stream
 
 OUTPUT = ("kind string, owner string, repo string, day_utc date, count bigint, uniques bigint, "
           "source_run_id bigint")
@@ -95,7 +95,7 @@ def _merge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def run(spark: SparkSession, landed_path: str, state_dir: str, checkpoint: str,
-        max_files: int | None = None):
+        max_files: int | None = None, state_partitions: int | None = None):
     """Process everything available now; returns the finished ``StreamingQuery``.
 
     Every batch writes the complete current day set of each group it touched.
@@ -108,8 +108,9 @@ def run(spark: SparkSession, landed_path: str, state_dir: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_parquet(batch, batch_folder(state_dir, batch_id))
 
-    q = (out.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (out.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    q = start_with_state_partitions(spark, writer, state_partitions)
     q.awaitTermination()
     return q
 

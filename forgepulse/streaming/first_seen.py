@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from forgepulse.operators.traffic import registered
 from forgepulse.sources import sinks
 from forgepulse.sources.tables import use_utc
-from forgepulse.streaming.sources import batch_folder, table_stream
+from forgepulse.streaming.sources import batch_folder, start_with_state_partitions, table_stream
 
 KEY = ["repository_id", "kind", "subject"]
 
 
 def run(spark: SparkSession, referrers_path: str, paths_path: str, state_dir: str, checkpoint: str,
-        max_files: int | None = None):
+        max_files: int | None = None, state_partitions: int | None = None):
     """Process everything available now; returns the finished ``StreamingQuery``."""
     use_utc(spark)
     r = table_stream(spark, referrers_path, "popular_referrers_snapshot", max_files).select(
@@ -35,8 +35,9 @@ def run(spark: SparkSession, referrers_path: str, paths_path: str, state_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_parquet(batch, batch_folder(state_dir, batch_id))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (agg.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    q = start_with_state_partitions(spark, writer, state_partitions)
     q.awaitTermination()
     return q
 

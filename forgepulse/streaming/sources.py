@@ -47,3 +47,20 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
         if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
+
+
+def start_with_state_partitions(spark: SparkSession, writer, partitions: int | None = None):
+    """Start a stateful streaming query with ``partitions`` state partitions.
+
+    The number of state partitions is fixed when a query first starts (the checkpoint keeps it
+    across restarts) and comes from ``spark.sql.shuffle.partitions``. By default it is set to the
+    cluster's default parallelism for the start only, so the state is spread over every core
+    without paying for hundreds of near-empty state partitions per micro-batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
