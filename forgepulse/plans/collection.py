@@ -117,10 +117,12 @@ def merge_daily_traffic(spark: SparkSession, base_dir: str, out_dir: str | None
         merge.merge_daily_traffic(a.landed, a.repositories, a.views, a.clones, lineage=True),
         spark, f"{out}/merged")
     ids = _ids(registry.register_repositories(a.landed, a.repositories, a.runs))
+    writes = {}
     for kind, table in merge.KINDS.items():
         rows = merged.filter(F.col("kind") == kind).join(ids, ["owner", "repo"]).select(
             "repository_id", "day_utc", "count", "uniques", "source_run_id", "updated_at_utc")
-        sinks.write_parquet(rows, f"{out}/{table}.parquet")
+        writes[table] = lambda rows=rows, table=table: sinks.write_parquet(rows, f"{out}/{table}.parquet")
+    sinks.run_concurrently(writes)
     return merged.drop("updated_at_utc")
 
 
