@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.traffic import registered
 
-SUBJECT = {"path": "path", "referrer": "referrer"}
-
-
 def _named(snap: DataFrame, repositories: DataFrame, repo: str | None = None) -> DataFrame:
     """Snapshot rows of registered repositories with ``owner`` and ``repo``."""
     return snap.join(registered(repositories, repo), "repository_id")

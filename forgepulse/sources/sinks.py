@@ -8,6 +8,7 @@ so a retried task or a re-run job can overwrite its own output without touching
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,7 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def run_concurrently(tasks: dict[str, "callable"], max_workers: int = 4) -> dict:
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict:
     """Run independent Spark actions (for example the writes of one job) as concurrent jobs.
 
     Each task is submitted from its own thread; the scheduler interleaves their stages, so small
