@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from forgepulse.functions.dates import day_prefix, iso_utc_text
 from forgepulse.functions.text import clean, strip
 from forgepulse.operators.traffic import series
-from forgepulse.sources import sinks
 
 OPS = ("insert", "patch", "upsert", "delete")
 TEXT_FIELDS = ("event_time_utc", "owner", "repo", "event_type", "platform", "location", "url",
@@ -69,12 +68,12 @@ def _full_row(default_owner: str) -> dict[str, Column]:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Stage a change set in the shared folder (see ``sinks.stage``).
+    """Checkpoint a change set in the session's shared checkpoint folder.
 
     The text cleaning and validation expressions are evaluated once; later steps read the result
     instead of re-planning (and re-inlining) the whole expression tree in every branch.
     """
-    return sinks.stage(df, "event_changes_stage")
+    return df.checkpoint(eager=True)
 
 
 def validated(changes: DataFrame) -> DataFrame:
