@@ -99,9 +99,9 @@ def detect_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def restatement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Restatement audit; the daily elements are parsed once and staged for its two uses."""
+    """Restatement audit; the daily elements are parsed once and checkpointed for its two uses."""
     a = Archive(spark, base_dir)
-    elements = sinks.stage(normalize.daily_elements(a.landed), "daily_elements")
+    elements = normalize.daily_elements(a.landed).checkpoint(eager=True)
     return merge.restatement_summary(a.landed, a.repositories, a.views, a.clones, elements)
 
 

@@ -1,7 +1,7 @@
 """The daily ingest job: landed responses in, a new archive and final run statuses out.
 
 Steps, in order: read the landed responses with an explicit schema; keep the counted response of
-every request (materialised once, so the normalisers below scan it instead of the raw landing);
+every request (checkpointed once, so the normalisers below scan it instead of the raw landing);
 archive every counted response as the raw log; register unseen repositories, apply renames and
 update attributes; normalise all six endpoints, quarantining unreadable elements; merge views,
 clones, paths, referrers, counter snapshots and fork edges into new archive tables; give every open
@@ -26,20 +26,17 @@ def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> Data
     pages = (landed.filter(F.col("endpoint") == responses.DISCOVERY).dropDuplicates(["id"])
              .withColumn("first_id", F.col("id")))
     requests = responses.counted(landed.filter(F.col("endpoint") != responses.DISCOVERY)).drop("ok")
-    landed = sinks.materialize(requests.unionByName(pages), spark, f"{out}/counted_responses")
+    landed = requests.unionByName(pages).checkpoint(eager=True)
     raw = responses.archive_responses(landed).withColumn("fetch_date", F.to_date("fetched_at_utc"))
     sinks.write_parquet(raw, f"{out}/raw_api_responses", ["fetch_date"])
 
-    # Every body is parsed once: each normaliser's candidates (rows and rejects) are staged.
+    # Every body is parsed once: each normaliser's candidates (rows and rejects) are checkpointed.
     staged = sinks.run_concurrently({
-        "daily": lambda: sinks.materialize(normalize.daily_elements(landed), spark, f"{out}/elements/daily"),
-        "paths": lambda: sinks.materialize(normalize.snapshot_candidates(landed, "path"), spark,
-                                           f"{out}/elements/paths"),
-        "referrers": lambda: sinks.materialize(normalize.snapshot_candidates(landed, "referrer"), spark,
-                                               f"{out}/elements/referrers"),
-        "metadata": lambda: sinks.materialize(normalize.metadata_candidates(landed), spark,
-                                              f"{out}/elements/metadata"),
-        "forks": lambda: sinks.materialize(normalize.fork_candidates(landed), spark, f"{out}/elements/forks"),
+        "daily": lambda: normalize.daily_elements(landed).checkpoint(eager=True),
+        "paths": lambda: normalize.snapshot_candidates(landed, "path").checkpoint(eager=True),
+        "referrers": lambda: normalize.snapshot_candidates(landed, "referrer").checkpoint(eager=True),
+        "metadata": lambda: normalize.metadata_candidates(landed).checkpoint(eager=True),
+        "forks": lambda: normalize.fork_candidates(landed).checkpoint(eager=True),
         "registry": lambda: sinks.materialize(registry.register_repositories(landed, a.repositories, a.runs),
                                               spark, f"{out}/repository_registry"),
     })
