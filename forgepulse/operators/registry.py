@@ -19,8 +19,9 @@ def register_repositories(landed: DataFrame, repositories: DataFrame, runs: Data
     """Every stored repository plus every requested owner/repository pair not yet registered.
 
     New pairs get ids above every stored id without a global sort:
-    ``max(stored id) + (first landed id of the pair - min landed id + 1)``. Landed ids are unique
-    per request, so ids are distinct, and they are stable when the same responses are replayed.
+    ``max(stored id) + first landed id of the pair``. Landed ids are positive and unique per
+    request, so ids are distinct, and they do not depend on which other responses are processed
+    with them: a replay, or an incremental run over part of the landing, assigns the same ids.
     """
     requested = landed.filter(F.col("repo").isNotNull()).select("owner", "repo", "id", "run_id")
     r = runs.select(F.col("id").alias("run_id"), "collected_at_utc")
@@ -29,11 +30,10 @@ def register_repositories(landed: DataFrame, repositories: DataFrame, runs: Data
         F.min(F.struct("collected_at_utc", "run_id")).alias("_first_run"))
     new = first.join(repositories.select("owner", "repo"), ["owner", "repo"], "left_anti")
     base = repositories.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    low = landed.select(F.min("id")).scalar()
     known = repositories.select("id", "owner", "repo", F.lit(False).alias("is_new"), "created_at_utc",
                                 F.lit(None).cast("bigint").alias("first_run_id"))
     fresh = new.select(
-        (base + (F.col("_first_landed") - low + 1)).alias("id"), "owner", "repo",
+        (base + F.col("_first_landed")).alias("id"), "owner", "repo",
         F.lit(True).alias("is_new"), F.col("_first_run.collected_at_utc").alias("created_at_utc"),
         F.col("_first_run.run_id").alias("first_run_id"))
     return known.unionByName(fresh)

@@ -19,6 +19,11 @@ from forgepulse.sources.schemas import columns
 from forgepulse.sources.tables import Archive, read_table
 
 
+def new_fork_id(base: int):
+    """Id of a new fork edge from its first landed element: response id and list position (< 1000)."""
+    return base + F.col("_origin.rid") * 1000 + F.col("_origin.pos") + 1
+
+
 def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> DataFrame:
     """Run the ingest over ``landed`` on top of archive ``a``; write everything under ``out``."""
     # Per-repository requests keep their counted (highest-id) response, with the request's first
@@ -74,9 +79,7 @@ def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> Data
     forks = forks.join(ids, ["owner", "repo"])
     stored_ids = a.forks.select("repository_id", "fork_full_name", "id")
     base = a.forks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    low = landed.select(F.coalesce(F.min("id"), F.lit(0))).scalar()
-    # New edges are numbered by their first landed element (response id, position < 1000).
-    new_id = base + (F.col("_origin.rid") - low) * 1000 + F.col("_origin.pos") + 1
+    new_id = new_fork_id(base)
     forks = forks.join(stored_ids, ["repository_id", "fork_full_name"], "left").withColumn(
         "id", F.coalesce("id", new_id))
     writes["forks"] = lambda: sinks.write_parquet(forks.select(*columns("repository_forks")),
