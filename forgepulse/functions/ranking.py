@@ -25,7 +25,10 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], na
     numbering is deterministic and a recomputed partition numbers its rows the same way.
     """
     keys = [F.col(c) for c in group_cols] + order
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # An explicit partition count is never coalesced by AQE, so both uses of ``numbered`` below
+    # see the same partition ids even if the exchange were computed twice.
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys)
     numbered = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
     slices = numbered.groupBy("_pid", *group_cols).agg(
