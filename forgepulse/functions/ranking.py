@@ -6,7 +6,8 @@ of similar size. Inside each partition the rows are sorted and numbered; a small
 counts per (partition, group) gives every partition the number of rows of its group that sit in
 earlier partitions, and the position is that offset plus the local number. The count table has
 at most one row per partition and group slice, so its size is bounded by the number of
-partitions plus the number of groups.
+partitions plus the number of groups. The numbered rows are checkpointed (one eager job) so that
+the counts and the numbering come from the same materialised partitions.
 """
 
 from __future__ import annotations
@@ -25,12 +26,11 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], na
     numbering is deterministic and a recomputed partition numbers its rows the same way.
     """
     keys = [F.col(c) for c in group_cols] + order
-    # An explicit partition count is never coalesced by AQE, so both uses of ``numbered`` below
-    # see the same partition ids even if the exchange were computed twice.
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     numbered = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+    # Range bounds are sampled, so two separate computations of this exchange could split the rows
+    # differently; the numbered rows are checkpointed once and both uses below read the same copy.
+    numbered = numbered.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).checkpoint(eager=True)
     slices = numbered.groupBy("_pid", *group_cols).agg(
         F.min("_mid").alias("_first_mid"), F.count("*").alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
