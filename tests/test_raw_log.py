@@ -32,6 +32,7 @@ def test_response_json_round_trips(spark, data_dir):
 
 def test_first_id_and_last_row(spark):
     from tests.builders import landed
+    # Made-up landed rows: a timed-out attempt, its retry landed twice, and a listing page.
     l = landed(spark, [
         {"id": 5, "repo": "a", "endpoint": "views", "status_code": None, "transport_error": "timeout"},
         {"id": 9, "repo": "a", "endpoint": "views", "body": {"b": 1, "a": [2, {"d": 1, "c": 0}]}},

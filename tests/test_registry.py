@@ -18,6 +18,7 @@ def _repos(spark):
 
 
 def _obj(uid, owner, name, **extra):
+    # A made-up repository object in the shape the upstream API returns.
     return {"id": uid, "name": name, "full_name": f"{owner}/{name}", "owner": {"login": owner}, **extra}
 
 
