@@ -32,14 +32,15 @@ FORK_COLUMNS = ("owner", "repo", "fork_full_name", "fork_owner", "fork_repo", "f
                 "default_branch", "html_url", "pushed_at", "stargazers_count")
 
 
-def _fork_rows(forks: DataFrame, repositories: DataFrame, repo: str | None = None) -> DataFrame:
-    rows = forks.join(registered(repositories, repo), "repository_id")
+def _fork_rows(forks: DataFrame, repositories: DataFrame, repo: str | None = None,
+               owner: str | None = None) -> DataFrame:
+    rows = forks.join(registered(repositories, repo, owner), "repository_id")
     return rows.withColumn("stargazers_count", F.coalesce("stargazers_count", F.lit(0)).cast("bigint"))
 
 
-def repository_fork_list(forks, repositories, repo=None) -> DataFrame:
+def repository_fork_list(forks, repositories, repo=None, owner=None) -> DataFrame:
     """Direct forks of registered repositories, most recently pushed first (NULLs last)."""
-    return (_fork_rows(forks, repositories, repo).select(*FORK_COLUMNS)
+    return (_fork_rows(forks, repositories, repo, owner).select(*FORK_COLUMNS)
             .orderBy(F.desc_nulls_last("pushed_at"), "owner", "repo", "fork_full_name"))
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.traffic import registered
 
-def _named(snap: DataFrame, repositories: DataFrame, repo: str | None = None) -> DataFrame:
-    """Snapshot rows of registered repositories with ``owner`` and ``repo``."""
-    return snap.join(registered(repositories, repo), "repository_id")
+def _named(snap: DataFrame, repositories: DataFrame, repo: str | None = None,
+           owner: str | None = None) -> DataFrame:
+    """Snapshot rows of registered repositories with ``owner`` and ``repo`` (optionally one name,
+    one owner, or both: a name alone matches it under every owner)."""
+    return snap.join(registered(repositories, repo, owner), "repository_id")
 
 
 def latest_rows(snap: DataFrame) -> DataFrame:
@@ -27,24 +29,24 @@ def _columns(subject: str) -> list[str]:
     return ["path", "title"] if subject == "path" else ["referrer"]
 
 
-def latest_snapshot(snap, repositories, subject: str, repo=None, limit: int | None = 25) -> DataFrame:
+def latest_snapshot(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
     """The strongest subjects on the latest date. Order: count, uniques (desc), repo, owner, subject."""
-    rows = _named(latest_rows(snap), repositories, repo)
+    rows = _named(latest_rows(snap), repositories, repo, owner)
     out = rows.select("owner", "repo", "snapshot_date_utc", *_columns(subject), "count", "uniques")
     out = out.orderBy(F.desc("count"), F.desc("uniques"), "repo", "owner", subject)
     return out.limit(limit) if limit else out
 
 
-def timeline(snap, repositories, subject: str, repo=None, limit: int | None = 25) -> DataFrame:
+def timeline(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
     """Snapshot rows over all dates, newest and strongest first."""
-    rows = _named(snap, repositories, repo)
+    rows = _named(snap, repositories, repo, owner)
     out = rows.select("owner", "repo", "snapshot_date_utc", *_columns(subject), "count", "uniques")
     out = out.orderBy(F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
                       "repo", "owner", subject)
     return out.limit(limit) if limit else out
 
 
-def first_seen(snap, repositories, subject: str, repo=None, limit: int | None = 25) -> DataFrame:
+def first_seen(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
     """When each subject first and last appeared per repository, with peaks and totals.
 
     The aggregate runs before the join to the dimension (partial aggregation map-side). Totals add
@@ -59,7 +61,7 @@ def first_seen(snap, repositories, subject: str, repo=None, limit: int | None =
         F.sum("count").cast("bigint").alias("total_count"),
         F.sum("uniques").cast("bigint").alias("total_uniques"),
     )
-    out = _named(g, repositories, repo).select(
+    out = _named(g, repositories, repo, owner).select(
         "owner", "repo", subject, "first_seen_date", "last_seen_date", "days_seen", "peak_count",
         "peak_uniques", "total_count", "total_uniques")
     out = out.orderBy(F.desc("first_seen_date"), F.desc("peak_count"), F.desc("total_count"),
@@ -80,11 +82,12 @@ def new_on_latest(snap: DataFrame, subject: str) -> DataFrame:
     return g.filter(F.col("snapshot_date_utc") == latest).withColumnRenamed(subject, "subject")
 
 
-def propagation_highlights(referrers, paths, repositories, repo=None, limit: int | None = 25) -> DataFrame:
+def propagation_highlights(referrers, paths, repositories, repo=None, limit: int | None = 25,
+                           owner=None) -> DataFrame:
     """New referrers and paths on each table's latest date; one order and limit over both."""
     both = (new_on_latest(referrers, "referrer").withColumn("highlight_type", F.lit("new_referrer"))
             .unionByName(new_on_latest(paths, "path").withColumn("highlight_type", F.lit("new_path"))))
-    out = _named(both, repositories, repo).select(
+    out = _named(both, repositories, repo, owner).select(
         "owner", "repo", "highlight_type", "subject", "count", "uniques", "snapshot_date_utc")
     out = out.orderBy(F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
                       "highlight_type", "repo", "owner", "subject")
@@ -116,8 +119,8 @@ METADATA_COUNTERS = ("stargazers_count", "watchers_count", "subscribers_count",
                      "open_issues_count")
 
 
-def metadata_timeline(metadata, repositories, repo=None, limit: int | None = 25) -> DataFrame:
-    rows = _named(metadata, repositories, repo)
+def metadata_timeline(metadata, repositories, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
+    rows = _named(metadata, repositories, repo, owner)
     out = rows.select("snapshot_date_utc", "owner", "repo", *METADATA_COUNTERS)
     out = out.orderBy(F.desc("snapshot_date_utc"), "repo", "owner")
     return out.limit(limit) if limit else out

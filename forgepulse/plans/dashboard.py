@@ -49,19 +49,19 @@ def owner_totals(spark: SparkSession, base_dir: str, as_of=None,
 
 
 def daily_series(spark: SparkSession, base_dir: str, as_of=None, days: int = settings.WINDOW_DAYS,
-                 repo: str | None = None) -> DataFrame:
+                 repo: str | None = None, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return traffic.daily_series(a.repositories, a.views, a.clones, _as_of(a, as_of), days, repo)
+    return traffic.daily_series(a.repositories, a.views, a.clones, _as_of(a, as_of), days, repo, owner)
 
 
-def latest_paths(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def latest_paths(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.latest_snapshot(a.paths, a.repositories, "path", repo, limit)
+    return snapshots.latest_snapshot(a.paths, a.repositories, "path", repo, limit, owner)
 
 
-def latest_referrers(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def latest_referrers(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.latest_snapshot(a.referrers, a.repositories, "referrer", repo, limit)
+    return snapshots.latest_snapshot(a.referrers, a.repositories, "referrer", repo, limit, owner)
 
 
 def promotion_event_list(spark: SparkSession, base_dir: str, repo=None, limit=None) -> DataFrame:
@@ -73,35 +73,35 @@ def list_events(spark: SparkSession, base_dir: str, owner=settings.DEFAULT_OWNER
     return events.list_events(Archive(spark, base_dir).events, owner, repo, limit)
 
 
-def referrer_timeline(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def referrer_timeline(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.timeline(a.referrers, a.repositories, "referrer", repo, limit)
+    return snapshots.timeline(a.referrers, a.repositories, "referrer", repo, limit, owner)
 
 
-def path_timeline(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def path_timeline(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.timeline(a.paths, a.repositories, "path", repo, limit)
+    return snapshots.timeline(a.paths, a.repositories, "path", repo, limit, owner)
 
 
-def metadata_timeline(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def metadata_timeline(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.metadata_timeline(a.metadata, a.repositories, repo, limit)
+    return snapshots.metadata_timeline(a.metadata, a.repositories, repo, limit, owner)
 
 
-def referrer_first_seen(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def referrer_first_seen(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.first_seen(a.referrers, a.repositories, "referrer", repo, limit)
+    return snapshots.first_seen(a.referrers, a.repositories, "referrer", repo, limit, owner)
 
 
-def path_first_seen(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT) -> DataFrame:
+def path_first_seen(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.first_seen(a.paths, a.repositories, "path", repo, limit)
+    return snapshots.first_seen(a.paths, a.repositories, "path", repo, limit, owner)
 
 
 def propagation_highlights(spark: SparkSession, base_dir: str, repo=None,
-                           limit=settings.REPORT_LIMIT) -> DataFrame:
+                           limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.propagation_highlights(a.referrers, a.paths, a.repositories, repo, limit)
+    return snapshots.propagation_highlights(a.referrers, a.paths, a.repositories, repo, limit, owner)
 
 
 def top_k_per_repo(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,9 +118,9 @@ def repository_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.repository_stars(Archive(spark, base_dir).repositories)
 
 
-def repository_fork_list(spark: SparkSession, base_dir: str, repo=None) -> DataFrame:
+def repository_fork_list(spark: SparkSession, base_dir: str, repo=None, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return catalog.repository_fork_list(a.forks, a.repositories, repo)
+    return catalog.repository_fork_list(a.forks, a.repositories, repo, owner)
 
 
 def fork_links(spark: SparkSession, base_dir: str, site: str = settings.SITE) -> DataFrame:

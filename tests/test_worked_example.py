@@ -102,3 +102,12 @@ def test_rank_numbers_top_k_only(archive):
     assert ranked == [(1, "acme", "alpha", 17, 27, 42, 5, "#1 by velocity")]
     by_name = rows_of(traffic.rank_repositories(profile, mode="name", k=1))
     assert by_name == [(1, "acme", "alpha", 17, 27, 42, 5, "featured")]
+
+
+def test_name_and_owner_filters(archive):
+    refs, repos = archive["referrers"], archive["repos"]
+    assert len(rows_of(snapshots.first_seen(refs, repos, "referrer", repo="alpha"))) == 2
+    assert len(rows_of(snapshots.first_seen(refs, repos, "referrer", owner="acme"))) == 3
+    assert rows_of(snapshots.first_seen(refs, repos, "referrer", repo="alpha", owner="someone-else")) == []
+    # The latest date is found before the filter: beta has no rows on it.
+    assert rows_of(snapshots.latest_snapshot(refs, repos, "referrer", repo="beta")) == []
