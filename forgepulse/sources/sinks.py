@@ -58,18 +58,6 @@ def materialize(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write an intermediate result to a fresh folder in the shared folder and read it back.
-
-    One job, and the returned DataFrame starts from a durable table: later steps neither re-plan
-    nor recompute what came before, and a lost executor does not send them back to the source.
-    """
-    spark = df.sparkSession
-    path = fresh_location(spark, name)
-    write_parquet(df, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict:
     """Run independent Spark actions (for example the writes of one job) as concurrent jobs.
 
