@@ -4,9 +4,8 @@ A text is a weighted set of shingles of five words. A shingle weighs its number
 the mean inverse document frequency of its words, taken over all texts. Consistent weighted samples
 agree between two texts with the probability of their weighted Jaccard similarity; samples in bands
 make buckets in which similar texts meet. There, texts are compared exactly with one leader at a
-time, so a bucket of n texts costs n comparisons and not their square. Leaders follow until no
-bucket holds texts of different classes that none of them has led. Links of 0.8 and more are joined
-into classes.
+time, so a bucket of n similar texts costs n comparisons and not their square. Further leaders follow
+until each class in a bucket has had one. Links of 0.8 and more are joined into classes.
 
 Equal texts are one text until the end, however many copies there are. Null and empty texts are
 equal and make one class. A text of fewer than five words is a single shingle.
@@ -162,30 +161,38 @@ def text_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARI
             out.append(weighted_jaccard(known[a], shingles(b, weights.value)) >= similarity)
         return pd.Series(out, dtype=bool)
 
-    roots, links = None, None
+    roots = links = None
     places = members.withColumn("root", F.col("id")).withColumn("led", F.lit(False))
+    leaders = 1
     while True:
-        leaders = places.where(~F.col("led")).groupBy("bucket").agg(F.min(F.struct("id", "root")).alias("leader"))
-        met = places.join(leaders, "bucket")
-        pairs = (met.where(F.col("root") != F.col("leader.root"))
-                 .select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
-        found = (pairs.join(texts.withColumnsRenamed({"id": "b", "text": "other"}), "b")
-                 .join(texts.withColumnsRenamed({"id": "a", "text": "one"}), "a")
-                 .where(similar("one", "other")).select("a", "b"))
-        found = write(found)
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        # Classes that have had a leader in a bucket are done there; a bucket of one class is, too.
-        met = (met.select("bucket", "id", "led", F.col("leader.id").alias("leader")).join(roots, "id", "left")
-               .withColumn("root", F.coalesce("root", "id")))
-        heads = roots.select(F.col("id").alias("leader"), F.col("root").alias("head"))
-        met = met.join(heads, "leader", "left").withColumn("led", F.col("led") | (
-            F.col("root") == F.coalesce("head", "leader")))
-        left = (met.groupBy("bucket").agg(F.min("led").alias("done"), F.min("root").alias("low"), F.max("root").alias("high"))
+        # One leader of each bucket first; then, as the classes that are left differ, ever more.
+        heads = (places.where(~F.col("led")).groupBy("bucket", F.pmod(F.xxhash64("root"), F.lit(leaders)).alias("part"))
+                 .agg(F.min(F.struct("id", "root")).alias("head")).select("bucket", F.col("head.id").alias("leader"),
+                                                                          F.col("head.root").alias("leading")))
+        heads = write(heads)
+        pairs = (places.join(heads, "bucket").where("root <> leading")
+                 .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
+        found = write(pairs.join(texts.withColumnsRenamed({"id": "b", "text": "other"}), "b")
+                      .join(texts.withColumnsRenamed({"id": "a", "text": "one"}), "a")
+                      .where(similar("one", "other")).select("a", "b"))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = components(links)
+            places = (places.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+            heads = (heads.join(roots, heads["leader"] == roots["id"], "left")
+                     .select("bucket", F.coalesce("root", "leader").alias("leading")))
+        # A class that has had a leader in a bucket is done there, and so is a bucket of one class.
+        heads = heads.select("bucket", F.col("leading").alias("root"), F.lit(True).alias("now")).distinct()
+        places = (places.join(heads, ["bucket", "root"], "left")
+                  .select("bucket", "id", "root", (F.col("led") | F.coalesce("now", F.lit(False))).alias("led")))
+        left = (places.groupBy("bucket").agg(F.min("led").alias("done"), F.min("root").alias("low"), F.max("root").alias("high"))
                 .where("not done and low <> high").select("bucket"))
-        places = write(met.select("bucket", "id", "root", "led").join(left, "bucket"))
+        places = write(places.join(left, "bucket"))
         if places.isEmpty():
             break
+        leaders *= 16
+    if roots is None:
+        return distinct.select("key", F.col("id").alias("class_id"))
     return distinct.join(roots, "id", "left").select("key", F.coalesce("root", "id").alias("class_id"))
 
 
