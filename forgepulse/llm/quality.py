@@ -1,7 +1,7 @@
 """Quality scores by nearest-neighbour voting among labelled texts in a latent-semantic space.
 
-Terms are pairs of neighbouring bytes, hashed into a fixed number of buckets: they tell prose from
-shouting, symbol junk, tables and endless repeats in any language. A bounded sample of labelled
+Terms are pairs of neighbouring bytes, hashed into a fixed number of buckets, and how well the text
+compresses: they tell prose from shouting, symbol junk, tables and endless repeats in any language. A bounded sample of labelled
 texts gives term weights, the leading singular directions and the labelled vectors, which are all of
 fixed size and go to every task. There each text's exact cosine with every labelled vector is
 computed in blocks, and the nearest ones vote with their similarity.
@@ -12,6 +12,7 @@ Repeated rows score alike.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from forgepulse.llm.columns import attach
 
 TERMS = 1024
 BLOCK_BYTES = 1 << 21
+#: Steps of the compressed share of a text's bytes, and how much the step weighs against all pairs.
+SHARES, SHARE_WEIGHT = np.linspace(0.05, 0.65, 13), 0.8
 
 
 def term_counts(texts: list[str]) -> np.ndarray:
@@ -39,6 +42,14 @@ def term_counts(texts: list[str]) -> np.ndarray:
     return np.log1p(counts, dtype=np.float32)
 
 
+def compressed_step(texts: list[str]) -> np.ndarray:
+    """A row per text with the step of its compressed share set, shared with the next one."""
+    raw = [(t or "").encode() for t in texts]
+    share = np.array([len(zlib.compress(r, 1)) / max(len(r), 1) for r in raw])
+    away = np.abs(np.clip(share, SHARES[0], SHARES[-1])[:, None] - SHARES) / (SHARES[1] - SHARES[0])
+    return (SHARE_WEIGHT * _unit(np.maximum(0, 1.5 - away))).astype(np.float32)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -57,14 +68,15 @@ class NeighbourVote:
     def fit(cls, texts: list[str], labels: np.ndarray, dimensions: int, neighbours: int) -> NeighbourVote:
         counts = np.concatenate([term_counts(texts[k:k + 256]) for k in range(0, len(texts), 256)])
         weights = np.log((len(texts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 1
-        rows = _unit(counts * weights)
+        rows = _unit(np.hstack([_unit(counts * weights), compressed_step(texts)]))
         _, vectors = np.linalg.eigh(rows.T @ rows)
         directions = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions], np.float32)
         return cls(weights, directions, _unit(rows @ directions), labels.astype(np.float32), neighbours)
 
     def score(self, texts: list[str]) -> np.ndarray:
         counts = term_counts(texts)
-        near = _unit((counts * self.weights) @ self.directions) @ self.vectors.T
+        rows = np.hstack([_unit(counts * self.weights), compressed_step(texts)])
+        near = _unit(rows @ self.directions) @ self.vectors.T
         k = min(self.neighbours, near.shape[1])
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
         votes = np.maximum(np.take_along_axis(near, best, axis=1), 0) ** 4
