@@ -94,8 +94,8 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
 
     taken = {*FIELDS, last}
     texts = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken],
-                      F.col(f"`{id}`").alias("_id"), F.hash(F.col(f"`{text}`")).alias("_text"))
-    source = ["_id", "_text"]
+                      F.hash(F.col(f"`{text}`")).alias("_text"))
+    source = [id, "_text"]
     unique = (texts.select(*source, F.inline(anchors(F.col(f"`{text}`"))))
               .groupBy("anchor").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in (*source, "at")])
               .where("n = 1").groupBy(*source).agg(F.collect_list("at").alias("_unique")))
@@ -112,4 +112,4 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
              .groupBy(*source).agg(F.collect_list("at").alias("_first")))
     joined = meet(paths, first)
     return attach(joined, kept(F.col(f"`{text}`"), "_unique", "_first"), ["n_words", "n_removed", last]).drop(
-        *source, "_unique", "_first")
+        "_text", "_unique", "_first")
