@@ -131,7 +131,8 @@ def _final_rows(events: DataFrame, timeline: DataFrame) -> DataFrame:
     """The events table after the changes: the last whole-row write, then later patches per field."""
     eff = timeline.filter(F.col("alive") & (F.col("kind") != "delete"))
     last_full = eff.groupBy("event_id").agg(F.max(F.when(
-        F.col("kind").isin("create", "replace"), F.col("change_seq"))).alias("full_seq"))
+        F.col("kind").isin("create", "replace"), F.col("change_seq"))).alias("full_seq"),
+        F.max(F.when(F.col("kind") == "create", F.col("submitted_at_utc"))).alias("_created"))
     eff = eff.join(last_full, "event_id")
     after_full = F.col("full_seq").isNull() | (F.col("change_seq") >= F.col("full_seq"))
     eff = eff.filter(after_full)
@@ -140,7 +141,7 @@ def _final_rows(events: DataFrame, timeline: DataFrame) -> DataFrame:
         F.max("full_seq").alias("full_seq"),
         *[v.alias(f"_new_{f}") for f, v in latest.items()],
         F.max_by("submitted_at_utc", F.when(F.col("touches"), F.col("change_seq"))).alias("_updated"),
-        F.max(F.when(F.col("kind") == "create", F.col("submitted_at_utc"))).alias("_created"))
+        F.max("_created").alias("_created"))
     gone = timeline.filter(F.col("delete_seq").isNotNull()).select("event_id").distinct()
     replaced = F.col("full_seq").isNotNull()
     old = events.withColumnRenamed("id", "event_id")

@@ -132,6 +132,17 @@ def apply_renames(landed: DataFrame, repositories: DataFrame) -> DataFrame:
     return rename_outcomes(with_upstream, proposals, repositories)
 
 
+def effective_renames(outcomes: DataFrame, registered: DataFrame) -> DataFrame:
+    """``id, new_owner, new_repo`` of the renames that a table can take over.
+
+    A name that ``registered`` holds by now is left to its owner, and of several claims on a free
+    name the one with the least id takes effect, so no pair of owner and name occurs twice.
+    """
+    taken = registered.select(F.col("owner").alias("new_owner"), F.col("repo").alias("new_repo"))
+    free = outcomes.filter(F.col("outcome") == "renamed").join(taken, ["new_owner", "new_repo"], "left_anti")
+    return free.groupBy("new_owner", "new_repo").agg(F.min("id").alias("id"))
+
+
 def backfill_sources(landed: DataFrame, repositories: DataFrame) -> DataFrame:
     """Per stored repository, the object to rebuild its attributes from.
 

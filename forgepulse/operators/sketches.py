@@ -7,24 +7,16 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.traffic import registered
 
-EXACT_BELOW = 200
 
-
-def approx_distinct_referrers(referrers: DataFrame, repositories: DataFrame,
-                              rsd: float = 0.02) -> DataFrame:
+def approx_distinct_referrers(referrers: DataFrame, repositories: DataFrame) -> DataFrame:
     """Approximate distinct referrer texts per owner across all snapshots.
 
-    A HyperLogLog++ sketch per owner is merged map-side, so only one sketch per owner and task
-    crosses the shuffle however hot the owner is. Owners whose estimate is small are recounted
-    exactly from their (few) distinct referrers, so small counts are exact.
+    One theta sketch per owner and task crosses the shuffle, however hot the owner is. A sketch is
+    exact until it is full, at about 4,000 distinct values, and 1.6% off on average beyond.
     """
     rows = referrers.join(registered(repositories), "repository_id").select("owner", "referrer")
-    est = rows.groupBy("owner").agg(F.approx_count_distinct("referrer", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("owner")
-    exact = (rows.join(small, "owner", "left_semi").distinct()
-             .groupBy("owner").agg(F.count("*").alias("_exact")))
-    return est.join(exact, "owner", "left").select(
-        "owner", F.coalesce("_exact", "_est").cast("double").alias("distinct_referrers"))
+    return rows.groupBy("owner").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("referrer")).cast("double").alias("distinct_referrers"))
 
 
 def approx_views_quantiles(views: DataFrame, repositories: DataFrame,

@@ -84,8 +84,11 @@ def history_bounds(views: DataFrame, clones: DataFrame) -> DataFrame:
 
 
 def latest_day(views: DataFrame, clones: DataFrame):
-    """The latest stored traffic day, as a Python date (one scalar to the driver)."""
-    return history_bounds(views, clones).first()["last_day"]
+    """The latest stored traffic day, as a Python date (one scalar to the driver).
+
+    An archive without traffic gives the first day of all, so windows are empty instead of failing.
+    """
+    return history_bounds(views, clones).first()["last_day"] or dt.date(1970, 1, 1)
 
 
 COUNTERS = ("stargazers_count", "watchers_count", "subscribers_count", "forks_count")

@@ -20,8 +20,11 @@ from forgepulse.sources.tables import Archive, read_table
 
 
 def new_fork_id(base: int):
-    """Id of a new fork edge from its first landed element: response id and list position (< 1000)."""
-    return base + F.col("_origin.rid") * 1000 + F.col("_origin.pos") + 1
+    """Id of a new fork edge from its first landed element: response id and list position.
+
+    A body is under 2 GB and a fork in it over 16 bytes, so a position has 27 bits at most.
+    """
+    return base + F.shiftleft(F.col("_origin.rid").cast("bigint"), 27) + F.col("_origin.pos") + 1
 
 
 def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> DataFrame:
@@ -52,7 +55,7 @@ def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> Data
         f"{out}/quarantine_rejects")}
     ids = reg.select(F.col("id").alias("repository_id"), "owner", "repo")
     attrs = registry.repository_attributes(landed, a.repositories)
-    renames = registry.apply_renames(landed, a.repositories).filter(F.col("outcome") == "renamed")
+    renames = registry.effective_renames(registry.apply_renames(landed, a.repositories), reg)
     repos = (reg.join(attrs, ["owner", "repo"], "left")
              .join(renames.select("id", "new_owner", "new_repo"), "id", "left")
              .withColumn("owner", F.coalesce("new_owner", "owner"))

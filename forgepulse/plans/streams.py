@@ -38,6 +38,5 @@ def stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
 def stream_event_changes(spark: SparkSession, base_dir: str, default_owner: str = settings.DEFAULT_OWNER,
                          out_dir: str | None = None) -> DataFrame:
     out = sinks.fresh_location(spark, "stream_event_changes", out_dir)
-    event_changes.run(spark, base_dir, _path(base_dir, "event_changes"), out, f"{out}/checkpoint",
-                      default_owner)
-    return event_changes.result(spark, base_dir, out)
+    event_changes.run(spark, _path(base_dir, "event_changes"), out, f"{out}/checkpoint")
+    return event_changes.result(spark, base_dir, out, default_owner)

@@ -1,27 +1,17 @@
 """The newest views and clones value per repository and day, from a stream of landed responses.
 
 Only the counted response of a request (the highest id per run, owner, repository and endpoint)
-may contribute, and a retry can land in a later micro-batch than the attempt it supersedes. So the
-state is kept per ``(kind, owner, repo)`` with ``applyInPandasWithState``: for every run, the id,
-success flag and elements of its highest-id response so far. When a newer attempt arrives it
-replaces the run's entry, and the group's days are recomputed from the state: per day, the element
-latest by (run, response id, position) among successful counted responses. The state of one
-group is bounded by the runs that polled that repository, not by the size of the stream.
-
-JSON is parsed in Spark before the stateful step; the Python function only merges small lists.
+may contribute, and a retry can land in a later micro-batch than the attempt it supersedes. A
+streaming aggregate keeps, per request, the success flag and daily elements of its highest-id
+response so far; this state is as large as one response. Each batch writes the requests it changed.
+When the result is read, the last write of each request counts, and per day the element latest by
+run, response id and position wins.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from forgepulse.functions import payload
 from forgepulse.functions.dates import day_prefix
@@ -30,80 +20,38 @@ from forgepulse.sources import sinks
 from forgepulse.sources.tables import use_utc
 from forgepulse.streaming.sources import batch_folder, start_with_state_partitions, table_stream
 
-OUTPUT = ("kind string, owner string, repo string, day_utc date, count bigint, uniques bigint, "
-          "source_run_id bigint")
-STATE = "runs string"
-GROUP = ["kind", "owner", "repo"]
-
-# Ship this module's state function with the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+REQUEST = ["kind", "owner", "repo", "run_id"]
 
 
 def response_elements(landed: DataFrame) -> DataFrame:
-    """One row per views/clones response element (or one empty row for a response without any).
-
-    ``valid`` marks elements that normalise to a daily row; the response columns (``run_id``,
-    ``id``, ``ok``) are on every row, so a response with no valid element still supersedes.
-    """
+    """One row per views or clones response with its readable daily elements, none if it failed."""
     r = landed.filter(F.col("endpoint").isin("views", "clones")).select(
-        "id", "run_id", "owner", "repo", F.col("endpoint").alias("kind"), succeeded().alias("ok"),
+        F.col("endpoint").alias("kind"), "owner", "repo", "run_id", "id", succeeded().alias("ok"),
         payload.parse("body").alias("v"))
-    arr = F.when(F.col("kind") == "views", payload.elements(F.col("v"), "$.views")) \
-           .otherwise(payload.elements(F.col("v"), "$.clones"))
-    el = r.select("id", "run_id", "owner", "repo", "kind", "ok",
-                  F.posexplode_outer(F.when(F.col("ok"), arr)).alias("pos", "e"))
-    e = F.col("e")
-    ts = payload.string(e, "$.timestamp")
-    count, count_ok = payload.counter(e, "$.count")
-    uniques, uniques_ok = payload.counter(e, "$.uniques")
-    day = day_prefix(ts)
-    valid = e.isNotNull() & payload.is_object(e) & ts.isNotNull() & day.isNotNull() & count_ok & uniques_ok
-    return el.select("kind", "owner", "repo", "run_id", "id", "ok", F.col("pos").cast("int").alias("pos"),
-                     F.coalesce(valid, F.lit(False)).alias("valid"), day.alias("day_utc"),
-                     count.alias("count"), uniques.alias("uniques"))
-
-
-def _merge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    kind, owner, repo = key
-    runs: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for (run_id, resp_id), rows in pdf.groupby(["run_id", "id"], sort=False):
-            run_key = str(int(run_id))
-            if run_key in runs and runs[run_key][0] >= int(resp_id):
-                continue
-            ok = bool(rows["ok"].iloc[0])
-            good = rows[rows["valid"]]
-            elements = [[d.isoformat(), int(c), int(u), int(p)] for d, c, u, p in
-                        zip(good["day_utc"], good["count"], good["uniques"], good["pos"])]
-            runs[run_key] = [int(resp_id), ok, elements]
-    state.update((json.dumps(runs, separators=(",", ":")),))
-    best: dict[str, tuple] = {}
-    for run_key, (resp_id, ok, elements) in runs.items():
-        if not ok:
-            continue
-        for day, count, uniques, pos in elements:
-            rank = (int(run_key), resp_id, pos)
-            if day not in best or rank > best[day][0]:
-                best[day] = (rank, count, uniques)
-    days = sorted(best)
-    yield pd.DataFrame({
-        "kind": [kind] * len(days), "owner": [owner] * len(days), "repo": [repo] * len(days),
-        "day_utc": [pd.Timestamp(d).date() for d in days],
-        "count": [best[d][1] for d in days], "uniques": [best[d][2] for d in days],
-        "source_run_id": [best[d][0][0] for d in days],
-    })
+
+    def element(e, pos):
+        count, count_ok = payload.counter(e, "$.count")
+        uniques, uniques_ok = payload.counter(e, "$.uniques")
+        day = day_prefix(payload.string(e, "$.timestamp"))
+        valid = payload.is_object(e) & day.isNotNull() & count_ok & uniques_ok
+        return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"), pos.alias("pos"), day.alias("day_utc"),
+                        count.alias("count"), uniques.alias("uniques"))
+
+    listed = F.when(F.col("kind") == "views", payload.elements(F.col("v"), "$.views")) \
+              .otherwise(payload.elements(F.col("v"), "$.clones"))
+    days = F.filter(F.transform(listed, element), lambda e: e["valid"])
+    return r.select(*REQUEST, "id", F.when(F.col("ok"), days).alias("days"))
 
 
 def run(spark: SparkSession, landed_path: str, state_dir: str, checkpoint: str,
         max_files: int | None = None, state_partitions: int | None = None):
     """Process everything available now; returns the finished ``StreamingQuery``.
 
-    Every batch writes the complete current day set of each group it touched.
+    Every batch writes the current state of each request it touched.
     """
     use_utc(spark)
     el = response_elements(table_stream(spark, landed_path, "landed_responses", max_files))
-    out = el.groupBy(*GROUP).applyInPandasWithState(
-        _merge_group, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+    out = el.groupBy(*REQUEST).agg(F.max_by(F.struct("id", "days"), "id").alias("latest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_parquet(batch, batch_folder(state_dir, batch_id))
@@ -116,8 +64,10 @@ def run(spark: SparkSession, landed_path: str, state_dir: str, checkpoint: str,
 
 
 def result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per group, the day set written by the latest batch that touched it."""
+    """Per kind, repository and day, the latest element of all requests."""
     rows = spark.read.parquet(state_dir)
-    latest = F.max("batch_id").over(Window.partitionBy(*GROUP))
-    return (rows.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest"))
-            .select("kind", "owner", "repo", "day_utc", "count", "uniques", "source_run_id"))
+    requests = rows.groupBy(*REQUEST).agg(F.max_by("latest", "batch_id").alias("latest"))
+    days = requests.select(*REQUEST, F.col("latest.id").alias("id"), F.inline("latest.days"))
+    newest = days.groupBy("kind", "owner", "repo", "day_utc").agg(F.max_by(
+        F.struct("count", "uniques", F.col("run_id").alias("source_run_id")), F.struct("run_id", "id", "pos")).alias("v"))
+    return newest.select("kind", "owner", "repo", "day_utc", "v.*")

@@ -1,10 +1,10 @@
-"""Promotion-event changes applied as they arrive on a stream.
+"""Promotion-event changes collected as they arrive on a stream.
 
-The events table is versioned by micro-batch: batch ``N`` reads the newest version written by an
-earlier batch (or the stored table), applies its changes in ``change_seq`` order with the same
-set-based rules as the batch edit job, and writes version ``N`` and its outcomes to folders of
-its own. A batch processed again after a restart starts from the same version and rewrites the
-same rows, so no change is applied twice.
+Files arrive in any order, so a change may land after a later one. Each micro-batch therefore keeps
+its changes in a folder of its own, which a repeated batch writes again, and its cost depends on the
+new changes only. The events table is the stored table with all changes received so far, applied in
+``change_seq`` order by the rules of the batch edit job; ids of new events depend on the stored
+table and ``change_seq`` alone.
 """
 
 from __future__ import annotations
@@ -18,24 +18,12 @@ from forgepulse.sources.tables import Archive
 from forgepulse.streaming.sources import batch_folder, committed_batches, table_stream
 
 
-def _version(spark: SparkSession, base_dir: str, out_dir: str, before: int | None = None) -> DataFrame:
-    done = [b for b in committed_batches(spark, f"{out_dir}/events") if before is None or b < before]
-    if not done:
-        return Archive(spark, base_dir).events
-    return spark.read.schema(schema("promotion_events")).parquet(batch_folder(f"{out_dir}/events", done[-1]))
-
-
-def run(spark: SparkSession, base_dir: str, changes_path: str, out_dir: str, checkpoint: str,
-        default_owner: str, max_files: int | None = None):
+def run(spark: SparkSession, changes_path: str, out_dir: str, checkpoint: str, max_files: int | None = None):
     """Process everything available now; returns the finished ``StreamingQuery``."""
-    Archive(spark, base_dir)
     stream = table_stream(spark, changes_path, "event_changes", max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = _version(spark, base_dir, out_dir, before=batch_id)
-        table, outcomes = events.edit_outcomes(current, batch, default_owner)
-        sinks.write_parquet(outcomes, batch_folder(f"{out_dir}/outcomes", batch_id))
-        sinks.write_parquet(table, batch_folder(f"{out_dir}/events", batch_id))
+        sinks.write_parquet(batch, batch_folder(f"{out_dir}/changes", batch_id))
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -43,6 +31,15 @@ def run(spark: SparkSession, base_dir: str, changes_path: str, out_dir: str, che
     return q
 
 
-def result(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """The newest events table."""
-    return _version(spark, base_dir, out_dir)
+def received(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All changes of completed batches, each once."""
+    root = f"{out_dir}/changes"
+    folders = [batch_folder(root, b) for b in committed_batches(spark, root)]
+    if not folders:
+        return spark.createDataFrame([], schema("event_changes"))
+    return spark.read.schema(schema("event_changes")).parquet(*folders).dropDuplicates(["change_seq"])
+
+
+def result(spark: SparkSession, base_dir: str, out_dir: str, default_owner: str) -> DataFrame:
+    """The events table after everything received so far."""
+    return events.apply_event_changes(Archive(spark, base_dir).events, received(spark, out_dir), default_owner)

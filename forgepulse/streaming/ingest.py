@@ -161,8 +161,7 @@ def finish(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     with_upstream = a.repositories.filter(F.col("upstream_id").isNotNull())
     proposals = with_upstream.select("id", "upstream_id").join(latest_obs, "upstream_id").select(
         "id", F.col("_n.new_owner").alias("_owner"), F.col("_n.new_repo").alias("_repo"))
-    renamed = (registry.rename_outcomes(with_upstream, proposals, a.repositories)
-               .filter(F.col("outcome") == "renamed").select("id", "new_owner", "new_repo"))
+    renamed = registry.effective_renames(registry.rename_outcomes(with_upstream, proposals, a.repositories), reg)
     repos = (repos.join(renamed, "id", "left")
              .withColumn("owner", F.coalesce("new_owner", "owner")).withColumn("repo", F.coalesce("new_repo", "repo"))
              .withColumn("updated_at_utc", F.current_timestamp()))

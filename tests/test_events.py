@@ -104,3 +104,25 @@ def test_delete_reports_existence(spark, stored):
     remaining, report = events.delete_events(stored, ch, OWNER)
     assert sorted(rows_of(report)) == [(1, 2, True), (2, 2, False), (3, 5, False)]
     assert rows_of(remaining.select("id")) == [(1,)]
+
+
+def test_insert_then_upsert_of_the_new_id(spark, stored):
+    ch = table(spark, "event_changes", [
+        change(1, "insert", **FULL), change(2, "upsert", id="3", **{**FULL, "title": "Again"}),
+        change(3, "patch", id="3", location="hall")])
+    rows = {r["id"]: r for r in events.apply_event_changes(stored, ch, OWNER).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert (rows[3]["title"], rows[3]["location"]) == ("Again", "hall")
+    assert (rows[3]["created_at_utc"].second, rows[3]["updated_at_utc"].second) == (1, 3)
+
+
+def test_insert_and_upsert_results(spark, stored):
+    ch = table(spark, "event_changes", [
+        change(1, "insert", **FULL, location=" feed ", trail_days=" 7"), change(2, "upsert", id="0", **FULL),
+        change(3, "upsert", id="2", **FULL), change(4, "upsert", id="88", **FULL)])
+    new = sorted(rows_of(events.insert_events(stored, ch, OWNER).select(
+        "change_seq", "id", "owner", "repo", "location", "trail_days")))
+    assert new == [(1, 3, OWNER, "alpha", "feed", 7), (2, 4, OWNER, "alpha", None, 3)]
+    rows = {r["id"]: r for r in events.upsert_events(stored, ch, OWNER).collect()}
+    assert set(rows) == {1, 2}
+    assert (rows[1]["title"], rows[2]["title"], rows[2]["owner"], rows[2]["trail_days"]) == ("First", "Launch", OWNER, 3)

@@ -30,6 +30,10 @@ def test_daily_ingest_statuses_and_tables(spark, data_dir):
     merged = merge.merge_daily_traffic(a.landed, a.repositories, a.views, a.clones).filter("kind = 'views'")
     assert views.count() == merged.count()
     assert views.groupBy("repository_id", "day_utc").count().filter("count > 1").count() == 0
+    repositories = spark.read.parquet(os.path.join(job, "repositories.parquet"))
+    assert repositories.groupBy("owner", "repo").count().filter("count > 1").count() == 0
+    forks = spark.read.parquet(os.path.join(job, "repository_forks.parquet"))
+    assert forks.groupBy("id").count().filter("count > 1").count() == 0
 
 
 def test_event_edit_job_keeps_old_table(spark, data_dir):

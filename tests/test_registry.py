@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from forgepulse.operators import registry
+from forgepulse.operators import ledger, registry
+from forgepulse.plans import dashboard
 from tests.builders import landed, table
 from tests.conftest import rows_of
 
@@ -86,3 +87,25 @@ def test_rename_history(spark):
         {"id": 4, "run_id": 4, "repo": "b", "endpoint": "repo", "body": _obj(7, "acme", "a")},
     ])
     assert rows_of(registry.rename_history(l)) == [(7, "acme/a", "acme/a", 2, 4)]
+
+
+def test_one_claim_on_a_name_takes_effect(spark):
+    outcomes = spark.createDataFrame([(1, "acme", "new", "renamed"), (2, "acme", "new", "renamed"), (3, "acme", "held", "renamed"),
+                                      (4, "acme", "old", "unchanged")], "id long, new_owner string, new_repo string, outcome string")
+    held = spark.createDataFrame([(9, "acme", "held")], "id long, owner string, repo string")
+    assert rows_of(registry.effective_renames(outcomes, held).select("id", "new_repo")) == [(1, "new")]
+
+
+def test_any_bad_listing_page_fails_the_run(spark):
+    pages = landed(spark, [{"id": 1, "endpoint": "discover_repos", "status_code": 500, "body": "x"},
+                           {"id": 2, "endpoint": "discover_repos", "body": []},
+                           {"id": 3, "repo": "a", "endpoint": "views", "body": {"views": []}}])
+    runs = table(spark, "collection_runs", [{"id": 1, "owner": "acme", "status": "running"}])
+    nothing = [table(spark, n, []) for n in ("repositories", "traffic_views_daily", "traffic_clones_daily")]
+    row = ledger.run_statuses(pages, runs, *nothing).first()
+    assert (row["status"], row["failed_responses"]) == ("failed", 1)
+
+
+def test_windows_over_an_empty_archive_are_empty(spark, tmp_path):
+    assert dashboard.totals_by_repo(spark, str(tmp_path)).count() == 0
+    assert dashboard.daily_series(spark, str(tmp_path)).count() == 0

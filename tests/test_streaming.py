@@ -12,7 +12,7 @@ from forgepulse.operators import events, merge
 from forgepulse.sources import schemas
 from forgepulse.sources.tables import Archive
 from forgepulse.streaming import daily_traffic, event_changes, first_seen, ingest
-from tests.builders import table
+from tests.builders import landed, table
 from tests.conftest import rows_of
 
 
@@ -56,6 +56,21 @@ def test_stream_daily_traffic_equals_batch(spark, data_dir, scale):
     assert got == expected and len(got) > 0
 
 
+def test_long_responses_stream_whole(spark):
+    """Made-up bodies with more elements than an Arrow batch holds; a retry lands first."""
+    days = [{"timestamp": f"{1990 + i // 336}-{i // 28 % 12 + 1:02d}-{i % 28 + 1:02d}T00:00:00Z", "count": i, "uniques": 1}
+            for i in range(11_000)]
+    rows = landed(spark, [{"id": 2, "repo": "long", "endpoint": "views", "body": {"views": days}},
+                          {"id": 1, "repo": "long", "endpoint": "views", "body": {"views": days[:5]}},
+                          {"id": 3, "run_id": 2, "repo": "long", "endpoint": "views",
+                           "body": {"views": [{"timestamp": "1990-01-01", "count": 7, "uniques": 2}]}}])
+    work = tempfile.mkdtemp(prefix="stream-long-")
+    rows.repartition(3, "id").write.parquet(f"{work}/in")
+    daily_traffic.run(spark, f"{work}/in", f"{work}/state", f"{work}/checkpoint", max_files=1)
+    got = daily_traffic.result(spark, f"{work}/state")
+    assert got.count() == 11_000 and got.agg(F.sum("count")).first()[0] == sum(range(11_000)) + 7
+
+
 def test_stream_first_seen_equals_batch(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     a = Archive(spark, base)
@@ -87,12 +102,12 @@ def test_stream_event_changes_equals_batch(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     a = Archive(spark, base)
     work = tempfile.mkdtemp(prefix="stream-events-")
-    _split(a.event_changes, f"{work}/all", "change_seq", 3)
+    _split(a.event_changes, f"{work}/all", "change_seq", 3, reverse=True)
     inbox = f"{work}/inbox"
     _move_in(f"{work}/all", inbox, ["part-000.parquet"])
-    event_changes.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", "hollowpine-labs", max_files=1)
+    event_changes.run(spark, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     _move_in(f"{work}/all", inbox, ["part-001.parquet", "part-002.parquet"])
-    event_changes.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", "hollowpine-labs", max_files=1)
+    event_changes.run(spark, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     stored_max = a.events.agg(F.max("id")).first()[0]
 
     def content(df):
@@ -100,7 +115,7 @@ def test_stream_event_changes_equals_batch(spark, data_dir):
         keyed = df.select(F.when(F.col("id") > stored_max, None).otherwise(F.col("id")).alias("id"), *cols)
         return sorted(map(repr, rows_of(keyed)))
 
-    got = content(event_changes.result(spark, base, f"{work}/out"))
+    got = content(event_changes.result(spark, base, f"{work}/out", "hollowpine-labs"))
     expected = content(events.apply_event_changes(a.events, a.event_changes, "hollowpine-labs"))
     assert got == expected
 
