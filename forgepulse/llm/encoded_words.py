@@ -11,8 +11,8 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
-#: Words that a task remembers at most; beyond it, it starts anew. About 100 MB.
-REMEMBERED = 400_000
+#: Words that a process remembers at most; beyond it, it starts anew. About 300 MB.
+REMEMBERED = 1_500_000
 #: Bytes of new words that are encoded in one call.
 BATCH_BYTES = 1 << 18
 
