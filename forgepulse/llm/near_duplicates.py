@@ -144,8 +144,11 @@ def text_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARI
     weights = spark.sparkContext.broadcast(word_weights(df, text))
     distinct = _distinct_texts(df, text, weights)
     members = distinct.select("id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = write(members.join(shared, "bucket"))
+    # The text that meets most others leads first: in a group of edited copies, that is their source.
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    members = write(members.select("bucket", "id").join(met, "id"))
     # Only texts that share a bucket are looked at again.
     wanted = members.select("id").distinct().join(distinct.select("id", "key"), "id")
     texts = write(df.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text")).join(wanted, "key")
@@ -167,7 +170,7 @@ def text_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARI
     while True:
         # One leader of each bucket first; then, as the classes that are left differ, ever more.
         heads = (places.where(~F.col("led")).groupBy("bucket", F.pmod(F.xxhash64("root"), F.lit(leaders)).alias("part"))
-                 .agg(F.min(F.struct("id", "root")).alias("head")).select("bucket", F.col("head.id").alias("leader"),
+                 .agg(F.min(F.struct((-F.col("met")).alias("order"), "id", "root")).alias("head")).select("bucket", F.col("head.id").alias("leader"),
                                                                           F.col("head.root").alias("leading")))
         heads = write(heads)
         pairs = (places.join(heads, "bucket").where("root <> leading")
@@ -184,7 +187,7 @@ def text_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARI
         # A class that has had a leader in a bucket is done there, and so is a bucket of one class.
         heads = heads.select("bucket", F.col("leading").alias("root"), F.lit(True).alias("now")).distinct()
         places = (places.join(heads, ["bucket", "root"], "left")
-                  .select("bucket", "id", "root", (F.col("led") | F.coalesce("now", F.lit(False))).alias("led")))
+                  .select("bucket", "id", "met", "root", (F.col("led") | F.coalesce("now", F.lit(False))).alias("led")))
         left = (places.groupBy("bucket").agg(F.min("led").alias("done"), F.min("root").alias("low"), F.max("root").alias("high"))
                 .where("not done and low <> high").select("bucket"))
         places = write(places.join(left, "bucket"))
