@@ -3,9 +3,10 @@
 A text is a weighted set of shingles of five words. A shingle weighs its number of occurrences times
 the mean inverse document frequency of its words, taken over all texts. Consistent weighted samples
 agree between two texts with the probability of their weighted Jaccard similarity; samples in bands
-make buckets in which similar texts meet. There, texts are compared exactly with one leader at a
-time, so a bucket of n similar texts costs n comparisons and not their square. Further leaders follow
-until each class in a bucket has had one. Links of 0.8 and more are joined into classes.
+make buckets in which similar texts meet. There, all texts are first compared exactly with one leader,
+so a bucket of n similar texts costs n comparisons and not their square. What the leader leaves in
+several classes is then compared across classes, in blocks of bounded size, through lists of the texts
+that hold each shingle. Links of 0.8 and more are joined into classes.
 
 Equal texts are one text until the end, however many copies there are. Null and empty texts are
 equal and make one class. A text of fewer than five words is a single shingle.
@@ -30,6 +31,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 14, 4
 #: Buckets of words whose document frequencies are counted together: a table of fixed size.
 FREQUENCIES = 1 << 16
+#: Shingles of a bucket that one task holds at most, twice.
+BLOCK_BYTES = 16 << 20
 #: Random numbers of the sampling come from tables of this many quantiles.
 QUANTILES = 1 << 13
 
@@ -134,6 +137,79 @@ def _distinct_texts(df: DataFrame, text: str, weights) -> DataFrame:
                              sinks.fresh_location(spark, "near_duplicates"))
 
 
+def packed(hashes: np.ndarray, weights: np.ndarray) -> bytes:
+    """A text's shingles as bytes: the upper half of each hash, then the weights."""
+    return (hashes >> np.uint64(32)).astype("<u4").tobytes() + weights.astype("<f4").tobytes()
+
+
+def unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    half = len(packed) // 2
+    return np.frombuffer(packed[:half], "<u4"), np.frombuffer(packed[half:], "<f4")
+
+
+def joining_links(ids: np.ndarray, roots: np.ndarray, sets: list[bytes], similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes ``roots`` wherever two texts of different classes are similar.
+
+    Every text outside the largest class meets all others at once, through lists of the texts that
+    hold each shingle. Classes that a link joins count as one from then on, so there are fewer links
+    than classes.
+    """
+    terms, weights = (np.concatenate(part) for part in zip(*map(unpacked, sets), strict=True))
+    sizes = np.array([len(s) // 8 for s in sets])
+    ends = np.cumsum(sizes)
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    totals = np.bincount(owners, weights, len(sets))
+    _, terms, held = np.unique(terms, return_inverse=True, return_counts=True)
+    order = np.argsort(terms, kind="stable")
+    first = np.cumsum(held) - held
+    owners, listed = owners[order], weights[order]
+    _, classes, members = np.unique(roots, return_inverse=True, return_counts=True)
+    links = []
+    for i in np.flatnonzero(classes != members.argmax()):
+        mine = slice(ends[i] - sizes[i], ends[i])
+        lengths = held[terms[mine]]
+        at = np.repeat(first[terms[mine]] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        shared = np.bincount(owners[at], np.minimum(listed[at], np.repeat(weights[mine], lengths)), len(sets))
+        near = (shared >= similarity * (totals + totals[i] - shared)) & (classes != classes[i])
+        for other in np.unique(classes[near]):
+            links.append((int(ids[i]), int(ids[np.flatnonzero(near & (classes == other))[0]])))
+        classes[np.isin(classes, classes[near])] = classes[i]
+    return links
+
+
+def _links_to_leaders(members: DataFrame, sets: DataFrame, leaders: DataFrame, similarity: float) -> DataFrame:
+    """Links between each bucket's leader and the texts in it."""
+
+    @F.pandas_udf("boolean")
+    def similar(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([weighted_jaccard(unpacked(a), unpacked(b)) >= similarity
+                          for a, b in zip(one, other, strict=True)], dtype=bool)
+
+    pairs = (members.join(leaders, "bucket").where("id <> leader")
+             .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
+    return (pairs.join(sets.withColumnsRenamed({"id": "b", "shingles": "other"}), "b")
+            .join(sets.withColumnsRenamed({"id": "a", "shingles": "one"}), "a")
+            .where(similar("one", "other")).select("a", "b"))
+
+
+def _links_between_classes(places: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join classes (``root``) within each ``bucket``.
+
+    A bucket of more than ``BLOCK_BYTES`` is cut into parts, and each two parts meet in a task.
+    """
+
+    def join_classes(block: pd.DataFrame) -> pd.DataFrame:
+        found = joining_links(block["id"].to_numpy(), block["root"].to_numpy(), list(block["shingles"]), similarity)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    sized = places.join(sets.select("id", F.length("shingles").alias("size")), "id")
+    parts = sized.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("parts"))
+    blocks = (places.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .select("bucket", "id", "root", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other")))
+    return blocks.join(sets, "id").groupBy("bucket", "one", "other").applyInPandas(join_classes, "a long, b long")
+
+
 def text_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``key`` (see ``text_key``) and ``class_id`` of each distinct text."""
     spark = df.sparkSession
@@ -142,60 +218,33 @@ def text_classes(df: DataFrame, text: str = "text", similarity: float = SIMILARI
         return sinks.materialize(rows, spark, sinks.fresh_location(spark, "near_duplicates"))
 
     weights = spark.sparkContext.broadcast(word_weights(df, text))
+
+    @F.pandas_udf("binary")
+    def shingle_sets(texts: pd.Series) -> pd.Series:
+        return pd.Series([packed(*shingles(t, weights.value)) for t in texts])
+
     distinct = _distinct_texts(df, text, weights)
     members = distinct.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = write(members.join(shared, "bucket"))
-    # The text that meets most others leads first: in a group of edited copies, that is their source.
-    met = members.groupBy("id").agg(F.sum("n").alias("met"))
-    members = write(members.select("bucket", "id").join(met, "id"))
-    # Only texts that share a bucket are looked at again.
+    # Only texts that share a bucket are looked at again, each of them once.
     wanted = members.select("id").distinct().join(distinct.select("id", "key"), "id")
-    texts = write(df.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text")).join(wanted, "key")
-                  .groupBy("id").agg(F.first("text").alias("text")))
-
-    @F.pandas_udf("boolean")
-    def similar(one: pd.Series, other: pd.Series) -> pd.Series:
-        known: dict[str, tuple] = {}
-        out = []
-        for a, b in zip(one, other, strict=True):
-            if a not in known:
-                known = {a: shingles(a, weights.value)}
-            out.append(weighted_jaccard(known[a], shingles(b, weights.value)) >= similarity)
-        return pd.Series(out, dtype=bool)
-
-    roots = links = None
-    places = members.withColumn("root", F.col("id")).withColumn("led", F.lit(False))
-    leaders = 1
-    while True:
-        # One leader of each bucket first; then, as the classes that are left differ, ever more.
-        heads = (places.where(~F.col("led")).groupBy("bucket", F.pmod(F.xxhash64("root"), F.lit(leaders)).alias("part"))
-                 .agg(F.min(F.struct((-F.col("met")).alias("order"), "id", "root")).alias("head")).select("bucket", F.col("head.id").alias("leader"),
-                                                                          F.col("head.root").alias("leading")))
-        heads = write(heads)
-        pairs = (places.join(heads, "bucket").where("root <> leading")
-                 .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
-        found = write(pairs.join(texts.withColumnsRenamed({"id": "b", "text": "other"}), "b")
-                      .join(texts.withColumnsRenamed({"id": "a", "text": "one"}), "a")
-                      .where(similar("one", "other")).select("a", "b"))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = components(links)
-            places = (places.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-            heads = (heads.join(roots, heads["leader"] == roots["id"], "left")
-                     .select("bucket", F.coalesce("root", "leader").alias("leading")))
-        # A class that has had a leader in a bucket is done there, and so is a bucket of one class.
-        heads = heads.select("bucket", F.col("leading").alias("root"), F.lit(True).alias("now")).distinct()
-        places = (places.join(heads, ["bucket", "root"], "left")
-                  .select("bucket", "id", "met", "root", (F.col("led") | F.coalesce("now", F.lit(False))).alias("led")))
-        left = (places.groupBy("bucket").agg(F.min("led").alias("done"), F.min("root").alias("low"), F.max("root").alias("high"))
-                .where("not done and low <> high").select("bucket"))
-        places = write(places.join(left, "bucket"))
-        if places.isEmpty():
-            break
-        leaders *= 16
-    if roots is None:
-        return distinct.select("key", F.col("id").alias("class_id"))
+    sets = write(df.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text")).join(wanted, "key")
+                 .groupBy("id").agg(F.first("text").alias("text")).select("id", shingle_sets("text").alias("shingles")))
+    # The text that meets most others leads: in a group of edited copies, that is their source.
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    leaders = write(members.join(met, "id").groupBy("bucket")
+                    .agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("leader")))
+    links = write(_links_to_leaders(members, sets, leaders, similarity))
+    roots = components(links)
+    # A leader has met its whole bucket. The others have yet to meet where they are of several classes.
+    places = (members.join(leaders, "bucket").where("id <> leader").join(roots, "id", "left")
+              .select("bucket", "id", F.coalesce("root", "id").alias("root")))
+    several = places.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    places = write(places.join(several.select("bucket"), "bucket"))
+    more = write(_links_between_classes(places, sets, similarity))
+    if not more.isEmpty():
+        roots = components(links.union(more))
     return distinct.join(roots, "id", "left").select("key", F.coalesce("root", "id").alias("class_id"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -151,3 +152,46 @@ def test_samples_agree_as_often_as_texts_are_similar():
         a, b = (near_duplicates.shingles(" ".join(w), weights) for w in (words, other))
         same = np.mean(near_duplicates.weighted_samples(*a, 2000) == near_duplicates.weighted_samples(*b, 2000))
         assert same == pytest.approx(near_duplicates.weighted_jaccard(a, b), abs=0.05)
+
+
+def classes_by_all_pairs(ids: list[int], roots: list[int], sets: list[bytes], links: list[tuple] | None) -> set[frozenset]:
+    """Classes after joining ``roots`` by links, or, without links, by comparing all pairs."""
+    classes = {i: {j for j, other in zip(ids, roots, strict=True) if other == root} for i, root in zip(ids, roots, strict=True)}
+    if links is None:
+        whole = dict(zip(ids, map(near_duplicates.unpacked, sets), strict=True))
+        links = [(a, b) for a in ids for b in ids if a < b and near_duplicates.weighted_jaccard(whole[a], whole[b]) >= 0.8]
+    for a, b in links:
+        joined = classes[a] | classes[b]
+        classes |= dict.fromkeys(joined, joined)
+    return {frozenset(c) for c in classes.values()}
+
+
+def edited_copies(seed: int, copies: int, edits: int) -> list[str]:
+    """Copies of one text with up to ``edits`` changes; some repeat the changes of the copy before."""
+    rng, base, texts = random.Random(seed), prose(seed, 150).split(), []
+    for k in range(copies):
+        words = list(texts[-1].split() if k % 5 == 4 else base)
+        for _ in range(1 if k % 5 == 4 else rng.randrange(edits)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_links_between_classes_join_what_all_pairs_join():
+    weights = np.random.default_rng(8).uniform(0.2, 1, near_duplicates.FREQUENCIES).astype(np.float32)
+    texts = edited_copies(80, 60, 25) + [prose(k, 60) for k in range(5)]
+    sets = [near_duplicates.packed(*near_duplicates.shingles(t, weights)) for t in texts]
+    ids = [*range(1000, 1000 + len(texts))]
+    for roots in (ids, [ids[0]] * 2 + ids[2:]):
+        links = near_duplicates.joining_links(np.array(ids), np.array(roots), sets, 0.8)
+        assert len(links) < len(set(roots))
+        assert classes_by_all_pairs(ids, roots, sets, links) == classes_by_all_pairs(ids, roots, sets, None)
+
+
+def test_classes_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    rows = [*enumerate(edited_copies(81, 80, 25))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = classes_of(near_duplicates.near_duplicates(df))
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    assert classes_of(near_duplicates.near_duplicates(df)) == whole
+    assert 1 < len(whole) < len(rows)
