@@ -138,8 +138,13 @@ def _distinct_texts(df: DataFrame, text: str, weights) -> DataFrame:
 
 
 def packed(hashes: np.ndarray, weights: np.ndarray) -> bytes:
-    """A text's shingles as bytes: the upper half of each hash, then the weights."""
-    return (hashes >> np.uint64(32)).astype("<u4").tobytes() + weights.astype("<f4").tobytes()
+    """A text's shingles as bytes: the upper half of each hash, then the weights.
+
+    Shingles whose upper halves are equal count as one of their joint weight.
+    """
+    short, first = np.unique((hashes >> np.uint64(32)).astype("<u4"), return_index=True)
+    joint = np.add.reduceat(weights, first) if len(first) else weights
+    return short.tobytes() + joint.astype("<f4").tobytes()
 
 
 def unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:

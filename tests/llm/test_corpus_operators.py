@@ -195,3 +195,10 @@ def test_classes_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
     assert classes_of(near_duplicates.near_duplicates(df)) == whole
     assert 1 < len(whole) < len(rows)
+
+
+def test_packed_shingles_stay_distinct():
+    hashes = np.array([1 << 32, (1 << 32) + 5, 3 << 32], np.uint64)
+    terms, weights = near_duplicates.unpacked(near_duplicates.packed(hashes, np.array([0.5, 0.25, 1], np.float32)))
+    assert terms.tolist() == [1, 3] and weights.tolist() == [0.75, 1]
+    assert near_duplicates.packed(hashes[:0], np.zeros(0, np.float32)) == b""
