@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import day_prefix, iso_utc_text
 from forgepulse.functions.text import clean, strip
-from forgepulse.operators.traffic import series
+from forgepulse.operators.traffic import MEASURES, series
 
 OPS = ("insert", "patch", "upsert", "delete")
 TEXT_FIELDS = ("event_time_utc", "owner", "repo", "event_type", "platform", "location", "url",
@@ -327,3 +327,46 @@ def event_lift(events, repositories, views, clones) -> DataFrame:
     return g.select("*", (F.col("after_views") - F.col("before_views")).alias("views_lift"),
                     (F.col("after_clones") - F.col("before_clones")).alias("clones_lift")).withColumn(
         "window_days", F.col("window_days").cast("int"))
+
+
+def chart_selections(events, repositories, views, clones, windows: tuple[int, ...] = (14, 30, 90)) -> DataFrame:
+    """Chart figures of all repositories, each owner and each repository, over all days and windows.
+
+    A window is that many calendar days ending on the selection's own last series day. Daily rows are
+    summed per selection and day before windows multiply them. Without a series, a selection has
+    NULL bounds, zeros, and all its events.
+    """
+    scopes = F.explode(F.array(
+        F.struct(F.lit("all").alias("scope"), F.lit("ALL").alias("owner"), F.lit("ALL").alias("repo")),
+        F.struct(F.lit("owner").alias("scope"), F.col("owner").alias("owner"), F.lit("ALL").alias("repo")),
+        F.struct(F.lit("repository").alias("scope"), F.col("owner").alias("owner"), F.col("repo").alias("repo"))))
+    keys = ["scope", "owner", "repo"]
+
+    def selected(df: DataFrame, *columns: str) -> DataFrame:
+        return df.select(scopes.alias("_s"), *columns).select("_s.*", *columns)
+
+    every = F.explode(F.array(*[F.lit(n) for n in (None, *windows)])).alias("_n")
+    chosen = (selected(repositories).distinct()
+              .unionByName(repositories.sparkSession.createDataFrame([("all", "ALL", "ALL")], "scope string, owner string, repo string"))
+              .distinct().select(*keys, every).withColumn("window_days", F.coalesce(F.col("_n").cast("string"), F.lit("all"))))
+    daily = (selected(series(repositories, views, clones), "day_utc", *MEASURES)
+             .groupBy(*keys, "day_utc").agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    last = daily.groupBy(*keys).agg(F.max("day_utc").alias("_last"))
+    in_window = F.col("_n").isNull() | (F.col("day_utc") > F.date_sub("_last", F.col("_n")))
+    figures = (daily.join(last, keys).select("*", every).where(in_window)
+               .withColumn("window_days", F.coalesce(F.col("_n").cast("string"), F.lit("all")))
+               .groupBy(*keys, "window_days").agg(
+                   F.min("day_utc").alias("first_day"), F.max("day_utc").alias("last_day"), F.count("*").alias("series_days"),
+                   *[F.sum(m).alias(m) for m in MEASURES],
+                   F.greatest(F.lit(1), F.max("views"), F.max("clones")).alias("y_max")))
+    # Events are counted per day first, so a selection's windows meet days and not single events.
+    event_days = (selected(events.withColumn("event_day", day_prefix("event_time_utc")), "event_day")
+                  .groupBy(*keys, "event_day").agg(F.count("*").alias("n")))
+    bounded = chosen.drop("_n").join(figures, [*keys, "window_days"], "left")
+    counted = (bounded.select(*keys, "window_days", "first_day", "last_day").join(event_days, keys)
+               .where(F.col("first_day").isNull() | F.col("event_day").between(F.col("first_day"), F.col("last_day")))
+               .groupBy(*keys, "window_days").agg(F.sum("n").alias("events")))
+    zero = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("series_days", *MEASURES)]
+    return bounded.join(counted, [*keys, "window_days"], "left").select(
+        *keys, "window_days", "first_day", "last_day", *zero,
+        F.coalesce("y_max", F.lit(1)).cast("bigint").alias("y_max"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))

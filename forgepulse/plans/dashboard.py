@@ -223,3 +223,8 @@ def approx_top_referrers(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     a = Archive(spark, base_dir)
     return events.event_lift(a.events, a.repositories, a.views, a.clones)
+
+
+def chart_selections(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = Archive(spark, base_dir)
+    return events.chart_selections(a.events, a.repositories, a.views, a.clones)
