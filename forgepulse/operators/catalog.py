@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,12 +97,12 @@ def fork_lineage(forks: DataFrame, repositories: DataFrame, checkpoint=None) ->
     """Root ancestor, depth and descendant count over fork edges between registered repositories.
 
     An edge links a repository to a registered repository whose ``owner/repo`` is one of its
-    fork names; a repository with several parents takes the smallest parent id. Roots are found by
-    pointer jumping: every round replaces each node's ancestor pointer by its ancestor's pointer,
-    doubling the distance covered, so ``ceil(log2(n))`` rounds of one self-join suffice. Nodes
-    still unresolved then lie on (or below) a cycle and get NULL. Subtree sizes are summed level by
-    level from the deepest. ``checkpoint`` (``DataFrame -> DataFrame``) cuts the lineage between
-    rounds; by default ``DataFrame.checkpoint`` in the session's shared checkpoint folder.
+    fork names; a repository with several parents takes the smallest parent id. Every round doubles
+    the distance that ``up`` reaches, and adds the subtrees found at that distance, so rounds grow
+    with the logarithm of the longest chain. Repositories on or below a cycle have no root or depth;
+    those on one have all others of the cycle, and all below it, as descendants. ``checkpoint``
+    (``DataFrame -> DataFrame``) cuts the lineage between rounds; by default
+    ``DataFrame.checkpoint`` in the session's shared checkpoint folder.
     """
     cut = checkpoint or (lambda df: df.checkpoint(eager=True))
     repos = registered(repositories).select(
@@ -116,62 +115,27 @@ def fork_lineage(forks: DataFrame, repositories: DataFrame, checkpoint=None) ->
              .groupBy("child_id").agg(F.min("parent_id").alias("parent_id")))
     nodes = (edges.select(F.col("child_id").alias("id"))
              .unionByName(edges.select(F.col("parent_id").alias("id"))).distinct())
-    parent = nodes.join(edges.withColumnRenamed("child_id", "id"), "id", "left")
-    # state: id, parent_id, anc (current pointer, NULL once at a root), dist (steps to anc)
-    state = cut(parent.select(
-        "id", "parent_id", F.col("parent_id").alias("anc"),
-        F.when(F.col("parent_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist")))
-    n = state.count()
-    rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    for _ in range(rounds):
-        hop = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"),
-                           F.col("dist").alias("dist2"))
-        nxt = state.join(hop, "anc", "left").select(
-            "id", "parent_id",
-            F.when(F.col("anc2").isNotNull(), F.col("anc2")).otherwise(F.col("anc")).alias("anc"),
-            (F.col("dist") + F.when(F.col("anc2").isNotNull(), F.col("dist2")).otherwise(0)).alias("dist"))
-        state = cut(nxt)
-        if state.filter(F.col("anc").isNotNull()).join(
-                state.filter(F.col("anc").isNotNull()).select(F.col("id").alias("anc")), "anc",
-                "left_semi").isEmpty():
-            break
-    # After enough rounds a resolvable node points at its root, which points nowhere.
-    roots = state.filter(F.col("anc").isNull()).select(F.col("id").alias("anc"))
-    resolved = state.join(roots.withColumn("_root", F.lit(True)), "anc", "left").select(
-        "id", "parent_id",
-        F.when(F.col("parent_id").isNull(), F.col("id"))
-         .when(F.col("_root"), F.col("anc")).alias("root_id"),
-        F.when(F.col("parent_id").isNull(), F.lit(0))
-         .when(F.col("_root"), F.col("dist")).cast("int").alias("depth"))
-    resolved = cut(resolved)
-    descendants = _subtree_sizes(resolved, cut)
-    out = (resolved.join(descendants, "id", "left")
-           .join(repos.select("id", "owner", "repo"), "id"))
-    return out.select("id", "owner", "repo", "parent_id", "root_id", "depth",
-                      F.coalesce("descendants", F.when(F.col("depth").isNotNull(), F.lit(0)))
-                      .cast("bigint").alias("descendants"))
-
-
-def _subtree_sizes(resolved: DataFrame, cut) -> DataFrame:
-    """``id, descendants`` for nodes of finite depth, summed upwards one level at a time.
-
-    Each step reads only the nodes of one level and their parents' level, so the whole pass
-    touches every node a constant number of times.
-    """
-    finite = resolved.filter(F.col("depth").isNotNull()).select("id", "parent_id", "depth")
-    max_depth = finite.agg(F.max("depth")).first()[0]
-    if not max_depth:
-        return finite.select("id", F.lit(0).cast("bigint").alias("descendants"))
-    level = cut(finite.filter(F.col("depth") == max_depth).select(
-        "id", "parent_id", F.lit(0).cast("bigint").alias("descendants")))
-    levels = [level]
-    for depth in range(max_depth, 0, -1):
-        up = level.groupBy(F.col("parent_id").alias("id")).agg(
-            F.sum(F.col("descendants") + 1).alias("descendants"))
-        level = cut(finite.filter(F.col("depth") == depth - 1).join(up, "id", "left").select(
-            "id", "parent_id", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("id", "descendants")
+    is_root = F.col("parent_id").isNull()
+    # low: the least id on the way up to, but not including, up.
+    state = cut(nodes.join(edges.withColumnRenamed("child_id", "id"), "id", "left").select(
+        "id", "parent_id", F.col("parent_id").alias("up"), F.when(is_root, F.col("id")).alias("root_id"),
+        F.when(is_root, F.lit(0)).alias("depth"), F.lit(1).cast("bigint").alias("size"), F.col("id").alias("low")))
+    reach, before, left = 1, None, state.where("up is not null").count()
+    while left and not (left == before and reach >= left):
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("root_id").alias("_root"),
+                             F.col("depth").alias("_depth"), F.col("low").alias("_low"))
+        below = state.where("up is not null").groupBy(F.col("up").alias("id")).agg(F.sum("size").alias("_size"))
+        state = cut(state.join(above, "up", "left").join(below, "id", "left").select(
+            "id", "parent_id", F.col("_up").alias("up"), F.coalesce("root_id", "_root").alias("root_id"),
+            F.coalesce("depth", F.col("_depth") + reach).alias("depth"),
+            (F.col("size") + F.coalesce("_size", F.lit(0))).alias("size"), F.least("low", "_low").alias("low")))
+        reach, before, left = 2 * reach, left, state.where("up is not null").count()
+    # What still has an ancestor ends on a cycle, and only repositories on a cycle are reached from afar.
+    circling = state.where("up is not null")
+    on_cycle = circling.select(F.col("up").alias("id")).distinct().join(state.select("id", "low"), "id")
+    sizes = (circling.select("up").join(on_cycle.withColumnRenamed("id", "up"), "up")
+             .groupBy("low").agg(F.count("*").alias("_all")))
+    return (state.drop("low").join(on_cycle.join(sizes, "low").select("id", "_all"), "id", "left")
+            .join(repos.select("id", "owner", "repo"), "id")
+            .select("id", "owner", "repo", "parent_id", "root_id", "depth",
+                    (F.coalesce("_all", "size") - 1).cast("bigint").alias("descendants")))

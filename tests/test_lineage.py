@@ -34,4 +34,14 @@ def test_chain_second_parent_and_cycle(spark):
     got = {r[0]: r[3:] for r in rows_of(catalog.fork_lineage(forks, repos))}
     # c has parents b and d; the smaller id (b) wins, so a -> b -> c -> d is a chain.
     assert got == {1: (None, 1, 0, 3), 2: (1, 1, 1, 2), 3: (2, 1, 2, 1), 4: (3, 1, 3, 0),
-                   5: (6, None, None, None), 6: (5, None, None, None)}
+                   5: (6, None, None, 1), 6: (5, None, None, 1)}
+
+
+def test_long_chain_and_tree_below_a_cycle(spark):
+    # 1 to 40 are a chain; 50, 51 and 52 a cycle; 60 to 66 a chain below 51, with 70 beside it below 60.
+    parents = {k: k - 1 for k in range(2, 41)} | {51: 50, 52: 51, 50: 52, 60: 51, 70: 60} | {k: k - 1 for k in range(61, 67)}
+    repos = table(spark, "repositories", [{"id": i, "owner": "o", "repo": f"r{i}"} for i in {*parents, *parents.values()}])
+    forks = table(spark, "repository_forks", [{"id": c, "repository_id": p, "fork_full_name": f"o/r{c}"} for c, p in parents.items()])
+    got = {r[0]: r[4:] for r in rows_of(catalog.fork_lineage(forks, repos))}
+    assert got == ({k: (1, k - 1, 40 - k) for k in range(1, 41)} | {k: (None, None, 10) for k in (50, 51, 52)}
+                   | {60: (None, None, 7), 70: (None, None, 0)} | {k: (None, None, 66 - k) for k in range(61, 67)})
