@@ -15,9 +15,9 @@ walk(id, anc, steps) AS (
 roots AS (
   SELECT w.id, w.anc AS root_id, w.steps AS depth FROM walk w
   WHERE w.anc NOT IN (SELECT child FROM edges)),
-below AS (SELECT anc AS id, count(*) AS descendants FROM walk WHERE steps > 0 GROUP BY anc)
+below AS (SELECT anc AS id, count(DISTINCT id) AS descendants FROM walk WHERE id <> anc GROUP BY anc)
 SELECT n.id, r.owner, r.repo, e.parent AS parent_id, roots.root_id, CAST(roots.depth AS INTEGER) AS depth,
-       CAST(CASE WHEN roots.root_id IS NULL THEN NULL ELSE coalesce(b.descendants, 0) END AS BIGINT) AS descendants
+       CAST(coalesce(b.descendants, 0) AS BIGINT) AS descendants
 FROM nodes n JOIN reg r ON r.id = n.id
 LEFT JOIN edges e ON e.child = n.id
 LEFT JOIN roots ON roots.id = n.id

@@ -45,3 +45,12 @@ def test_long_chain_and_tree_below_a_cycle(spark):
     got = {r[0]: r[4:] for r in rows_of(catalog.fork_lineage(forks, repos))}
     assert got == ({k: (1, k - 1, 40 - k) for k in range(1, 41)} | {k: (None, None, 10) for k in (50, 51, 52)}
                    | {60: (None, None, 7), 70: (None, None, 0)} | {k: (None, None, 66 - k) for k in range(61, 67)})
+
+
+def test_statement_counts_below_cycles():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE repositories AS SELECT i AS id, 'o' AS owner, 'r' || i AS repo FROM range(1, 5) t(i)")
+    con.execute("CREATE TABLE repository_forks AS SELECT * FROM (VALUES (1, 'o/r2'), (2, 'o/r1'), (2, 'o/r3'), (3, 'o/r4')) "
+                "t(repository_id, fork_full_name)")
+    sql = (resources.files("forgepulse.plans") / "sql" / "fork_lineage.sql").read_text()
+    assert {r[0]: r[-1] for r in con.execute(sql).fetchall()} == {1: 3, 2: 3, 3: 1, 4: 0}
