@@ -192,3 +192,28 @@ def rename_history(landed: DataFrame) -> DataFrame:
         F.max_by("name", order).alias("last_name"),
         F.count(F.when(F.col("_renamed"), True)).alias("renames"),
         F.max_by("run_id", order).alias("last_run_id"))
+
+
+def reconcile(listings: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Registered repositories against each owner's latest listing, with the ``state`` of every name.
+
+    ``listings`` holds ``run_id, owner, repo, upstream_id`` of each run's listing. Owners without one
+    are left out. A name that only one side has is a rename if the other side knows its upstream id.
+    """
+    latest = listings.groupBy("owner").agg(F.max("run_id").alias("run_id"))
+    listed = listings.join(latest, ["owner", "run_id"]).select("owner", "repo", F.col("upstream_id").alias("listed_id"))
+    known = repositories.join(latest, "owner", "left_semi").select("owner", "repo", F.col("upstream_id").alias("registered_id"))
+
+    def ids(rows: DataFrame, column: str, found: str) -> DataFrame:
+        return rows.select("owner", F.col(column).alias("_id"), F.lit(True).alias(found)).distinct()
+
+    names = (listed.withColumn("_listed", F.lit(True))
+             .join(known.withColumn("_known", F.lit(True)), ["owner", "repo"], "full_outer")
+             .withColumn("_id", F.coalesce("listed_id", "registered_id"))
+             .join(ids(listed, "listed_id", "_id_listed"), ["owner", "_id"], "left")
+             .join(ids(known, "registered_id", "_id_known"), ["owner", "_id"], "left"))
+    state = (F.when(F.col("_listed") & F.col("_known"),
+                    F.when(F.col("listed_id") != F.col("registered_id"), "recreated").otherwise("present"))
+             .when(F.col("_listed"), F.when(F.col("_id_known"), "renamed_to").otherwise("unregistered"))
+             .otherwise(F.when(F.col("_id_listed"), "renamed_from").otherwise("missing")))
+    return names.select("owner", "repo", "listed_id", "registered_id", state.alias("state"))

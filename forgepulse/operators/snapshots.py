@@ -7,6 +7,8 @@ missed that day has no latest rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,24 +31,34 @@ def _columns(subject: str) -> list[str]:
     return ["path", "title"] if subject == "path" else ["referrer"]
 
 
-def latest_snapshot(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
+def _first_rows(rows: DataFrame, order: list, limit: int | None, each: bool) -> DataFrame:
+    """The first ``limit`` rows in ``order``; with ``each``, those of every repository, numbered by ``rank``."""
+    if each:
+        per_repository = Window.partitionBy("owner", "repo").orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(per_repository)).filter(F.col("rank") <= limit)
+    out = rows.orderBy(*order)
+    return out.limit(limit) if limit else out
+
+
+def latest_snapshot(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None,
+                    each: bool = False) -> DataFrame:
     """The strongest subjects on the latest date. Order: count, uniques (desc), repo, owner, subject."""
     rows = _named(latest_rows(snap), repositories, repo, owner)
     out = rows.select("owner", "repo", "snapshot_date_utc", *_columns(subject), "count", "uniques")
-    out = out.orderBy(F.desc("count"), F.desc("uniques"), "repo", "owner", subject)
-    return out.limit(limit) if limit else out
+    return _first_rows(out, [F.desc("count"), F.desc("uniques"), "repo", "owner", subject], limit, each)
 
 
-def timeline(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
+def timeline(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None,
+             each: bool = False) -> DataFrame:
     """Snapshot rows over all dates, newest and strongest first."""
     rows = _named(snap, repositories, repo, owner)
     out = rows.select("owner", "repo", "snapshot_date_utc", *_columns(subject), "count", "uniques")
-    out = out.orderBy(F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
-                      "repo", "owner", subject)
-    return out.limit(limit) if limit else out
+    return _first_rows(out, [F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
+                             "repo", "owner", subject], limit, each)
 
 
-def first_seen(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
+def first_seen(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None,
+               each: bool = False) -> DataFrame:
     """When each subject first and last appeared per repository, with peaks and totals.
 
     The aggregate runs before the join to the dimension (partial aggregation map-side). Totals add
@@ -64,9 +76,8 @@ def first_seen(snap, repositories, subject: str, repo=None, limit: int | None =
     out = _named(g, repositories, repo, owner).select(
         "owner", "repo", subject, "first_seen_date", "last_seen_date", "days_seen", "peak_count",
         "peak_uniques", "total_count", "total_uniques")
-    out = out.orderBy(F.desc("first_seen_date"), F.desc("peak_count"), F.desc("total_count"),
-                      "repo", "owner", subject)
-    return out.limit(limit) if limit else out
+    return _first_rows(out, [F.desc("first_seen_date"), F.desc("peak_count"), F.desc("total_count"),
+                             "repo", "owner", subject], limit, each)
 
 
 def new_on_latest(snap: DataFrame, subject: str) -> DataFrame:
@@ -83,15 +94,14 @@ def new_on_latest(snap: DataFrame, subject: str) -> DataFrame:
 
 
 def propagation_highlights(referrers, paths, repositories, repo=None, limit: int | None = 25,
-                           owner=None) -> DataFrame:
+                           owner=None, each: bool = False) -> DataFrame:
     """New referrers and paths on each table's latest date; one order and limit over both."""
     both = (new_on_latest(referrers, "referrer").withColumn("highlight_type", F.lit("new_referrer"))
             .unionByName(new_on_latest(paths, "path").withColumn("highlight_type", F.lit("new_path"))))
     out = _named(both, repositories, repo, owner).select(
         "owner", "repo", "highlight_type", "subject", "count", "uniques", "snapshot_date_utc")
-    out = out.orderBy(F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
-                      "highlight_type", "repo", "owner", "subject")
-    return out.limit(limit) if limit else out
+    return _first_rows(out, [F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
+                             "highlight_type", "repo", "owner", "subject"], limit, each)
 
 
 def top_k_per_repo(referrers, repositories, timeline_k: int = 40, latest_k: int = 20) -> DataFrame:
@@ -119,11 +129,11 @@ METADATA_COUNTERS = ("stargazers_count", "watchers_count", "subscribers_count",
                      "open_issues_count")
 
 
-def metadata_timeline(metadata, repositories, repo=None, limit: int | None = 25, owner=None) -> DataFrame:
+def metadata_timeline(metadata, repositories, repo=None, limit: int | None = 25, owner=None,
+                      each: bool = False) -> DataFrame:
     rows = _named(metadata, repositories, repo, owner)
     out = rows.select("snapshot_date_utc", "owner", "repo", *METADATA_COUNTERS)
-    out = out.orderBy(F.desc("snapshot_date_utc"), "repo", "owner")
-    return out.limit(limit) if limit else out
+    return _first_rows(out, [F.desc("snapshot_date_utc"), "repo", "owner"], limit, each)
 
 
 def stargazer_growth(metadata, repositories) -> DataFrame:
@@ -139,3 +149,46 @@ def stargazer_growth(metadata, repositories) -> DataFrame:
         (F.col("subscribers_count") - prev["subscribers_count"]).alias("subscriber_delta"),
         F.datediff(F.col("snapshot_date_utc"), prev["snapshot_date_utc"]).cast("int").alias("days_since_previous"),
     )
+
+
+def dashboard_tables(referrers, paths, metadata, repositories) -> DataFrame:
+    """The first rows of six report tables for every repository, so none crowds another out."""
+    none = F.lit(None).cast("bigint")
+
+    def section(name: str, rows: DataFrame, day: str, subject: str | None, count: str = "count",
+                uniques: str = "uniques") -> DataFrame:
+        counters = ("stargazers_count", "forks_count", "watchers_count", "open_issues_count")
+        figures = [F.lit(None).cast("string"), none, none] if subject is None else map(F.col, (subject, count, uniques))
+        return rows.select(
+            F.lit(name).alias("section"), "owner", "repo", F.col("rank").cast("int").alias("rank"), F.col(day).alias("day"),
+            *[c.alias(n) for c, n in zip(figures, ("subject", "count", "uniques"), strict=True)],
+            *[(F.col(c) if subject is None else none).alias(c) for c in counters])
+
+    def seen(snap: DataFrame, subject: str) -> DataFrame:
+        return section(f"{subject}_first_seen", first_seen(snap, repositories, subject, limit=40, each=True),
+                       "first_seen_date", subject, "peak_count", "peak_uniques")
+
+    day = "snapshot_date_utc"
+    return reduce(DataFrame.unionByName, [
+        section("latest_paths", latest_snapshot(paths, repositories, "path", limit=40, each=True), day, "path"),
+        section("path_timeline", timeline(paths, repositories, "path", limit=40, each=True), day, "path"),
+        section("metadata_timeline", metadata_timeline(metadata, repositories, limit=60, each=True), day, None),
+        seen(referrers, "referrer"), seen(paths, "path"),
+        section("propagation_highlights",
+                propagation_highlights(referrers, paths, repositories, limit=40, each=True), day, "subject")])
+
+
+def referrer_host_rollup(referrers, repositories) -> DataFrame:
+    """Referrers per host, whatever their case, over all repositories and dates.
+
+    Sums per host and date come first, so the last step sees a row per date of even the busiest host.
+    """
+    rows = _named(referrers, repositories).withColumn("host", F.lower("referrer"))
+    days = rows.groupBy("host", "snapshot_date_utc").agg(F.sum("count").alias("count"), F.sum("uniques").alias("uniques"))
+    totals = days.groupBy("host").agg(
+        F.min("snapshot_date_utc").alias("first_seen_date"), F.max("snapshot_date_utc").alias("last_seen_date"),
+        F.count("*").alias("days_seen"), F.max("count").alias("peak_count"),
+        F.sum("count").alias("total_count"), F.sum("uniques").alias("total_uniques"))
+    spread = rows.groupBy("host").agg(F.count_distinct("referrer").alias("spellings"),
+                                      F.count_distinct("repository_id").alias("repositories"))
+    return spread.join(totals, "host")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions import payload
-from forgepulse.operators import discovery, ledger, merge, normalize, registry, responses
+from forgepulse.operators import audit, discovery, ledger, merge, normalize, registry, responses
 from forgepulse.sources import sinks
 from forgepulse.sources.schemas import columns
 from forgepulse.sources.tables import Archive
@@ -203,3 +203,18 @@ def rename_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     a = Archive(spark, base_dir)
     return ledger.run_ledger(a.landed, a.runs, a.repositories, a.views, a.clones)
+
+
+def registry_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deleted, renamed, re-created and unregistered repositories, by each owner's latest listing."""
+    a = Archive(spark, base_dir)
+    landed = a.landed.unionByName(a.table("catchup_responses"))
+    return registry.reconcile(discovery.discover_repositories(landed).checkpoint(eager=True), a.repositories)
+
+
+def archive_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the archive's keys and references; the offending rows are written by table and check."""
+    a = Archive(spark, base_dir)
+    tables = {name: a.table(name) for name in audit.KEYS}
+    out = sinks.fresh_location(spark, "archive_audit", out_dir)
+    return audit.audit_counts(tables, sinks.materialize(audit.offending_rows(tables), spark, out))

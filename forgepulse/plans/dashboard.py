@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.operators import catalog, events, sketches, snapshots, traffic
+from forgepulse.operators import catalog, events, promotion, sketches, snapshots, traffic
 from forgepulse.plans import settings
 from forgepulse.sources.tables import Archive
 
@@ -228,3 +228,24 @@ def event_lift(spark: SparkSession, base_dir: str) -> DataFrame:
 def chart_selections(spark: SparkSession, base_dir: str) -> DataFrame:
     a = Archive(spark, base_dir)
     return events.chart_selections(a.events, a.repositories, a.views, a.clones)
+
+
+def dashboard_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = Archive(spark, base_dir)
+    return snapshots.dashboard_tables(a.referrers, a.paths, a.metadata, a.repositories)
+
+
+def referrer_host_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = Archive(spark, base_dir)
+    return snapshots.referrer_host_rollup(a.referrers, a.repositories)
+
+
+def campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = Archive(spark, base_dir)
+    return promotion.campaign_report(a.events, a.repositories, a.views, a.clones)
+
+
+def spike_investigation(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = Archive(spark, base_dir)
+    return promotion.spike_investigation(a.repositories, a.views, a.clones, a.events, a.referrers, a.paths, a.forks,
+                                         a.metadata)

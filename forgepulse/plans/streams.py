@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.plans import settings
 from forgepulse.sources import sinks
 from forgepulse.sources.tables import Archive
-from forgepulse.streaming import daily_traffic, event_changes, first_seen, ingest
+from forgepulse.streaming import daily_traffic, event_changes, first_seen, ingest, run_ledger
 
 
 def _path(base_dir: str, name: str) -> str:
@@ -40,3 +40,13 @@ def stream_event_changes(spark: SparkSession, base_dir: str, default_owner: str
     out = sinks.fresh_location(spark, "stream_event_changes", out_dir)
     event_changes.run(spark, _path(base_dir, "event_changes"), out, f"{out}/checkpoint")
     return event_changes.result(spark, base_dir, out, default_owner)
+
+
+def stream_run_ledger(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The status of every run, late runs included, from both tables of responses read as one stream."""
+    a = Archive(spark, base_dir)
+    out = sinks.fresh_location(spark, "stream_run_ledger", out_dir)
+    runs = a.runs.unionByName(a.table("catchup_runs"))
+    landed = [_path(base_dir, name) for name in ("landed_responses", "catchup_responses")]
+    run_ledger.run(spark, a, runs, landed, out, f"{out}/checkpoint")
+    return run_ledger.result(spark, a, runs, out)

@@ -69,6 +69,9 @@ DDL = {
     "tracked_repo_lines": "line_id BIGINT, owner STRING, line_no INT, raw_line STRING",
 }
 
+# Late runs of a day and their responses come as tables of their own, in the same form.
+DDL |= {"catchup_responses": DDL["landed_responses"], "catchup_runs": DDL["collection_runs"]}
+
 ARCHIVE_TABLES = tuple(DDL)
 
 

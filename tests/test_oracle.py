@@ -18,7 +18,7 @@ STATEMENTS = sorted(f.name.removesuffix(".sql") for f in SQL_DIR.iterdir() if f.
 RAW_JSON = {"discovery_snapshots"}
 TABLES = ("tracked_repo_lines", "repositories", "traffic_views_daily", "traffic_clones_daily", "popular_paths_snapshot",
           "popular_referrers_snapshot", "repository_metadata_snapshots", "repository_forks",
-          "promotion_events", "collection_runs", "landed_responses", "event_changes")
+          "promotion_events", "collection_runs", "landed_responses", "event_changes", "catchup_responses")
 
 
 def _job(name):
