@@ -1,9 +1,9 @@
 """Licence scan with a positional index of the licence texts' rare words.
 
-Word frequencies over all texts tell which words of the licence texts are rare. For each text, its
-rarest licence words are looked up in an index of where they stand in every template; hits that
-agree on the relative position line the text up with a template. A template counts if enough of its
-weight lines up and its mandatory phrases stand there word for word.
+Word frequencies over all texts tell which words of the licence texts are rare. Each template is
+looked up by its own rarest words, so many that no text can hold the template without some of them.
+Hits that agree on the relative position line the text up with a template. A template counts if
+enough of its weight lines up and its mandatory phrases stand there word for word.
 
 A null text counts as empty: no words, no labels, score 0. Repeated rows get equal results and count
 as often as they occur in the word frequencies.
@@ -70,31 +70,39 @@ def _phrase_starts(words: list[bytes], phrase: bytes) -> Iterator[int]:
 
 
 class Index:
-    """Where each word stands in the templates, and how much it weighs."""
+    """Where the rarest words of each template stand, and how much each word weighs."""
 
-    def __init__(self, templates, frequencies: dict[bytes, int], total: int):
+    def __init__(self, templates, frequencies: dict[bytes, int], total: int, coverage: float):
         self.labels = [label for label, _, _ in templates]
         self.texts = [words_of(text) for _, text, _ in templates]
         self.keys = [[b" ".join(words_of(k)) for k in keys] for _, _, keys in templates]
         self.idf = {w: log((total + 1) / (frequencies.get(w, 0) + 1)) + 0.01 for t in self.texts for w in t}
         self.weight = [sum(map(self.idf.get, t)) for t in self.texts]
+        self.coverage = coverage
         self.postings = defaultdict(list)
+        #: Weight of looked-up words that lines up wherever a template is covered.
+        self.least = []
         for k, t in enumerate(self.texts):
-            for at, w in enumerate(t):
-                self.postings[w].append((k, at))
-
-    def matches(self, words: list[bytes], rare: int, coverage: float, slack: int) -> Iterator[tuple[str, float]]:
+            missing, held = (1 - coverage) * self.weight[k], 0.0
+            for w in sorted(set(t), key=lambda w: (-self.idf[w], w)):
+                if held >= missing + 0.2 * self.weight[k]:
+                    break
+                places = [at for at, other in enumerate(t) if other == w]
+                self.postings[w] += [(k, at) for at in places]
+                held += self.idf[w] * len(places)
+            self.least.append(held - missing - 1e-9)
+
+    def matches(self, words: list[bytes], slack: int) -> Iterator[tuple[str, float]]:
         """Labels of the templates that the text holds, with the share of their weight that lines up."""
-        known = set(words).intersection(self.idf)
-        rarest = set(sorted(known, key=lambda w: (-self.idf[w], w))[:rare])
         lined_up = defaultdict(float)
-        for at, w in enumerate(words):
-            if w in rarest:
-                for k, place in self.postings[w]:
-                    lined_up[k, at - place] += self.idf[w]
+        if not self.postings.keys().isdisjoint(words):
+            for at, w in enumerate(words):
+                for k, place in self.postings.get(w, ()):
+                    for shift in range(at - place - slack, at - place + slack + 1):
+                        lined_up[k, shift] += self.idf[w]
         best = defaultdict(float)
         for (k, shift), weight in lined_up.items():
-            if weight < 0.2 * self.weight[k]:
+            if weight < self.least[k]:
                 continue
             text, low = self.texts[k], max(0, shift - slack)
             region = words[low:max(0, shift) + len(text) + slack]
@@ -104,17 +112,16 @@ class Index:
             share = sum(self.idf[w] for i, w in enumerate(text)
                         if any(abs(at - i - shift) <= slack for at in near.get(w, ()))) / self.weight[k]
             joined = b" " + b" ".join(region) + b" "
-            if share >= coverage and all(b" " + key + b" " in joined for key in self.keys[k]):
+            if share >= self.coverage and all(b" " + key + b" " in joined for key in self.keys[k]):
                 best[self.labels[k]] = max(best[self.labels[k]], share)
         yield from best.items()
 
 
-def license_labels(df: DataFrame, text: str = "text", templates=TEMPLATES, rare: int = 24, coverage: float = 0.8,
+def license_labels(df: DataFrame, text: str = "text", templates=TEMPLATES, coverage: float = 0.8,
                    slack: int = 3) -> DataFrame:
     """``df`` with the number and places of licence names, the labels found and a score.
 
-    rare: distinct licence words of a text that are looked up, rarest first. coverage: share of a
-    template's weight that has to line up, within ``slack`` words.
+    coverage: share of a template's weight that has to line up, within ``slack`` words.
     """
     vocabulary = {w for _, t, _ in templates for w in words_of(t)}
 
@@ -126,7 +133,7 @@ def license_labels(df: DataFrame, text: str = "text", templates=TEMPLATES, rare:
     counted = (df.select(F.explode(F.concat(F.array(F.lit("")), licence_words(F.col(f"`{text}`")))).alias("word"))
                .groupBy("word").count().collect())
     frequencies = {r["word"].encode(): r["count"] for r in counted}
-    index = Index(templates, frequencies, frequencies.pop(b"", 0))
+    index = Index(templates, frequencies, frequencies.pop(b"", 0), coverage)
 
     @F.pandas_udf("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
                   "score double")
@@ -136,7 +143,7 @@ def license_labels(df: DataFrame, text: str = "text", templates=TEMPLATES, rare:
             words = words_of(t)
             starts = [(at, label) for phrase, label in PHRASES.items() for at in _phrase_starts(words, phrase)]
             named = {label for _, label in starts}
-            found = dict(index.matches(words, rare, coverage, slack))
+            found = dict(index.matches(words, slack))
             places = [at for at, _ in starts]
             rows.append((len(words), len(starts), min(places, default=None), max(places, default=None),
                          ",".join(sorted(named)), ",".join(sorted(named | found.keys())),

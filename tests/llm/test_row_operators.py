@@ -86,6 +86,17 @@ def test_license_names_and_templates(spark, odd_texts, odd_rows, no_texts):
     assert licenses.license_labels(no_texts).count() == 0
 
 
+def test_every_license_of_a_text_is_found(spark):
+    notices = [text for _, text, _ in licenses.TEMPLATES]
+    few = [notices[0], notices[7], "Licensed under CC BY-NC 4.0"]
+    rows = [(1, "\n\n".join(notices)), (2, "\n\n".join(few)), (3, " and ".join(notices * 50))]
+    # Texts that make the words of short notices common.
+    rows += [(k, "licensed under cc by nc sa 4 0 terms"[:20 + k % 17]) for k in range(10, 60)]
+    found = licenses.license_labels(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id < 4")
+    every = ",".join(sorted({label for label, _, _ in licenses.TEMPLATES}))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == {1: every, 2: "bsd,cc-by-nc,mit", 3: every}
+
+
 def plain_personal_data(text: str) -> list[tuple[int, int, str]]:
     """The formats by their patterns alone. Slow on long words."""
     kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
