@@ -1,7 +1,8 @@
 """Personal data in text: fixed formats, and identifiers found by bootstrapped contexts.
 
 Addresses, card and phone numbers of known formats are the seeds. The word before a seed and its
-shape (digits and letters by run length) form a lexical pattern. Patterns and the strings they
+shape (digits and letters by run length) form a lexical pattern. Numbers count by their digits,
+however they are grouped, and phone numbers without their country code. Patterns and the strings they
 extract make a bipartite graph, which Spark scores in turns: a pattern is as good as the share of
 known personal data among what it extracts, and a string as good as the patterns that extract it.
 Patterns that end with high confidence mark further strings that no format has caught, such as a
@@ -31,9 +32,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Strings that may be identifiers: a word with five digits or more.
+#: Strings that may be identifiers have five digits or more: words, and digit groups in a row.
 CANDIDATE = re.compile(r"(?<!\S)[^\s0-9]*[0-9]\S*")
-SEPARATORS = str.maketrans("", "", " ().+-")
+GROUP = re.compile(r"(?<!\w)(?<![0-9][:/,])[0-9]+(?!\w|[:/,][0-9])")
+LEAST_DIGITS = 5
+#: No format has more digits, so no longer row of groups can be like a seed.
+MOST_DIGITS = 19
+#: Shorter strings, such as dates, mean other things elsewhere: they are the same only after the same word.
+DISTINCT = 9
+BETWEEN = " ().+-"
+SEPARATORS = str.maketrans("", "", BETWEEN)
+COUNTRY = re.compile(r"(?:\+|00(?=[1-9][0-9]{8,14}$))(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 FIELDS = ["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
 ROUNDS = 3
 
@@ -81,26 +90,67 @@ def shape(word: str) -> str:
                    else m.group() for m in runs)
 
 
-def mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Known data and other candidates with the pattern around them; kind is null for the latter."""
-    spans = [(s, e, KINDS[k]) for s, k, e in known]
-    at = 0
+def identity(found: str) -> str:
+    """What all ways to write a number have in common: its digits without country code and the zero
+    that replaces it. Other strings stand for themselves."""
+    digits = found.translate(SEPARATORS)
+    if not (digits.isascii() and digits.isdecimal()) or IP.fullmatch(found):
+        return found
+    if m := COUNTRY.match("+" * found.startswith("+") + digits):
+        digits = digits[m.end() - found.startswith("+"):]
+    return digits.removeprefix("0")
+
+
+def number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Each row of neighbouring digit groups that may be a number of its own."""
+    groups = [m.span() for m in GROUP.finditer(text)]
+    for k, (start, _) in enumerate(groups):
+        digits, last = 0, start
+        for s, e in groups[k:k + MOST_DIGITS]:
+            digits += e - s
+            if digits > MOST_DIGITS or text[last:s].strip(BETWEEN):
+                break
+            last = e
+            if digits >= LEAST_DIGITS:
+                opened = start - (text[start - 1:start] == "(" and ")" in text[start:e])
+                yield opened - (text[opened - 1:opened] == "+"), e
+
+
+def word_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Words with enough digits, without the punctuation around them."""
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         while start < end and not text[start].isalnum():
             start += 1
         while end > start and not text[end - 1].isalnum():
             end -= 1
-        while at < len(known) and known[at][2] <= start:
+        if sum(c.isdecimal() for c in text[start:end]) >= LEAST_DIGITS:
+            yield start, end
+
+
+def _short(name: str) -> str:
+    """Long names by their checksum, so that none is cut."""
+    return name if len(name) <= 120 else sha256(name.encode()).hexdigest()
+
+
+def mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
+    """Known data and other candidates with the pattern around them; kind is null for the latter."""
+    spans = [(s, e, KINDS[k]) for s, k, e in known]
+    at, reach = 0, 0
+    for start, end in sorted({*word_spans(text), *number_spans(text)}):
+        while at < len(known) and known[at][0] <= start:
+            reach = max(reach, known[at][2])
             at += 1
-        apart = at == len(known) or known[at][0] >= end
-        if apart and end - start <= 64 and sum(c.isdecimal() for c in text[start:end]) >= 5:
+        if reach <= start and (at == len(known) or known[at][0] >= end):
             spans.append((start, end, None))
     for start, end, kind in spans:
         before = text[max(0, start - 40):start].split()
         word = before[-1].lower().strip(".,;:!?\"'#*$%&|") if before else "^"
-        yield {"start": start, "end": end, "kind": kind, "pattern": f"{word} {shape(text[start:end])}"[:120],
-               "instance": text[start:end]}
+        instance = identity(text[start:end])
+        pattern = f"{word} {shape(instance)}"
+        if len(instance) < DISTINCT:
+            instance = f"{word} {instance}"
+        yield {"start": start, "end": end, "kind": kind, "pattern": _short(pattern), "instance": _short(instance)}
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
@@ -167,7 +217,12 @@ def personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = No
                 out.append(known)
                 continue
             old = [(int(s), KINDS.index(k), int(e)) for k, s, e in (x.split(":") for x in known.split(",") if x)]
-            out.append(_joined(sorted({*old, *((x["start"], KINDS.index(x["kind"]), x["end"]) for x in new)})))
+            reach = 0
+            for x in sorted(new, key=lambda x: (x["start"], -x["end"])):
+                if x["end"] > reach:  # not within a longer one
+                    reach = x["end"]
+                    old.append((x["start"], KINDS.index(x["kind"]), reach))
+            out.append(_joined(sorted(old)))
         return pd.Series(out)
 
     joined = table.join(more, "_row", "left").withColumn("spans", merged("spans", "_more"))

@@ -139,6 +139,31 @@ def test_contexts_find_numbers_that_no_format_catches(spark):
     assert personal_data.redact(found).where("doc_id = 5").first()["text"] == "paid with card [CARD] today, order 775123 shipped"
 
 
+def test_numbers_are_found_however_they_are_grouped(spark):
+    # Card and phone numbers are made up; the cards of the later texts fail their check digit.
+    cards = ["4111 1111 1111 1111", "4242 4242 4242 4242", "5555 5555 5555 4444", "4012 8888 8888 1881"]
+    texts = [f"card {c} ok" for c in cards] + [f"call +1 (743) 555-38{k} now" for k in range(20, 26)]
+    wanted = {"card 4111 1111 1111 1112 ok": "card [CARD] ok", "card 4111-1111-1111-1113 12 ok": "card [CARD] 12 ok",
+              "call (212) 555-0199 now": "call [PHONE] now",
+              "on 2024-01-15 10:30 lot 1234 5678": "on 2024-01-15 10:30 lot 1234 5678"}
+    df = spark.createDataFrame([(t,) for t in [*texts, *wanted]], "text string")
+    got = [r["text"] for r in personal_data.redact(personal_data.personal_data(df)).collect()]
+    assert set(wanted.values()) <= set(got)
+
+
+@pytest.mark.parametrize(("written", "same"), [
+    ("+1 (743) 555-3824", "7435553824"), ("(743) 555-3824", "7435553824"), ("0049 30 1234567", "301234567"),
+    ("030 1234-567", "301234567"), ("+44 (0)20 7946 0000", "2079460000"), ("4111 1111 1111 1112", "4111111111111112"),
+    ("0000 0000 0000 0000", "0" * 15), ("10.20.30.40", "10.20.30.40"), ("id-12345", "id-12345")])
+def test_numbers_are_the_same_in_any_grouping(written, same):
+    assert personal_data.identity(written) == same
+
+
+def test_long_words_are_candidates():
+    word = "id-" + "x" * 100 + "12345"
+    assert [(m["start"], m["end"]) for m in personal_data.mentions(f"see {word}.", [])][0] == (4, 4 + len(word))
+
+
 def test_pages_are_laid_out(spark):
     pages = {
         "<title>t</title><p>One<p>two <b>bold</b>  text<br>next": "One\n\ntwo bold text\nnext",
