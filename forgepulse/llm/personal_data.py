@@ -5,8 +5,8 @@ shape (digits and letters by run length) form a lexical pattern. Numbers count b
 however they are grouped, and phone numbers without their country code. Patterns and the strings they
 extract make a bipartite graph, which Spark scores in turns: a pattern is as good as the share of
 known personal data among what it extracts, and a string as good as the patterns that extract it.
-Patterns that end with high confidence mark further strings that no format has caught, such as a
-card number with a wrong digit.
+Strings of patterns with high confidence become known themselves, such as a card number with a wrong
+digit. They support further patterns until no new string turns up, and all their mentions are marked.
 
 A null text counts as empty and has no spans. Spans count code points, end exclusive. Repeated rows
 get equal results, and the graph counts them as often as they occur.
@@ -157,25 +157,42 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
 
 
-def score_patterns(found: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Confidence of each ``pattern`` with the ``kind`` it extracts most, from rows of mentions.
+def known_strings(found: DataFrame, confidence: float, support: int, smoothing: float = 1.0) -> DataFrame:
+    """The ``kind`` of each ``instance`` that is personal data, from rows of mentions: those that a
+    format has caught anywhere, and those that good patterns extract.
 
     Edges are summed before any join, so a pattern or string that holds a large share of all rows
     is one row per task when it is shuffled.
     """
-    edges = found.groupBy("pattern", "instance").agg(
-        F.count("*").alias("n"), F.count("kind").alias("known"), F.max("kind").alias("kind"))
     spark = found.sparkSession
-    edges = sinks.materialize(edges, spark, sinks.fresh_location(spark, "context_graph"))
-    worth = edges.groupBy("instance").agg((F.max("known") > 0).cast("double").alias("worth"))
-    for _ in range(ROUNDS):
-        patterns = edges.join(worth, "instance").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.col("worth")) / (F.sum("n") + smoothing)).alias("confidence"),
-            F.sum("known").alias("support"), F.mode("kind", True).alias("kind"))
-        worth = edges.join(patterns.select("pattern", "confidence"), "pattern").groupBy("instance").agg(
-            F.when(F.max("known") > 0, 1.0)
-            .otherwise(F.sum(F.col("n") * F.col("confidence")) / F.sum("n")).alias("worth"))
-    return patterns
+
+    def written(df: DataFrame) -> DataFrame:
+        return sinks.materialize(df, spark, sinks.fresh_location(spark, "context_graph"))
+
+    edges = written(found.groupBy("pattern", "instance").agg(
+        F.count("*").alias("n"), F.count("kind").alias("known"), F.max("kind").alias("kind")))
+    strings = written(edges.where("known > 0").groupBy("instance").agg(F.max("kind").alias("kind")))
+    while True:
+        # Known strings are worth 1 throughout; the others start at 0 and follow their patterns.
+        graph = edges.drop("known", "kind").join(strings, "instance", "left")
+        worth = None
+        for _ in range(ROUNDS):
+            scored = graph.withColumn("worth", F.lit(0.0)) if worth is None else graph.join(worth, "instance", "left")
+            value = F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("worth"))
+            patterns = scored.groupBy("pattern").agg(
+                (F.sum(F.col("n") * value) / (F.sum("n") + smoothing)).alias("confidence"),
+                F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))).alias("support"),
+                F.mode("kind", True).alias("kind")).where("support > 0 or confidence > 0")
+            worth = (graph.where("kind is null").join(patterns.select("pattern", "confidence"), "pattern", "left")
+                     .groupBy("instance").agg((F.sum(F.col("n") * F.coalesce("confidence", F.lit(0.0)))
+                                               / F.sum("n")).alias("worth")))
+        good = patterns.where((F.col("confidence") >= confidence) & (F.col("support") >= support))
+        more = written(graph.where("kind is null").drop("kind").join(good, "pattern")
+                       .groupBy("instance").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")))
+        if more.isEmpty():
+            # Only strings with mentions that no format has caught are of use to the caller.
+            return edges.where("n > known").select("instance").distinct().join(strings, "instance")
+        strings = written(strings.unionByName(more))
 
 
 def personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = None, confidence: float = 0.6,
@@ -183,7 +200,7 @@ def personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = No
     """``df`` with counts of known data per kind, a checksum of their spans, and all ``spans``.
 
     keep: input columns to return (all by default); without the text, nothing of its size is
-    written. confidence, support: what a pattern needs to mark strings that no format has caught.
+    written. confidence, support: what a pattern needs to make the strings it extracts known.
     """
 
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
@@ -205,8 +222,8 @@ def personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = No
                          *[F.col(f"`{c}`") for c in keep if c.lower() not in taken], *FIELDS, "_found")
     table = sinks.materialize(table, spark, sinks.fresh_location(spark, "personal_data"))
     found = table.select("_row", F.inline("_found"))
-    good = score_patterns(found).where((F.col("confidence") >= confidence) & (F.col("support") >= support))
-    more = (found.where(F.col("kind").isNull()).drop("kind").join(good, "pattern")
+    strings = known_strings(found, confidence, support)
+    more = (found.where(F.col("kind").isNull()).drop("kind").join(strings, "instance")
             .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("_more")))
 
     @F.pandas_udf("string")

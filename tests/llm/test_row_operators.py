@@ -144,7 +144,7 @@ def test_numbers_are_found_however_they_are_grouped(spark):
     cards = ["4111 1111 1111 1111", "4242 4242 4242 4242", "5555 5555 5555 4444", "4012 8888 8888 1881"]
     texts = [f"card {c} ok" for c in cards] + [f"call +1 (743) 555-38{k} now" for k in range(20, 26)]
     wanted = {"card 4111 1111 1111 1112 ok": "card [CARD] ok", "card 4111-1111-1111-1113 12 ok": "card [CARD] 12 ok",
-              "call (212) 555-0199 now": "call [PHONE] now",
+              "call (212) 555-0199 now": "call [PHONE] now", "ring 743 555 3820 or 7": "ring [PHONE] or 7",
               "on 2024-01-15 10:30 lot 1234 5678": "on 2024-01-15 10:30 lot 1234 5678"}
     df = spark.createDataFrame([(t,) for t in [*texts, *wanted]], "text string")
     got = [r["text"] for r in personal_data.redact(personal_data.personal_data(df)).collect()]
@@ -164,6 +164,17 @@ def test_long_words_are_candidates():
     assert [(m["start"], m["end"]) for m in personal_data.mentions(f"see {word}.", [])][0] == (4, 4 + len(word))
 
 
+def test_found_strings_are_marked_everywhere_and_lead_to_more(spark):
+    # Card numbers are made up; those from the second line on fail their check digit.
+    good = ["4111111111111111", "4242424242424242", "5555555555554444", "4012888888881881", "4222222222222220"] * 2
+    bad = ["4111111111111112", "4111111111111113", "4111111111111114"]
+    texts = [f"card {c}" for c in good + bad] + [f"konto {c}" for c in bad] + ["konto 4999999999999990", "so 4999999999999990"]
+    assert not any(map(personal_data.luhn, [*bad, "4999999999999990"]))
+    rows = list(enumerate(texts))
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["doc_id"] for r in found.where("spans = ''").collect()} == set()
+
+
 def test_pages_are_laid_out(spark):
     pages = {
         "<title>t</title><p>One<p>two <b>bold</b>  text<br>next": "One\n\ntwo bold text\nnext",
