@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from forgepulse.llm.columns import attach
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object"}
+#: What may stand in a head. All else closes it, as pages may leave out its end tag and that of <body>.
+IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "style", "script", "noscript",
+           "noframes", "template"}
+#: Drawings show the text of these elements only, and nothing within the others.
+DRAWN_TEXT = {"text", "foreignobject"}
+NOT_DRAWN = {"defs", "symbol", "desc", "metadata", "clippath", "mask", "marker", "pattern"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "ul", "ol", "dl", "figure"}
 BLOCKS = APART | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "form",
                   "fieldset", "address", "li", "dt", "dd", "hr", "caption", "figcaption", "details", "summary",
@@ -46,10 +52,10 @@ CELL_WIDTH = 40
 
 
 class Element:
-    __slots__ = ("tag", "shown", "parts", "rows", "number")
+    __slots__ = ("tag", "shown", "drawing", "parts", "rows", "number")
 
-    def __init__(self, tag: str, shown: bool):
-        self.tag, self.shown, self.parts, self.rows, self.number = tag, shown, [], [], 0
+    def __init__(self, tag: str, shown: bool, drawing: bool = False):
+        self.tag, self.shown, self.drawing, self.parts, self.rows, self.number = tag, shown, drawing, [], [], 0
 
 
 class Renderer(HTMLParser):
@@ -61,6 +67,8 @@ class Renderer(HTMLParser):
         self.names: dict[str, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close()
         closes = IMPLIED.get(tag) or (PARAGRAPH if tag in BLOCKS else None)
         if closes:
             self._close_implied(*closes)
@@ -73,12 +81,13 @@ class Renderer(HTMLParser):
             elif top.shown and tag == "hr":
                 self._add_block(top, "", LINE)
             return
-        shown = top.shown and tag not in HIDDEN
+        shown = top.shown and tag not in HIDDEN and not (top.drawing and tag in NOT_DRAWN)
         if shown and attrs:
             given = dict(attrs)
             shown = not ("hidden" in given or tag == "dialog" and "open" not in given
-                         or given.get("style") and NOT_SHOWN.search(given["style"]))
-        element = Element(tag, shown)
+                         or given.get("style") and NOT_SHOWN.search(given["style"])
+                         or top.drawing and given.get("display") == "none")
+        element = Element(tag, shown, tag == "svg" or top.drawing and tag not in DRAWN_TEXT)
         if tag == "ol":
             element.number = 1
         self.open.append(element)
@@ -90,8 +99,10 @@ class Renderer(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close()
         top = self.open[-1]
-        if top.shown:
+        if top.shown and not top.drawing:
             data = data.replace(LINE, "").replace(GAP, "")
             if not self.names.get("pre") and not self.names.get("textarea"):
                 data = BLANKS.sub(" ", data)
@@ -140,6 +151,8 @@ class Renderer(HTMLParser):
             self._add_block(parent, mark + tidy(text).replace("\n", "\n" + " " * len(mark)), LINE)
         elif e.tag == "pre":
             self._add_block(parent, text.strip("\n"), GAP)
+        elif parent.drawing and not e.drawing:
+            self._add_block(parent, text, LINE)
         elif e.tag in BLOCKS:
             nested = e.tag in ("ul", "ol") and self.names.get("li")
             self._add_block(parent, text, GAP if e.tag in APART and not nested else LINE)

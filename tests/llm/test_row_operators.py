@@ -182,6 +182,10 @@ def test_pages_are_laid_out(spark):
         "<table><tr><th>name<th>n<tr><td>apple<td>1<tr><td>fig<td>20</table>after": "name   n\napple  1\nfig    20\n\nafter",
         "<div hidden>no</div><p style='display: none'>no</p>yes<script>var a='</p>'</script>": "yes",
         "a &amp; b<nav>menu</nav><pre> x\n  y</pre>": "a & b\nmenu\n\n x\n  y",
+        "<head><title>T</title><p>Hello": "Hello", "<html><head><meta charset=a> <title>T</title>\nHello <i>you</i>": "Hello you",
+        "<head><style>p {}</style><script>1</script></head><body>x": "x",
+        "a<svg><title>t</title><defs><text>no</text></defs> no <g><text x=1>Sales <tspan>2024</tspan></text><text>Costs</text></g>"
+        "</svg>b": "a\nSales 2024\nCosts\nb", "a<svg><path d=''/></svg> b": "a b",
         "</div></p><td>loose": "loose", "": "", "<": "<",
     }
     df = spark.createDataFrame([*enumerate(pages), (99, None)], "page_id int, html string")
