@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import zip_longest
+from textwrap import wrap
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,7 +49,7 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 LINE, GAP = "\x01", "\x02"
 MARKS = re.compile(f"(?: *[{LINE}{GAP}])+")
 GROUPS = {"table", "thead", "tbody", "tfoot"}
-#: Cells wider than this don't widen their column.
+#: Wider cells wrap if others follow in their row. Only a longer word makes a column wider.
 CELL_WIDTH = 40
 
 
@@ -173,12 +175,15 @@ def _table(rows: list) -> str:
     """Rows of cells with the columns lined up."""
     rows = [row if isinstance(row, list) else [row] for row in rows]
     widths: list[int] = []
+    laid_out = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            if widths[k] < len(cell) <= CELL_WIDTH:
-                widths[k] = len(cell)
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if row)
+        cells = [[cell] if len(cell) <= CELL_WIDTH else
+                 wrap(cell, CELL_WIDTH, break_long_words=False, break_on_hyphens=False) for cell in row[:-1]]
+        for k, cell in enumerate(cells):
+            widths[k] = max(widths[k], *map(len, cell))
+        laid_out += zip_longest(*cells, row[-1:], fillvalue="")
+    return "\n".join("  ".join([*map(str.ljust, line[:-1], widths), line[-1]]).rstrip() for line in laid_out)
 
 
 def tidy(text: str) -> str:

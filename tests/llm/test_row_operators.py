@@ -193,6 +193,14 @@ def test_pages_are_laid_out(spark):
     assert got == {**dict(enumerate(pages.values())), 99: None}
 
 
+def test_columns_line_up_beside_long_cells():
+    long = "a cell of many words that goes on for much longer than its column is wide"
+    lines = html_text.visible_text(f"<table><tr><td>{long}<td>1<td>x<tr><td>fig<td>20<td>y</table>").split("\n")
+    assert lines[0].index("1") == lines[-1].index("20") and lines[0].index("x") == lines[-1].index("y")
+    assert sorted(" ".join(lines).split()) == sorted(f"{long} 1 x fig 20 y".split())
+    assert html_text.visible_text(f"<table><tr><td>1<td>{long}</table>") == f"1  {long}"
+
+
 def test_quality_separates_junk_and_handles_odd_rows(spark, odd_texts, odd_rows, no_texts):
     from tests.llm.conftest import prose
     good = [(i, prose(i, 60), 1) for i in range(60)]
