@@ -1,10 +1,9 @@
 """Long passages that repeat within or across texts, removed but for their first occurrence.
 
-The texts' word k-mers are the edges of a de Bruijn graph. Only anchors are looked at first: of all
-k-mers in each stretch of ``window`` words the one with the least hash, so equal stretches have
-equal anchors. Anchors that occur once break the graph's paths. Joined back to their texts, they
-leave compact paths that may repeat. The stretches on these are hashed whole, and the least source
-coordinate of each (id, then place) verifies which occurrence came first. All later ones go.
+Only anchors are looked at first: of all k-mers in each stretch of ``window`` words the one with the
+least hash, so equal stretches have equal anchors. A stretch whose anchor occurs once can't repeat. The
+other stretches are hashed whole, and the least source coordinate of each (id, then place) tells which
+occurrence came first. All later ones go.
 
 Every shuffle sums or takes minima before it sends, so a passage that stands in a third of all texts
 is a row per task. Null and empty texts have no words. Rows that agree in id and text count as one
