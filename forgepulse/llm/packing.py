@@ -2,7 +2,8 @@
 
 Texts become token ids; only a text longer than a sequence is cut. Pieces that fill a sequence
 stand alone. The rest is dealt by hash into shards of a few thousand pieces, each a packing problem
-of its own that costs at most one part-filled sequence. Several islands evolve packings of each
+of its own. The emptiest sequences of all shards are packed again in further rounds until one shard is
+left, so shards cost next to nothing. Several islands evolve packings of each
 shard: crossover injects whole well-filled sequences of one packing into another, removes the
 duplicates with the sequences that held them and best-fits the displaced pieces. Between epochs the
 islands of a shard exchange their elites through a shuffle. Only lengths travel, never texts.
@@ -137,21 +138,17 @@ def _places(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return places
 
 
-def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:
-    """``df`` with ``sequence_id`` and ``offset`` for pieces whose ``length`` is 1 to ``capacity``."""
-    spark = df.sparkSession
-    df = df.drop("sequence_id", "offset", "_item")
-    # Written once: an item keeps its number however often later stages are computed again.
-    table = sinks.materialize(df.withColumn("_item", F.monotonically_increasing_id()), spark,
-                              sinks.fresh_location(spark, "packing"))
-    size = F.col(f"`{length}`")
-    part_filled = table.where(size < capacity).select("_item", size.cast("long").alias("n"))
-    shards = max(1, ceil(part_filled.count() / SHARD_PIECES))
-    islands = (part_filled.groupBy(F.pmod(F.xxhash64("_item"), F.lit(shards)).alias("shard"))
-               .agg(F.sort_array(F.collect_list(F.struct("n", "_item")), asc=False).alias("pieces"))
+def _pack_shards(items: DataFrame, first: int, shards: int, capacity: int) -> DataFrame:
+    """Where each ``_item`` of length ``n`` goes: ``shard`` (numbered from ``first``), ``bin`` and ``place``.
+
+    ``dealt`` chooses the shard. ``old`` is the item's bin in a packing to start from, if not null.
+    ``rest`` marks the items of each shard's emptiest bin.
+    """
+    islands = (items.groupBy((first + F.pmod("dealt", F.lit(shards))).alias("shard"))
+               .agg(F.sort_array(F.collect_list(F.struct("n", "_item", "old")), asc=False).alias("pieces"))
                .select("shard", F.col("pieces._item").alias("items"), F.col("pieces.n").alias("lengths"),
                        F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
-                       F.expr("array()").cast("array<array<long>>").alias("elites")))
+                       F.filter(F.array("pieces.old"), lambda bins: bins[0].isNotNull()).alias("elites")))
 
     def epoch(number: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,9 +175,42 @@ def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     def places(bins: pd.Series, lengths: pd.Series) -> pd.Series:
         return pd.Series([_places(np.asarray(b), np.asarray(n)) for b, n in zip(bins, lengths, strict=True)])
 
-    placed = (met.select("shard", F.explode(F.arrays_zip(
-        "items", F.col("best").alias("bins"), places("best", "lengths").alias("places"))).alias("p"))
-        .select(F.col("p.items").alias("_item"), "shard", F.col("p.bins").alias("bin"), F.col("p.places").alias("place")))
+    @F.pandas_udf("long")
+    def emptiest(bins: pd.Series, lengths: pd.Series) -> pd.Series:
+        filled = [np.bincount(b, n) for b, n in zip(bins, lengths, strict=True)]
+        return pd.Series([int(np.where(f > 0, f, np.inf).argmin()) for f in filled], dtype="int64")
+
+    return (met.select("shard", emptiest("best", "lengths").alias("emptiest"), F.explode(F.arrays_zip(
+        "items", "lengths", F.col("best").alias("bins"), places("best", "lengths").alias("places"))).alias("p"))
+        .select(F.col("p.items").alias("_item"), F.col("p.lengths").alias("n"), "shard", F.col("p.bins").alias("bin"),
+                F.col("p.places").alias("place"), (F.col("p.bins") == F.col("emptiest")).alias("rest")))
+
+
+def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:
+    """``df`` with ``sequence_id`` and ``offset`` for pieces whose ``length`` is 1 to ``capacity``."""
+    spark = df.sparkSession
+    df = df.drop("sequence_id", "offset", "_item")
+    # Written once: an item keeps its number however often later stages are computed again.
+    table = sinks.materialize(df.withColumn("_item", F.monotonically_increasing_id()), spark,
+                              sinks.fresh_location(spark, "packing"))
+    size = F.col(f"`{length}`")
+    items = table.where(size < capacity).select("_item", size.cast("long").alias("n"), F.xxhash64("_item").alias("dealt"),
+                                                F.lit(None).cast("long").alias("old"))
+    first, shards, placed = 0, max(1, ceil(items.count() / SHARD_PIECES)), None
+    while True:
+        packed = _pack_shards(items, first, shards, capacity)
+        if shards == 1:
+            placed = packed if placed is None else placed.unionByName(packed)
+            break
+        packed = sinks.materialize(packed, spark, sinks.fresh_location(spark, "packing_round"))
+        full = packed.where("not rest")
+        placed = full if placed is None else placed.unionByName(full)
+        # Whole sequences are dealt, so the next round starts from them and never needs more.
+        rest, number = packed.where("rest"), F.col("shard") - first
+        fewer = max(1, min(ceil(rest.count() / SHARD_PIECES), shards // 2))
+        items = rest.select("_item", "n", number.alias("dealt"), F.floor(number / fewer).alias("old"))
+        first, shards = first + shards, fewer
+    placed = placed.drop("n", "rest")
     alone = size >= capacity
     return (table.join(placed, "_item", "left")
             .withColumn("sequence_id", F.when(alone, -1 - F.col("_item"))

@@ -12,6 +12,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 from forgepulse.llm import decontamination, near_duplicates, packing, repeated_passages
+from pyspark.sql import functions as F
 from tests.llm.conftest import prose
 
 WORD_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -41,6 +42,19 @@ def test_packing_keeps_every_id(odd_texts, odd_rows, no_texts):
     assert packing.pack(packing.token_pieces(no_texts, WORD_VOCABULARY, 64), 64).count() == 0
 
 
+def test_shards_share_their_part_filled_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 16)
+    df = spark.range(400).select("id", (1 + F.col("id") * 7 % 13).alias("length"))
+    bins = defaultdict(list)
+    for r in packing.pack(df, 64).collect():
+        bins[r["sequence_id"]].append((r["offset"], r["length"]))
+    for placed in bins.values():
+        assert [at for at, _ in sorted(placed)] == [sum(n for _, n in sorted(placed)[:k]) for k in range(len(placed))]
+        assert sum(n for _, n in placed) <= 64
+    total = sum(n for placed in bins.values() for _, n in placed)
+    assert sum(map(len, bins.values())) == 400 and len(bins) <= -(-total // 64) + 2
+
+
 def test_crossover_keeps_a_valid_packing():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 60, 300)
