@@ -8,57 +8,56 @@ from pyspark.sql import functions as F
 from forgepulse.functions import payload
 from forgepulse.functions.ranking import ordinal_within
 from forgepulse.functions.text import strip
+from forgepulse.operators.normalize import object_fields
 from forgepulse.operators.responses import DISCOVERY, REPOSITORY_ENDPOINTS, succeeded
 
 
-def listing_objects(landed: DataFrame) -> DataFrame:
-    """Every listing element of runs whose listing succeeded, with ``keep`` marking kept objects.
+LISTED_COLUMNS = ("run_id", "owner", "page_id", "pos", "fetched_at_utc")
 
-    A run fails discovery when any of its pages failed or is not a JSON list. An element is kept
-    when it is an object whose ``owner.login`` equals the run's owner exactly and whose ``name``
-    is a non-empty string.
+
+def read_listings(landed: DataFrame) -> DataFrame:
+    """Every listing element with the fields of its object, read before any shuffle.
+
+    ``keep`` marks objects whose ``owner.login`` equals the run's owner exactly and whose ``name`` is a
+    non-empty string. A page without elements leaves one row that isn't kept; ``listed`` is false on
+    pages that failed or are not a JSON list. Copies of a page repeat its elements.
     """
-    pages = landed.filter(F.col("endpoint") == DISCOVERY).dropDuplicates(["id"])
-    page_ok = succeeded() & payload.text_is_list("body") & payload.parse("body").isNotNull()
-    failed_runs = pages.filter(~page_ok).select("run_id").distinct()
-    good = pages.join(failed_runs, "run_id", "left_anti")
-    el = good.select(
+    pages = landed.filter(F.col("endpoint") == DISCOVERY).select(
         "run_id", "owner", F.col("id").alias("page_id"), "fetched_at_utc",
-        F.posexplode(payload.elements(payload.parse("body"))).alias("pos", "e"))
-    name = payload.nonempty_string(F.col("e"), "$.name")
-    login = payload.string(F.col("e"), "$.owner.login")
-    keep = payload.is_object(F.col("e")) & (login == F.col("owner")) & name.isNotNull()
-    return el.select("run_id", "owner", "page_id", "pos", "fetched_at_utc", "e",
-                     name.alias("repo"), F.coalesce(keep, F.lit(False)).alias("keep"))
+        F.when(succeeded() & payload.text_is_list("body"), payload.parse("body")).alias("v"))
+    el = pages.select("run_id", "owner", "page_id", "fetched_at_utc", F.col("v").isNotNull().alias("listed"),
+                      F.posexplode_outer(payload.elements(F.col("v"))).alias("pos", "e"))
+    e = F.col("e")
+    keep = payload.is_object(e) & (payload.string(e, "$.owner.login") == F.col("owner")) & payload.nonempty_string(e, "$.name").isNotNull()
+    return el.select(*LISTED_COLUMNS, "listed", F.coalesce(keep, F.lit(False)).alias("keep"),
+                     *object_fields(e), payload.sorted_json(e).alias("raw_json")).withColumn("repo", F.col("reported_name"))
+
+
+def kept_objects(listings: DataFrame) -> DataFrame:
+    """Kept objects of the runs whose listing succeeded: one bad page fails its run."""
+    failed = listings.filter(~F.col("listed")).select("run_id").distinct()
+    return listings.filter("keep").join(failed, "run_id", "left_anti").drop("keep", "listed")
 
 
 def discovered(landed: DataFrame) -> DataFrame:
     """The kept listing objects, the last one per run and name (page id, then list position)."""
-    kept = listing_objects(landed).filter("keep")
+    return last_listed(kept_objects(read_listings(landed)))
+
+
+def last_listed(kept: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id", "repo").orderBy(F.desc("page_id"), F.desc("pos"))
     return kept.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def discover_repositories(landed: DataFrame) -> DataFrame:
-    d = discovered(landed)
-    return d.select("run_id", "owner", "repo", payload.integer(F.col("e"), "$.id").alias("upstream_id"))
+    return discovered(landed).select("run_id", "owner", "repo", "upstream_id")
 
 
 def discovery_snapshots(landed: DataFrame) -> DataFrame:
     """Descriptive fields and the raw object of each repository discovered in each run."""
-    d = discovered(landed)
-    e = F.col("e")
-    return d.select(
-        "run_id", "owner", "repo",
-        payload.integer(e, "$.id").alias("upstream_id"),
-        payload.string(e, "$.full_name").alias("full_name"),
-        *[payload.flag(e, f"$.{f}").alias(f) for f in ("private", "fork", "archived", "disabled")],
-        payload.string(e, "$.default_branch").alias("default_branch"),
-        payload.string(e, "$.html_url").alias("html_url"),
-        payload.instant(e, "$.pushed_at").alias("pushed_at"),
-        payload.instant(e, "$.updated_at").alias("upstream_updated_at"),
-        F.col("fetched_at_utc").alias("discovered_at_utc"),
-        payload.sorted_json(e).alias("raw_json"))
+    return discovered(landed).select(
+        "run_id", "owner", "repo", "upstream_id", "full_name", "private", "fork", "archived", "disabled", "default_branch",
+        "html_url", "pushed_at", "upstream_updated_at", F.col("fetched_at_utc").alias("discovered_at_utc"), "raw_json")
 
 
 def configured_names(tracked_lines: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def collection_worklist(landed: DataFrame, tracked_lines: DataFrame) -> DataFram
     (configured before discovered, then line, page and list order); ``position`` numbers the kept
     names of a run.
     """
-    objs = listing_objects(landed).filter("keep")
+    objs = kept_objects(read_listings(landed))
     runs = objs.select("run_id", "owner").distinct()
     cfg = runs.join(configured_names(tracked_lines), "owner").select(
         "run_id", "owner", "repo",

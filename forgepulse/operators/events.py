@@ -87,18 +87,15 @@ def change_stream(events: DataFrame, cleaned: DataFrame, default_owner: str,
 
     ``cleaned`` is the output of :func:`validated`. ``kind`` is ``create`` (an insert, or an
     upsert without id), ``replace`` (an upsert with an id), ``patch`` or ``delete``. New events
-    get ids above every stored id, distinct per change:
-    ``max(stored id) + (change_seq - min(change_seq) + 1)``.
+    get ids above every stored id, distinct per change and the same whichever other changes are known:
+    ``max(stored id) + change_seq``.
     """
     c = cleaned.filter(F.col("reject_reason").isNull())
     op = F.col("op")
     kind = (F.when(op == "insert", "create").when((op == "upsert") & F.col("id_new"), "create")
             .when(op == "upsert", "replace").otherwise(op))
     c = c.withColumn("kind", kind).filter(F.col("kind").isin(*kinds))
-    bounds = events.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base")).crossJoin(
-        c.agg(F.coalesce(F.min("change_seq"), F.lit(0)).alias("seq0"))).first()
-    base, seq0 = bounds["base"], bounds["seq0"]
-    new_id = F.lit(base) + (F.col("change_seq") - F.lit(seq0) + 1)
+    new_id = F.lit(events.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + F.col("change_seq")
     full = _full_row(default_owner)
     is_full = F.col("kind").isin("create", "replace")
     values = {f: F.when(is_full, full[f]).when(F.col("kind") == "patch", F.col(f)) for f in FIELDS}

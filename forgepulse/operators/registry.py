@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions import payload
 from forgepulse.operators import discovery
-from forgepulse.operators.normalize import forks_count, ok_responses
-from forgepulse.operators.responses import succeeded
+from forgepulse.operators.normalize import read_objects
+from forgepulse.operators.responses import newest_elements
 
 ATTRIBUTES = ("upstream_id", "full_name", "private", "fork", "archived", "disabled", "default_branch",
               "html_url", "pushed_at", "upstream_updated_at", "stargazers_count", "watchers_count",
@@ -39,51 +38,35 @@ def register_repositories(landed: DataFrame, repositories: DataFrame, runs: Data
     return known.unionByName(fresh)
 
 
-def attributes_of(v: Column) -> list[Column]:
-    counters = {c: payload.counter(v, f"$.{c}")[0] for c in
-                ("stargazers_count", "watchers_count", "subscribers_count")}
-    return [
-        payload.integer(v, "$.id").alias("upstream_id"),
-        payload.string(v, "$.full_name").alias("full_name"),
-        *[payload.flag(v, f"$.{f}").alias(f) for f in ("private", "fork", "archived", "disabled")],
-        payload.string(v, "$.default_branch").alias("default_branch"),
-        payload.string(v, "$.html_url").alias("html_url"),
-        payload.instant(v, "$.pushed_at").alias("pushed_at"),
-        payload.instant(v, "$.updated_at").alias("upstream_updated_at"),
-        *[counters[c].alias(c) for c in counters],
-        forks_count(v).alias("forks_count"),
-    ]
-
-
-def repository_objects(landed: DataFrame, named_only: bool = False) -> DataFrame:
-    """Repository objects per requested name: ``repo`` responses (object bodies) and listing
-    objects, ranked by run, then source (the ``repo`` response beats the listing), then id."""
-    named = F.col("repo").isNotNull() if named_only else F.lit(True)
-    resp = ok_responses(landed, "repo").filter(named & payload.text_is_object("body")).select(
-        "owner", "repo", "run_id", "id", F.lit(-1).alias("pos"), F.lit(1).alias("tier"),
-        F.lit("repo_response").alias("source"), payload.parse("body").alias("e"))
-    lst = discovery.discovered(landed).select(
-        "owner", "repo", "run_id", F.col("page_id").alias("id"), F.col("pos").cast("int"),
-        F.lit(0).alias("tier"), F.lit("discovery").alias("source"), "e")
-    objs = resp.unionByName(lst).filter(F.col("e").isNotNull())
-    return objs.withColumn("rank", F.struct("run_id", "tier", "id", "pos"))
-
-
-def latest_attributes(landed: DataFrame) -> DataFrame:
+OBJECT_COLUMNS = ("owner", "repo", "run_id", "id", "pos", *ATTRIBUTES, "reported_owner", "reported_name")
+
+
+def repository_objects(landed: DataFrame) -> DataFrame:
+    """The fields of every repository object per requested name: ``repo`` responses and listing objects,
+    ranked by run, then source (the ``repo`` response beats the listing), then id."""
+    return ranked_objects(newest_elements(read_objects(landed)), discovery.discovered(landed))
+
+
+def ranked_objects(responses: DataFrame, listed: DataFrame) -> DataFrame:
+    listed = listed.withColumn("id", F.col("page_id"))
+    both = (responses.select(*OBJECT_COLUMNS, F.lit(1).alias("tier"))
+            .unionByName(listed.select(*OBJECT_COLUMNS, F.lit(0).alias("tier"))))
+    return both.withColumn("rank", F.struct("run_id", "tier", "id", "pos"))
+
+
+def latest_attributes(objects: DataFrame) -> DataFrame:
     """``owner, repo`` and the fourteen attributes of each name's latest repository object."""
-    objs = repository_objects(landed, named_only=True)
-    w = Window.partitionBy("owner", "repo").orderBy(F.desc("rank"))
-    latest = objs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    return latest.select("owner", "repo", *attributes_of(F.col("e")))
+    latest = objects.filter(F.col("repo").isNotNull()).groupBy("owner", "repo").agg(F.max_by(F.struct(*ATTRIBUTES), "rank").alias("_a"))
+    return latest.select("owner", "repo", "_a.*")
 
 
-def repository_attributes(landed: DataFrame, repositories: DataFrame) -> DataFrame:
+def repository_attributes(landed: DataFrame | None, repositories: DataFrame, objects: DataFrame | None = None) -> DataFrame:
     """Stored repositories and new names with attributes overwritten from the latest object.
 
     Without a landed source the stored values stay; otherwise all fourteen are overwritten, NULL
-    included.
+    included. ``objects`` are those of ``landed``, if the caller already has them.
     """
-    latest = latest_attributes(landed).withColumn("_src", F.lit(True))
+    latest = latest_attributes(repository_objects(landed) if objects is None else objects).withColumn("_src", F.lit(True))
     stored = repositories.select("owner", "repo", *ATTRIBUTES)
     j = stored.join(latest.select("owner", "repo", "_src", *[F.col(a).alias(f"_n_{a}") for a in ATTRIBUTES]),
                     ["owner", "repo"], "full_outer")
@@ -115,20 +98,22 @@ def rename_outcomes(subjects: DataFrame, proposals: DataFrame, registered: DataF
                     "outcome")
 
 
-def apply_renames(landed: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Upstream renames matched by upstream id; a rename onto another repository's name is refused."""
-    resp = ok_responses(landed, "repo").filter(payload.text_is_object("body"))
-    v = payload.parse("body")
-    obs = resp.select(
-        "run_id", "id", payload.integer(v, "$.id").alias("upstream_id"),
-        payload.nonempty_string(v, "$.owner.login").alias("new_owner"),
-        payload.nonempty_string(v, "$.name").alias("new_repo"),
-    ).filter(F.col("upstream_id").isNotNull() & F.col("new_owner").isNotNull() & F.col("new_repo").isNotNull())
+def named_objects(objects: DataFrame) -> DataFrame:
+    """Objects that tell their upstream id and their full name."""
+    return objects.filter(F.col("upstream_id").isNotNull() & F.col("reported_owner").isNotNull() & F.col("reported_name").isNotNull())
+
+
+def apply_renames(landed: DataFrame | None, repositories: DataFrame, responses: DataFrame | None = None) -> DataFrame:
+    """Upstream renames matched by upstream id; a rename onto another repository's name is refused.
+
+    ``responses`` are the objects of the ``repo`` responses, if the caller already has them.
+    """
+    obs = named_objects(newest_elements(read_objects(landed)) if responses is None else responses)
     latest = obs.groupBy("upstream_id").agg(
-        F.max_by(F.struct("new_owner", "new_repo"), F.struct("run_id", "id")).alias("_n"))
+        F.max_by(F.struct("reported_owner", "reported_name"), F.struct("run_id", "id")).alias("_n"))
     with_upstream = repositories.filter(F.col("upstream_id").isNotNull())
     proposals = with_upstream.select("id", "upstream_id").join(latest, "upstream_id").select(
-        "id", F.col("_n.new_owner").alias("_owner"), F.col("_n.new_repo").alias("_repo"))
+        "id", F.col("_n.reported_owner").alias("_owner"), F.col("_n.reported_name").alias("_repo"))
     return rename_outcomes(with_upstream, proposals, repositories)
 
 
@@ -144,45 +129,33 @@ def effective_renames(outcomes: DataFrame, registered: DataFrame) -> DataFrame:
 
 
 def backfill_sources(landed: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Per stored repository, the object to rebuild its attributes from.
+    """Per stored repository, the object to rebuild its attributes from, with the object's fields.
 
     The highest-id successful ``repo`` response with a body wins; only repositories without one
     fall back to their highest-id kept listing object, however recent. A chosen body that is not
     a JSON object gives source ``error``.
     """
-    resp = (landed.filter((F.col("endpoint") == "repo") & succeeded() & (F.length("body") > 0))
-            .select("owner", "repo", "id", "body"))
-    best = resp.groupBy("owner", "repo").agg(F.max_by(F.struct("id", "body"), "id").alias("_b"))
+    fields = (*ATTRIBUTES, "reported_owner", "reported_name")
+    best = read_objects(landed).filter("has_body").groupBy("owner", "repo").agg(
+        F.max_by(F.struct("id", "shaped", *fields), "id").alias("_b"))
     best = best.select("owner", "repo", F.col("_b.id").alias("source_id"),
-                       F.lit("repo_response").alias("_kind"), payload.parse("_b.body").alias("e"),
-                       payload.text_is_object("_b.body").alias("_is_obj"))
-    lst = discovery.discovered(landed).groupBy("owner", "repo").agg(
-        F.max_by(F.struct("page_id", "e"), F.struct("page_id", "pos")).alias("_d"))
-    lst = lst.select("owner", "repo", F.col("_d.page_id").alias("source_id"),
-                     F.lit("discovery").alias("_kind"), F.col("_d.e").alias("e"), F.lit(True).alias("_is_obj"))
+                       F.when(F.col("_b.shaped"), "repo_response").otherwise("error").alias("source"), *[f"_b.{f}" for f in fields])
+    lst = discovery.kept_objects(discovery.read_listings(landed)).groupBy("owner", "repo").agg(
+        F.max_by(F.struct("page_id", *fields), F.struct("page_id", "pos")).alias("_d"))
+    lst = lst.select("owner", "repo", F.col("_d.page_id").alias("source_id"), F.lit("discovery").alias("source"),
+                     *[f"_d.{f}" for f in fields])
     lst = lst.join(best.select("owner", "repo"), ["owner", "repo"], "left_anti")
-    chosen = best.unionByName(lst).join(repositories.select("owner", "repo"), ["owner", "repo"], "left_semi")
-    ok = F.col("_is_obj") & F.col("e").isNotNull() & payload.is_object(F.col("e"))
-    return chosen.select(
-        "owner", "repo", F.when(ok, F.col("_kind")).otherwise(F.lit("error")).alias("source"),
-        "source_id", F.when(ok, payload.integer(F.col("e"), "$.id")).alias("upstream_id"),
-        F.when(ok, F.col("e")).alias("e"))
+    return best.unionByName(lst).join(repositories.select("owner", "repo"), ["owner", "repo"], "left_semi")
 
 
 def backfill_metadata(landed: DataFrame, repositories: DataFrame) -> DataFrame:
-    return backfill_sources(landed, repositories).drop("e")
+    return backfill_sources(landed, repositories).select("owner", "repo", "source", "source_id", "upstream_id")
 
 
 def rename_history(landed: DataFrame) -> DataFrame:
     """Each upstream repository's names over time, from the names its objects reported."""
-    objs = repository_objects(landed)
-    v = F.col("e")
-    obs = objs.select(
-        "run_id", "id", "pos", payload.integer(v, "$.id").alias("upstream_id"),
-        payload.nonempty_string(v, "$.owner.login").alias("_login"),
-        payload.nonempty_string(v, "$.name").alias("_name"),
-    ).filter(F.col("upstream_id").isNotNull() & F.col("_login").isNotNull() & F.col("_name").isNotNull())
-    obs = obs.withColumn("name", F.concat_ws("/", "_login", "_name"))
+    obs = named_objects(repository_objects(landed)).select(
+        "run_id", "id", "pos", "upstream_id", F.concat_ws("/", "reported_owner", "reported_name").alias("name"))
     w = Window.partitionBy("upstream_id").orderBy("run_id", "id", "pos")
     prev = F.lag("name").over(w)
     obs = obs.withColumn("_renamed", prev.isNotNull() & (prev != F.col("name")))

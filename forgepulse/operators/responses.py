@@ -21,11 +21,6 @@ def succeeded(status: Column | str = "status_code") -> Column:
     return F.coalesce(s.between(200, 299), F.lit(False))
 
 
-def distinct_landed(landed: DataFrame) -> DataFrame:
-    """One row per landed id (rows with equal ids are copies)."""
-    return landed.dropDuplicates(["id"])
-
-
 def counted(landed: DataFrame, endpoints: tuple[str, ...] | None = None) -> DataFrame:
     """The counted response of each request: the highest id per run, owner, repository, endpoint.
 
@@ -61,11 +56,38 @@ def error_text(status: Column, body: Column, transport_error: Column) -> Column:
 
 def classify_responses(landed: DataFrame) -> DataFrame:
     """``id, ok, error, body_empty`` per distinct landed id."""
-    rows = distinct_landed(landed)
-    return rows.select(
+    return landed.select(
         "id", succeeded().alias("ok"),
         error_text(F.col("status_code"), F.col("body"), F.col("transport_error")).alias("error"),
-        (F.coalesce(F.length("body"), F.lit(0)) == 0).alias("body_empty"))
+        (F.coalesce(F.length("body"), F.lit(0)) == 0).alias("body_empty")).dropDuplicates(["id"])
+
+
+def read_log(landed: DataFrame) -> DataFrame:
+    """Every landed response as the raw log holds it, superseded ones included, and whether a listing page
+    is a readable list (``listed``). Rows that were read before stay as they are.
+
+    Bodies are read here, before any shuffle: a query that needs no ``response_json`` moves none.
+    """
+    if "listed" in landed.columns:
+        return landed
+    page, parsed = F.col("endpoint") == DISCOVERY, payload.parse("body")
+    return landed.select(
+        "id", *REQUEST_KEY, "url", "status_code", succeeded().alias("ok"),
+        error_text(F.col("status_code"), F.col("body"), F.col("transport_error")).alias("error"),
+        F.when(~page, payload.sorted_json(parsed)).alias("response_json"), "fetched_at_utc",
+        (page & succeeded() & payload.text_is_list("body") & parsed.isNotNull()).alias("listed"))
+
+
+def newest_elements(elements: DataFrame) -> DataFrame:
+    """Of the elements read from all responses, those of each request's counted response, copies once.
+
+    ``elements`` has the request's columns, ``id``, ``pos`` and ``shaped``: whether the row holds an element.
+    A response without elements is there as a row without one, so that it supersedes earlier attempts.
+    """
+    newest_first = Window.partitionBy(*REQUEST_KEY).orderBy(F.desc("id"), "pos")
+    copy = (F.lag("id").over(newest_first) == F.col("id")) & (F.lag("pos").over(newest_first) == F.col("pos"))
+    ranked = elements.withColumns({"_counted": F.first("id").over(newest_first), "_copy": F.coalesce(copy, F.lit(False))})
+    return ranked.filter((F.col("id") == F.col("_counted")) & ~F.col("_copy") & F.col("shaped")).drop("_counted", "_copy", "shaped")
 
 
 RAW_LOG_COLUMNS = ("id", "run_id", "owner", "repo", "endpoint", "url", "status_code", "ok", "error",
@@ -78,12 +100,32 @@ def archive_responses(landed: DataFrame) -> DataFrame:
     ``id`` is the first landed id of the request and the other columns come from the last one;
     ``response_json`` is the body re-serialised with sorted keys (NULL when not JSON).
     """
-    last = counted(landed.filter(F.col("endpoint") != DISCOVERY))
-    return last.select(
-        F.col("first_id").alias("id"), "run_id", "owner", "repo", "endpoint", "url", "status_code", "ok",
-        error_text(F.col("status_code"), F.col("body"), F.col("transport_error")).alias("error"),
-        payload.sorted_json(payload.parse("body")).alias("response_json"),
-        "fetched_at_utc")
+    last = counted(read_log(landed).filter(F.col("endpoint") != DISCOVERY))
+    return last.withColumn("id", F.col("first_id")).select(*RAW_LOG_COLUMNS)
+
+
+def log_entries(landed: DataFrame) -> DataFrame:
+    """The raw log's rows as they are stored: with the id of the response they hold and its fetch date."""
+    last = counted(read_log(landed).filter(F.col("endpoint") != DISCOVERY)).withColumn("response_id", F.col("id"))
+    return last.withColumn("id", F.col("first_id")).select(
+        *RAW_LOG_COLUMNS, "response_id", F.lit(False).alias("superseded"), F.to_date("fetched_at_utc").alias("fetch_date"))
+
+
+def merge_log(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored log rows and new ones, one per request: the response with the highest id, under the first id.
+
+    If the response that counts now was fetched on another date, its predecessor stays as a row that is
+    marked ``superseded`` and has no JSON, so that a date's rows are replaced even if no other is left.
+    """
+    both = stored.unionByName(new)
+    request = Window.partitionBy(*REQUEST_KEY)
+    newest_first = request.orderBy(F.desc("response_id"), "superseded", "fetch_date")
+    both = both.withColumns({"id": F.min("id").over(request), "_rn": F.row_number().over(newest_first),
+                             "_date": F.first("fetch_date").over(newest_first)})
+    old = (F.col("_rn") > 1)
+    return (both.filter(~old | (F.col("fetch_date") != F.col("_date")))
+            .withColumn("superseded", F.col("superseded") | old)
+            .withColumn("response_json", F.when(~F.col("superseded"), F.col("response_json"))).drop("_rn", "_date"))
 
 
 def endpoint_failure_rates(raw_log: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.traffic import registered
+from forgepulse.sources.tables import Archive, stored_table
 
 def _named(snap: DataFrame, repositories: DataFrame, repo: str | None = None,
            owner: str | None = None) -> DataFrame:
@@ -57,14 +58,13 @@ def timeline(snap, repositories, subject: str, repo=None, limit: int | None = 25
                              "repo", "owner", subject], limit, each)
 
 
-def first_seen(snap, repositories, subject: str, repo=None, limit: int | None = 25, owner=None,
-               each: bool = False) -> DataFrame:
-    """When each subject first and last appeared per repository, with peaks and totals.
+def source_history(snap: DataFrame, subject: str) -> DataFrame:
+    """When each ``subject`` first and last appeared per repository, with peaks and totals.
 
-    The aggregate runs before the join to the dimension (partial aggregation map-side). Totals add
-    overlapping rolling windows again, as the upstream reports them.
+    Totals add overlapping rolling windows again, as the upstream reports them. The ingest stores this
+    per archive (table ``source_history``), so reports needn't read all snapshots.
     """
-    g = snap.groupBy("repository_id", subject).agg(
+    return snap.groupBy("repository_id", F.col(subject).alias("subject")).agg(
         F.min("snapshot_date_utc").alias("first_seen_date"),
         F.max("snapshot_date_utc").alias("last_seen_date"),
         F.count_distinct("snapshot_date_utc").alias("days_seen"),
@@ -73,31 +73,44 @@ def first_seen(snap, repositories, subject: str, repo=None, limit: int | None =
         F.sum("count").cast("bigint").alias("total_count"),
         F.sum("uniques").cast("bigint").alias("total_uniques"),
     )
-    out = _named(g, repositories, repo, owner).select(
+
+
+def archived_history(a: Archive, subject: str) -> DataFrame:
+    """The ``source_history`` that the ingest stored with the archive, else computed from its snapshots."""
+    stored = stored_table(a.spark, a.base_dir, "source_history")
+    if stored is not None:
+        return stored.filter(F.col("kind") == subject).drop("kind")
+    return source_history(a.paths if subject == "path" else a.referrers, subject)
+
+
+def first_seen(history, repositories, subject: str, repo=None, limit: int | None = 25, owner=None,
+               each: bool = False) -> DataFrame:
+    """The ``source_history`` of registered repositories, newest arrivals first."""
+    out = _named(history, repositories, repo, owner).withColumnRenamed("subject", subject).select(
         "owner", "repo", subject, "first_seen_date", "last_seen_date", "days_seen", "peak_count",
         "peak_uniques", "total_count", "total_uniques")
     return _first_rows(out, [F.desc("first_seen_date"), F.desc("peak_count"), F.desc("total_count"),
                              "repo", "owner", subject], limit, each)
 
 
-def new_on_latest(snap: DataFrame, subject: str) -> DataFrame:
-    """Subjects on the table's latest date that the same repository never had before.
+def new_on_latest(history: DataFrame) -> DataFrame:
+    """Subjects on the latest date of all that the same repository never had before.
 
-    A subject is new exactly when its first date for the repository is the latest date, so one
-    aggregation (partial, map-side) replaces the anti-join of latest rows against all history.
+    A subject is new exactly when its first date for the repository is the latest date, so its history
+    answers this without an anti-join of latest rows against all others.
     """
-    latest = snap.select(F.max("snapshot_date_utc")).scalar()
-    g = snap.groupBy("repository_id", subject).agg(
-        F.min("snapshot_date_utc").alias("snapshot_date_utc"),
-        F.max("count").alias("count"), F.max("uniques").alias("uniques"))
-    return g.filter(F.col("snapshot_date_utc") == latest).withColumnRenamed(subject, "subject")
+    latest = history.select(F.max("last_seen_date")).scalar()
+    return history.filter(F.col("first_seen_date") == latest).select(
+        "repository_id", "subject", F.col("first_seen_date").alias("snapshot_date_utc"),
+        F.col("peak_count").alias("count"), F.col("peak_uniques").alias("uniques"))
 
 
 def propagation_highlights(referrers, paths, repositories, repo=None, limit: int | None = 25,
                            owner=None, each: bool = False) -> DataFrame:
-    """New referrers and paths on each table's latest date; one order and limit over both."""
-    both = (new_on_latest(referrers, "referrer").withColumn("highlight_type", F.lit("new_referrer"))
-            .unionByName(new_on_latest(paths, "path").withColumn("highlight_type", F.lit("new_path"))))
+    """New referrers and paths on each table's latest date, from the ``source_history`` of either; one
+    order and limit over both."""
+    both = (new_on_latest(referrers).withColumn("highlight_type", F.lit("new_referrer"))
+            .unionByName(new_on_latest(paths).withColumn("highlight_type", F.lit("new_path"))))
     out = _named(both, repositories, repo, owner).select(
         "owner", "repo", "highlight_type", "subject", "count", "uniques", "snapshot_date_utc")
     return _first_rows(out, [F.desc("snapshot_date_utc"), F.desc("count"), F.desc("uniques"),
@@ -151,8 +164,11 @@ def stargazer_growth(metadata, repositories) -> DataFrame:
     )
 
 
-def dashboard_tables(referrers, paths, metadata, repositories) -> DataFrame:
-    """The first rows of six report tables for every repository, so none crowds another out."""
+def dashboard_tables(paths, metadata, repositories, referrer_history, path_history) -> DataFrame:
+    """The first rows of six report tables for every repository, so none crowds another out.
+
+    The histories are those of ``source_history``.
+    """
     none = F.lit(None).cast("bigint")
 
     def section(name: str, rows: DataFrame, day: str, subject: str | None, count: str = "count",
@@ -164,8 +180,8 @@ def dashboard_tables(referrers, paths, metadata, repositories) -> DataFrame:
             *[c.alias(n) for c, n in zip(figures, ("subject", "count", "uniques"), strict=True)],
             *[(F.col(c) if subject is None else none).alias(c) for c in counters])
 
-    def seen(snap: DataFrame, subject: str) -> DataFrame:
-        return section(f"{subject}_first_seen", first_seen(snap, repositories, subject, limit=40, each=True),
+    def seen(history: DataFrame, subject: str) -> DataFrame:
+        return section(f"{subject}_first_seen", first_seen(history, repositories, subject, limit=40, each=True),
                        "first_seen_date", subject, "peak_count", "peak_uniques")
 
     day = "snapshot_date_utc"
@@ -173,9 +189,9 @@ def dashboard_tables(referrers, paths, metadata, repositories) -> DataFrame:
         section("latest_paths", latest_snapshot(paths, repositories, "path", limit=40, each=True), day, "path"),
         section("path_timeline", timeline(paths, repositories, "path", limit=40, each=True), day, "path"),
         section("metadata_timeline", metadata_timeline(metadata, repositories, limit=60, each=True), day, None),
-        seen(referrers, "referrer"), seen(paths, "path"),
+        seen(referrer_history, "referrer"), seen(path_history, "path"),
         section("propagation_highlights",
-                propagation_highlights(referrers, paths, repositories, limit=40, each=True), day, "subject")])
+                propagation_highlights(referrer_history, path_history, repositories, limit=40, each=True), day, "subject")])
 
 
 def referrer_host_rollup(referrers, repositories) -> DataFrame:

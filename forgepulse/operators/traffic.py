@@ -32,6 +32,18 @@ def registered(repositories: DataFrame, repo: str | None = None, owner: str | No
     return r
 
 
+def daily_rows(views: DataFrame, clones: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """The rows of both daily tables with all four measures, those of the other table NULL."""
+    none = F.lit(None).cast("bigint")
+    v = views.select("repository_id", "day_utc", F.col("count").alias("views"),
+                     F.col("uniques").alias("unique_viewers"),
+                     none.alias("clones"), none.alias("unique_cloners"))
+    c = clones.select("repository_id", "day_utc", none.alias("views"), none.alias("unique_viewers"),
+                      F.col("count").alias("clones"), F.col("uniques").alias("unique_cloners"))
+    both = v.unionByName(c)
+    return both if since is None else both.filter(F.col("day_utc") >= F.lit(since))
+
+
 def series(
     repositories: DataFrame,
     views: DataFrame,
@@ -45,18 +57,9 @@ def series(
     Columns: ``repository_id, owner, repo, day_utc`` and the four measures, the missing side as 0.
     Stored zero rows count as days. ``since`` keeps days on or after it.
     """
-    none = F.lit(None).cast("bigint")
-    v = views.select("repository_id", "day_utc", F.col("count").alias("views"),
-                     F.col("uniques").alias("unique_viewers"),
-                     none.alias("clones"), none.alias("unique_cloners"))
-    c = clones.select("repository_id", "day_utc", none.alias("views"), none.alias("unique_viewers"),
-                      F.col("count").alias("clones"), F.col("uniques").alias("unique_cloners"))
-    if since is not None:
-        v = v.filter(F.col("day_utc") >= F.lit(since))
-        c = c.filter(F.col("day_utc") >= F.lit(since))
     # Copies of one key carry equal values, so max() both merges the two sides and tolerates them.
     daily = (
-        v.unionByName(c)
+        daily_rows(views, clones, since)
         .repartition("repository_id")
         .groupBy("repository_id", "day_utc")
         .agg(*[F.coalesce(F.max(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES])
@@ -163,14 +166,17 @@ def trailing_window(repositories, views, clones, n: int = 14) -> DataFrame:
 
 
 def portfolio_series(repositories, views, clones) -> DataFrame:
-    """Daily measures summed across all registered repositories. Order: day."""
-    s = series(repositories, views, clones)
-    return (s.groupBy("day_utc").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+    """Daily measures summed across all registered repositories. Order: day.
+
+    A key has one row per table, so the scans are summed per day at once, without a series per repository.
+    """
+    rows = daily_rows(views, clones).join(registered(repositories), "repository_id", "left_semi")
+    return (rows.groupBy("day_utc").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES])
             .orderBy("day_utc"))
 
 
 def series_totals(repositories, views, clones) -> DataFrame:
-    s = series(repositories, views, clones)
+    s = daily_rows(views, clones).join(registered(repositories), "repository_id", "left_semi")
     return s.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES])
 
 
@@ -274,19 +280,17 @@ def rank_repositories(profile: DataFrame, search: str = "", mode: str = "velocit
 
 
 def calendar_spine(repositories, views, clones) -> DataFrame:
-    """Every day between each repository's first and last series day, absent days as zeros."""
-    s = series(repositories, views, clones)
-    bounds = s.groupBy("repository_id", "owner", "repo").agg(
-        F.min("day_utc").alias("_first"), F.max("day_utc").alias("_last"))
-    spine = bounds.filter(F.col("_first") <= F.col("_last")).select(
-        "repository_id", "owner", "repo",
-        F.explode(F.sequence("_first", "_last", F.expr("interval 1 day"))).alias("day_utc"))
-    filled = spine.join(s.drop("owner", "repo"), ["repository_id", "day_utc"], "left")
-    return filled.select(
-        "owner", "repo", "day_utc",
-        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES],
-        F.col("views").isNull().alias("filled"),
-    )
+    """Every day between each repository's first and last series day, absent days as zeros.
+
+    Each row fills the days up to the repository's next one, so the series is neither read nor joined again.
+    """
+    following = F.lead("day_utc").over(Window.partitionBy("repository_id").orderBy("day_utc"))
+    s = series(repositories, views, clones).withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("day_utc")))
+    days = s.select("owner", "repo", F.col("day_utc").alias("_stored"), *MEASURES,
+                    F.explode(F.sequence("day_utc", "_until", F.expr("interval 1 day"))).alias("day_utc"))
+    filled = F.col("day_utc") != F.col("_stored")
+    return days.select("owner", "repo", "day_utc", *[F.when(filled, 0).otherwise(F.col(m)).cast("bigint").alias(m) for m in MEASURES],
+                       filled.alias("filled"))
 
 
 def weekly_momentum(repositories, views, clones) -> DataFrame:
@@ -312,4 +316,5 @@ def weekly_momentum(repositories, views, clones) -> DataFrame:
 
 def repo_names(repositories, views, clones) -> DataFrame:
     """Distinct repository names of the series, in binary order."""
-    return series(repositories, views, clones).select("repo").distinct().orderBy("repo")
+    rows = daily_rows(views, clones).select("repository_id").join(registered(repositories), "repository_id")
+    return rows.select("repo").distinct().orderBy("repo")

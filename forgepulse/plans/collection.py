@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions import payload
 from forgepulse.operators import audit, discovery, ledger, merge, normalize, registry, responses
 from forgepulse.sources import sinks
 from forgepulse.sources.schemas import columns
@@ -21,11 +20,22 @@ def classify_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_responses(spark: SparkSession, base_dir: str, raw_log_dir: str | None = None) -> DataFrame:
-    """Append the landed responses to the raw log, partitioned by fetch date."""
-    raw = responses.archive_responses(Archive(spark, base_dir).landed)
+    """Merge the landed responses into the raw log, partitioned by fetch date.
+
+    Only the dates of these responses, and of earlier attempts at their requests, are written again.
+    """
+    new = responses.log_entries(Archive(spark, base_dir).landed)
     path = raw_log_dir or sinks.fresh_location(spark, "raw_api_responses")
-    sinks.append_parquet(raw.withColumn("fetch_date", F.to_date("fetched_at_utc")), path, ["fetch_date"])
-    return spark.read.parquet(path).select(*responses.RAW_LOG_COLUMNS)
+    stored = sinks.read_if_present(spark, path, new.schema)
+    if stored is None:
+        sinks.write_parquet(new, path, ["fetch_date"])
+    else:
+        new = new.checkpoint()
+        dates = new.select("fetch_date").union(
+            stored.join(new.select(*responses.REQUEST_KEY), [*responses.REQUEST_KEY], "left_semi").select("fetch_date")).distinct()
+        touched = stored.filter(F.col("fetch_date").isin([r["fetch_date"] for r in dates.collect()]))
+        sinks.replace_partitions(responses.merge_log(touched, new).checkpoint(), path, ["fetch_date"])
+    return spark.read.schema(new.schema).parquet(path).filter("not superseded").select(*responses.RAW_LOG_COLUMNS)
 
 
 def endpoint_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,27 +181,20 @@ def backfill_metadata(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     a = Archive(spark, base_dir)
     out = sinks.fresh_location(spark, "backfill_metadata", out_dir)
-    chosen = sinks.materialize(registry.backfill_sources(a.landed, a.repositories)
-                               .withColumn("object_json", F.to_json("e")).drop("e"),
-                               spark, f"{out}/sources")
-    obj = F.parse_json("object_json")
-    rebuilt = chosen.filter(F.col("source") != "error").select(
-        "owner", "repo", *registry.attributes_of(obj),
-        payload.nonempty_string(obj, "$.owner.login").alias("_login"),
-        payload.nonempty_string(obj, "$.name").alias("_name"))
+    chosen = sinks.materialize(registry.backfill_sources(a.landed, a.repositories), spark, f"{out}/sources")
+    rebuilt = chosen.filter(F.col("source") != "error")
     repos = a.repositories
-    table = (repos.join(rebuilt.select("owner", "repo", "_login", "_name", F.lit(True).alias("_rebuilt"),
+    table = (repos.join(rebuilt.select("owner", "repo", "reported_owner", "reported_name", F.lit(True).alias("_rebuilt"),
                                        *[F.col(c).alias(f"_n_{c}") for c in registry.ATTRIBUTES]),
                         ["owner", "repo"], "left")
              .select("id", "owner", "repo", *[
                  F.when(F.col("_rebuilt"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
-                 for c in registry.ATTRIBUTES], "created_at_utc", "updated_at_utc", "_login", "_name"))
-    proposals = table.filter(F.col("_login").isNotNull() & F.col("_name").isNotNull()).select(
-        "id", F.col("_login").alias("_owner"), F.col("_name").alias("_repo"))
-    renames = registry.rename_outcomes(table, proposals).select("id", "new_owner", "new_repo")
-    table = (table.drop("_login", "_name").join(renames, "id")
-             .withColumn("owner", F.col("new_owner")).withColumn("repo", F.col("new_repo"))
-             .drop("new_owner", "new_repo"))
+                 for c in registry.ATTRIBUTES], "created_at_utc", "updated_at_utc", "reported_owner", "reported_name"))
+    proposals = table.filter(F.col("reported_owner").isNotNull() & F.col("reported_name").isNotNull()).select(
+        "id", F.col("reported_owner").alias("_owner"), F.col("reported_name").alias("_repo"))
+    renames = registry.effective_renames(registry.rename_outcomes(table, proposals), table)
+    table = (table.join(renames, "id", "left")
+             .withColumn("owner", F.coalesce("new_owner", "owner")).withColumn("repo", F.coalesce("new_repo", "repo")))
     sinks.write_parquet(table.select(*columns("repositories")), f"{out}/repositories.parquet")
     return chosen.select("owner", "repo", "source", "source_id", "upstream_id")
 

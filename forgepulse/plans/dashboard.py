@@ -90,18 +90,18 @@ def metadata_timeline(spark: SparkSession, base_dir: str, repo=None, limit=setti
 
 def referrer_first_seen(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.first_seen(a.referrers, a.repositories, "referrer", repo, limit, owner)
+    return snapshots.first_seen(snapshots.archived_history(a, "referrer"), a.repositories, "referrer", repo, limit, owner)
 
 
 def path_first_seen(spark: SparkSession, base_dir: str, repo=None, limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.first_seen(a.paths, a.repositories, "path", repo, limit, owner)
+    return snapshots.first_seen(snapshots.archived_history(a, "path"), a.repositories, "path", repo, limit, owner)
 
 
 def propagation_highlights(spark: SparkSession, base_dir: str, repo=None,
                            limit=settings.REPORT_LIMIT, owner=None) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.propagation_highlights(a.referrers, a.paths, a.repositories, repo, limit, owner)
+    return snapshots.propagation_highlights(snapshots.archived_history(a, "referrer"), snapshots.archived_history(a, "path"), a.repositories, repo, limit, owner)
 
 
 def top_k_per_repo(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,7 +232,8 @@ def chart_selections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     a = Archive(spark, base_dir)
-    return snapshots.dashboard_tables(a.referrers, a.paths, a.metadata, a.repositories)
+    histories = [snapshots.archived_history(a, kind) for kind in ("referrer", "path")]
+    return snapshots.dashboard_tables(a.paths, a.metadata, a.repositories, *histories)
 
 
 def referrer_host_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

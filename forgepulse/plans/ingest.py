@@ -1,11 +1,11 @@
-"""The daily ingest job: landed responses in, a new archive and final run statuses out.
-
-Steps, in order: read the landed responses with an explicit schema; keep the counted response of
-every request (checkpointed once, so the normalisers below scan it instead of the raw landing);
-archive every counted response as the raw log; register unseen repositories, apply renames and
-update attributes; normalise all six endpoints, quarantining unreadable elements; merge views,
-clones, paths, referrers, counter snapshots and fork edges into new archive tables; give every open
-run its final status. Every table is written to a fresh folder, never over a table that was read.
+"""The ingest job: landed responses in, a new archive and final run statuses out.
+
+Landed responses are staged once, partitioned by endpoint, so that each normaliser scans only its own
+partition. Their facts (typed elements of their bodies) are read there, and only these narrow rows are
+shuffled. ``publish`` turns facts into an archive: it registers unseen repositories, applies renames and
+updates attributes; merges views, clones, paths, referrers, counter snapshots and fork edges into new
+tables; stores when each path and referrer was first seen; keeps the raw log and the rejects; and gives every open run its final status. Every table is
+written to a fresh folder, never over a table that was read.
 """
 
 from __future__ import annotations
@@ -13,11 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators import ledger, merge, normalize, registry, responses
-from forgepulse.sources import sinks
+from forgepulse.operators import ledger, merge, normalize, registry, responses, snapshots
+from forgepulse.operators.facts import Facts, counted_facts, ranked_objects, read_facts
+from forgepulse.sources import schemas, sinks
 from forgepulse.sources.schemas import columns
 from forgepulse.sources.tables import Archive, read_table
 
+SNAPSHOTS = {"path": "popular_paths_snapshot", "referrer": "popular_referrers_snapshot"}
+
+
+def stage(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+    """``landed`` written once, a partition per endpoint, and read back."""
+    sinks.write_parquet(landed, path, ["endpoint"])
+    return spark.read.schema(schemas.schema("landed_responses")).parquet(path)
+
 
 def new_fork_id(base: int):
     """Id of a new fork edge from its first landed element: response id and list position.
@@ -27,69 +36,64 @@ def new_fork_id(base: int):
     return base + F.shiftleft(F.col("_origin.rid").cast("bigint"), 27) + F.col("_origin.pos") + 1
 
 
-def ingest(spark: SparkSession, a: Archive, landed: DataFrame, out: str) -> DataFrame:
-    """Run the ingest over ``landed`` on top of archive ``a``; write everything under ``out``."""
-    # Per-repository requests keep their counted (highest-id) response, with the request's first
-    # landed id in ``first_id`` for the raw log; every page of a listing is kept.
-    pages = (landed.filter(F.col("endpoint") == responses.DISCOVERY).dropDuplicates(["id"])
-             .withColumn("first_id", F.col("id")))
-    requests = responses.counted(landed.filter(F.col("endpoint") != responses.DISCOVERY)).drop("ok")
-    landed = requests.unionByName(pages).checkpoint(eager=True)
-    raw = responses.archive_responses(landed).withColumn("fetch_date", F.to_date("fetched_at_utc"))
-    sinks.write_parquet(raw, f"{out}/raw_api_responses", ["fetch_date"])
-
-    # Every body is parsed once: each normaliser's candidates (rows and rejects) are checkpointed.
-    staged = sinks.run_concurrently({
-        "daily": lambda: normalize.daily_elements(landed).checkpoint(eager=True),
-        "paths": lambda: normalize.snapshot_candidates(landed, "path").checkpoint(eager=True),
-        "referrers": lambda: normalize.snapshot_candidates(landed, "referrer").checkpoint(eager=True),
-        "metadata": lambda: normalize.metadata_candidates(landed).checkpoint(eager=True),
-        "forks": lambda: normalize.fork_candidates(landed).checkpoint(eager=True),
-        "registry": lambda: sinks.materialize(registry.register_repositories(landed, a.repositories, a.runs),
-                                              spark, f"{out}/repository_registry"),
-    })
-    daily_el, path_el, ref_el = staged["daily"], staged["paths"], staged["referrers"]
-    meta_el, fork_el, reg = staged["metadata"], staged["forks"], staged["registry"]
-    writes = {"quarantine_rejects": lambda: sinks.write_parquet(
-        normalize.quarantine_rejects(landed, [daily_el, path_el, ref_el, fork_el, meta_el]),
-        f"{out}/quarantine_rejects")}
-    ids = reg.select(F.col("id").alias("repository_id"), "owner", "repo")
-    attrs = registry.repository_attributes(landed, a.repositories)
-    renames = registry.effective_renames(registry.apply_renames(landed, a.repositories), reg)
-    repos = (reg.join(attrs, ["owner", "repo"], "left")
-             .join(renames.select("id", "new_owner", "new_repo"), "id", "left")
-             .withColumn("owner", F.coalesce("new_owner", "owner"))
-             .withColumn("repo", F.coalesce("new_repo", "repo"))
-             .withColumn("updated_at_utc", F.current_timestamp()))
-    writes["repositories"] = lambda: sinks.write_parquet(repos.select(*columns("repositories")),
-                                                         f"{out}/repositories.parquet")
-
-    daily = merge.merge_daily_traffic(landed, a.repositories, a.views, a.clones, lineage=True, elements=daily_el)
-    daily = daily.join(ids, ["owner", "repo"])
-    for kind, table in merge.KINDS.items():
-        rows = daily.filter(F.col("kind") == kind).select(*columns(table))
-        writes[table] = lambda rows=rows, table=table: sinks.write_parquet(rows, f"{out}/{table}.parquet")
-    snaps = merge.merge_popular_snapshots(landed, a.repositories, a.paths, a.referrers, lineage=True,
-                                          path_elements=path_el, referrer_elements=ref_el)
-    snaps = snaps.join(ids, ["owner", "repo"])
-    for kind, table in (("path", "popular_paths_snapshot"), ("referrer", "popular_referrers_snapshot")):
-        rows = snaps.filter(F.col("kind") == kind).withColumnRenamed("subject", kind).select(*columns(table))
-        writes[table] = lambda rows=rows, table=table: sinks.write_parquet(rows, f"{out}/{table}.parquet")
-    meta = merge.merge_metadata(landed, a.repositories, a.metadata, meta_el).join(ids, ["owner", "repo"])
-    writes["metadata"] = lambda: sinks.write_parquet(meta.select(*columns("repository_metadata_snapshots")),
-                                                     f"{out}/repository_metadata_snapshots.parquet")
-    forks = merge.merge_forks(landed, a.repositories, a.forks, with_origin=True, elements=fork_el)
-    forks = forks.join(ids, ["owner", "repo"])
-    stored_ids = a.forks.select("repository_id", "fork_full_name", "id")
+def repositories_table(a: Archive, registered: DataFrame, counted: Facts) -> DataFrame:
+    """The registry with current names and attributes. A repository counts as updated when a run last asked for it."""
+    attributes = registry.repository_attributes(None, a.repositories, ranked_objects(counted))
+    renames = registry.effective_renames(registry.apply_renames(None, a.repositories, counted.objects), registered)
+    runs = a.runs.select(F.col("id").alias("run_id"), "collected_at_utc")
+    asked = counted.log.filter(F.col("repo").isNotNull()).select("owner", "repo", "run_id").join(runs, "run_id").groupBy(
+        "owner", "repo").agg(F.max("collected_at_utc").alias("_asked"))
+    return (registered.join(attributes, ["owner", "repo"], "left").join(asked, ["owner", "repo"], "left")
+            .join(a.repositories.select("id", F.col("updated_at_utc").alias("_stored")), "id", "left")
+            .join(renames.select("id", "new_owner", "new_repo"), "id", "left")
+            .withColumn("owner", F.coalesce("new_owner", "owner"))
+            .withColumn("repo", F.coalesce("new_repo", "repo"))
+            .withColumn("updated_at_utc", F.coalesce("_asked", "_stored", "created_at_utc"))
+            .select(*columns("repositories")))
+
+
+def publish(spark: SparkSession, a: Archive, facts: Facts, out: str) -> DataFrame:
+    """Write the archive that ``a`` becomes with ``facts`` under ``out``; return the final run statuses."""
+    found = counted_facts(facts)
+    steps = {kind: (lambda df=df: df.checkpoint(eager=True)) for kind, df in found.items().items() if kind != "log"}
+    steps["registry"] = lambda: sinks.materialize(registry.register_repositories(facts.log, a.repositories, a.runs),
+                                                  spark, f"{out}/repository_registry")
+    done = sinks.run_concurrently(steps)
+    registered = done.pop("registry")
+    found = Facts(log=facts.log, **done)
+    ids = registered.select(F.col("id").alias("repository_id"), "owner", "repo")
+
+    # Merged rows are stored before they are written by day: finding the ranges of days reads them twice.
+    daily = merge.merge_daily_traffic(None, a.repositories, a.views, a.clones, lineage=True, elements=found.daily)
+    snaps = merge.merge_popular_snapshots(None, a.repositories, a.paths, a.referrers, lineage=True,
+                                          path_elements=found.paths, referrer_elements=found.referrers)
+    meta = merge.merge_metadata(None, a.repositories, a.metadata, found.metadata)
+    merged = sinks.run_concurrently({name: (lambda df=df: df.join(ids, ["owner", "repo"]).checkpoint(eager=True))
+                                     for name, df in (("daily", daily), ("snaps", snaps), ("meta", meta))})
+    by_day = {table: merged["daily"].filter(F.col("kind") == kind) for kind, table in merge.KINDS.items()}
+    for kind, table in SNAPSHOTS.items():
+        by_day[table] = merged["snaps"].filter(F.col("kind") == kind).withColumnRenamed("subject", kind)
+    by_day["repository_metadata_snapshots"] = merged["meta"]
+    writes = {table: (lambda rows=rows, table=table: sinks.write_by_day(rows.select(*columns(table)), f"{out}/{table}.parquet"))
+              for table, rows in by_day.items()}
+
+    histories = [snapshots.source_history(by_day[table], kind).withColumn("kind", F.lit(kind)) for kind, table in SNAPSHOTS.items()]
+    history = histories[0].unionByName(histories[1]).select(*columns("source_history"))
+    forks = merge.merge_forks(None, a.repositories, a.forks, with_origin=True, elements=found.forks).join(ids, ["owner", "repo"])
     base = a.forks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new_id = new_fork_id(base)
-    forks = forks.join(stored_ids, ["repository_id", "fork_full_name"], "left").withColumn(
-        "id", F.coalesce("id", new_id))
-    writes["forks"] = lambda: sinks.write_parquet(forks.select(*columns("repository_forks")),
-                                                  f"{out}/repository_forks.parquet")
-    writes["statuses"] = lambda: sinks.materialize(
-        ledger.run_statuses(landed, a.runs, a.repositories, a.views, a.clones, daily_el, fork_el),
-        spark, f"{out}/run_statuses")
+    forks = forks.join(a.forks.select("repository_id", "fork_full_name", "id"), ["repository_id", "fork_full_name"],
+                       "left").withColumn("id", F.coalesce("id", new_fork_id(base)))
+    raw = responses.archive_responses(facts.log).withColumn("fetch_date", F.to_date("fetched_at_utc"))
+    rejects = normalize.quarantine_rejects(None, [found.daily, found.paths, found.referrers, found.forks, found.metadata])
+    statuses = ledger.run_statuses(facts.log, a.runs, a.repositories, a.views, a.clones, found.daily, found.forks)
+    writes |= {
+        "history": lambda: sinks.write_parquet(history, f"{out}/source_history.parquet"),
+        "raw": lambda: sinks.write_parquet(raw, f"{out}/raw_api_responses", ["fetch_date"]),
+        "rejects": lambda: sinks.write_parquet(rejects, f"{out}/quarantine_rejects"),
+        "repositories": lambda: sinks.write_parquet(repositories_table(a, registered, found), f"{out}/repositories.parquet"),
+        "forks": lambda: sinks.write_parquet(forks.select(*columns("repository_forks")), f"{out}/repository_forks.parquet"),
+        "statuses": lambda: sinks.materialize(statuses, spark, f"{out}/run_statuses"),
+    }
     statuses = sinks.run_concurrently(writes)["statuses"]
     runs = (a.runs.join(statuses.select(F.col("run_id").alias("id"), F.col("status").alias("_final")), "id", "left")
             .withColumn("status", F.coalesce("_final", "status")))
@@ -101,5 +105,5 @@ def daily_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Ingest every landed response into a new archive; return the final status of each open run."""
     a = Archive(spark, base_dir)
     out = sinks.fresh_location(spark, "daily_ingest", out_dir)
-    landed = read_table(spark, base_dir, "landed_responses")
-    return ingest(spark, a, landed, out)
+    landed = stage(spark, read_table(spark, base_dir, "landed_responses"), f"{out}/staged_responses")
+    return publish(spark, a, read_facts(landed), out)

@@ -52,9 +52,9 @@ def sections(a: Archive, as_of, days: int, limit: int, repo: str | None = None,
         "referrer_timeline": snapshots.timeline(a.referrers, r, "referrer", repo, limit, each=each),
         "path_timeline": snapshots.timeline(a.paths, r, "path", repo, limit, each=each),
         "metadata_timeline": snapshots.metadata_timeline(a.metadata, r, repo, limit, each=each),
-        "referrer_first_seen": snapshots.first_seen(a.referrers, r, "referrer", repo, limit, each=each),
-        "path_first_seen": snapshots.first_seen(a.paths, r, "path", repo, limit, each=each),
-        "propagation_highlights": snapshots.propagation_highlights(a.referrers, a.paths, r, repo, limit, each=each),
+        "referrer_first_seen": snapshots.first_seen(snapshots.archived_history(a, "referrer"), r, "referrer", repo, limit, each=each),
+        "path_first_seen": snapshots.first_seen(snapshots.archived_history(a, "path"), r, "path", repo, limit, each=each),
+        "propagation_highlights": snapshots.propagation_highlights(snapshots.archived_history(a, "referrer"), snapshots.archived_history(a, "path"), r, repo, limit, each=each),
         "repository_stars": catalog.repository_stars(r),
         "repository_forks": catalog.repository_fork_list(a.forks, r, repo),
     }

@@ -30,7 +30,7 @@ def stream_daily_traffic(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = sinks.fresh_location(spark, "stream_ingest", out_dir)
-    ingest.run(spark, base_dir, _path(base_dir, "landed_responses"), out, f"{out}/checkpoint")
+    ingest.run(spark, _path(base_dir, "landed_responses"), out, f"{out}/checkpoint")
     ingest.finish(spark, base_dir, out)
     return ingest.result(spark, base_dir, out)
 

@@ -45,6 +45,10 @@ DDL = {
         "repository_id BIGINT, snapshot_date_utc DATE, referrer STRING, count BIGINT, "
         f"uniques BIGINT, {LINEAGE}"
     ),
+    "source_history": (
+        "kind STRING, repository_id BIGINT, subject STRING, first_seen_date DATE, last_seen_date DATE, days_seen BIGINT, "
+        "peak_count BIGINT, peak_uniques BIGINT, total_count BIGINT, total_uniques BIGINT"
+    ),
     "repository_metadata_snapshots": (
         "repository_id BIGINT, snapshot_date_utc DATE, stargazers_count BIGINT, "
         "watchers_count BIGINT, subscribers_count BIGINT, forks_count BIGINT, "

@@ -10,7 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,11 +41,32 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_by_day(df: DataFrame, path: str) -> None:
+    """Write a table of dated rows so that each file, and each row group in it, covers few days.
+
+    A filter on days then skips most of the table. Ranges also follow the repository, so one busy day
+    spreads over several files. ``df`` is read twice, once to find the ranges.
+    """
+    order = [c for c in ("day_utc", "snapshot_date_utc", "repository_id") if c in df.columns]
+    write_parquet(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` in place of the partitions that it has rows for; all others stay.
+
+    ``df`` has to be stored already (for example checkpointed) if it was read from ``path``.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def write_json_dataset(df: DataFrame, path: str) -> None:

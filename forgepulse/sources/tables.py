@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.sources import schemas
+from forgepulse.sources import schemas, sinks
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -24,14 +24,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     A table that does not exist yet (a fresh archive has no events or metadata snapshots) reads
     as an empty DataFrame with the right schema instead of failing.
     """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    schema = schemas.schema(name)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # the path does not exist
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    found = stored_table(spark, base_dir, name)
+    return spark.createDataFrame([], schemas.schema(name)) if found is None else found
+
+
+def stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The table as ``read_table`` scans it, or None if the archive has no such table."""
+    return sinks.read_if_present(spark, f"{base_dir.rstrip('/')}/{name}.parquet", schemas.schema(name))
 
 
 class Archive:

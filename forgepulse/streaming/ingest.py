@@ -1,207 +1,57 @@
 """The ingest job run incrementally on landed responses read as a file stream.
 
-Each micro-batch (``foreachBatch``):
-
-1. writes its landed rows to its own folder of the landing copy (``landed/batch_id=N``);
-2. works out the repositories whose archive rows the batch can change: those it has responses
-   for, those of the runs it touches (a run's status depends on all its responses), and those named
-   in its listing pages (a newer listing object can change attributes);
-3. recomputes, for exactly those repositories, every archive table from their landed rows so far
-   and their stored rows, and writes each as a slice of its own (``slices/<table>/batch_id=N``),
-   together with the list of repositories it computed and the statuses of the runs it touched.
-
-The current archive is, per repository, the slices of the latest batch that computed it, and the
-stored rows for repositories never touched; ``finish`` assembles it into new archive tables.
-Rerunning a committed batch rewrites its folders with the same rows, and because every write
-carries its rank (``forgepulse.operators.merge``) the result does not depend on how the landing
-was split into files or in which order they arrived. Work per batch grows with the repositories
-it touches, not with the whole landing.
+A micro-batch stages its own responses and writes their facts to folders of its own
+(``facts/<kind>/batch_id=N``): typed rows, read response by response without any shuffle. It never reads
+or writes what landed before, so its work follows the new data alone. A batch that is processed again
+rewrites its folders with the same rows.
+
+``finish`` publishes the archive from the stored archive and all facts so far, by the same steps as the
+batch job. Copies, retries and late files need no order: ids in the facts tell which response counts.
+A later run starts from the published archive with facts of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.functions import payload
-from forgepulse.operators import discovery, ledger, merge, normalize, registry, responses
-from forgepulse.plans.ingest import new_fork_id
+from forgepulse.operators import merge
+from forgepulse.operators.facts import KINDS, Facts, read_facts
+from forgepulse.operators.responses import newest_elements
+from forgepulse.plans.ingest import publish, stage
 from forgepulse.sources import schemas, sinks
-from forgepulse.sources.schemas import columns
-from forgepulse.sources.tables import Archive
+from forgepulse.sources.tables import Archive, use_utc
 from forgepulse.streaming.sources import batch_folder, table_stream
 
-PAIR = ["owner", "repo"]
-SLICES = ("pairs", "daily", "snapshots", "metadata", "forks", "attributes", "requested",
-          "observations", "raw", "rejects", "statuses")
-
-
-def _same_pair(left: DataFrame, right: DataFrame):
-    """Null-safe equality on owner and repository (a request may lack a repository name)."""
-    return left["owner"].eqNullSafe(right["owner"]) & left["repo"].eqNullSafe(right["repo"])
-
-
-def _landed_copy(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.schema("landed_responses").add("batch_id", "long")).parquet(f"{out_dir}/landed")
-
-
-def _slice(out_dir: str, name: str, batch_id: int) -> str:
-    return batch_folder(f"{out_dir}/slices/{name}", batch_id)
-
 
-def _process(spark: SparkSession, a: Archive, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    sinks.write_parquet(batch, batch_folder(f"{out_dir}/landed", batch_id))
-    copy = _landed_copy(spark, out_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id").checkpoint(eager=True)
-    is_page = F.col("endpoint") == responses.DISCOVERY
-    runs = batch.select("run_id").distinct()
-    listed = discovery.discovered(batch).select(*PAIR)
-    pairs = (batch.filter(~is_page).select(*PAIR)
-             .unionByName(copy.join(runs, "run_id", "left_semi").filter(~is_page).select(*PAIR))
-             .unionByName(listed).distinct()).checkpoint(eager=True)
-    owners = pairs.select("owner").distinct()
-    rows = copy.filter(~is_page)
-    so_far = (rows.join(pairs, _same_pair(rows, pairs), "left_semi")
-              .unionByName(copy.filter(is_page).join(owners, "owner", "left_semi"))).checkpoint(eager=True)
-    repos = a.repositories.join(pairs, PAIR, "left_semi")
+def _process(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    landed = stage(spark, batch, batch_folder(f"{out_dir}/landed", batch_id))
+    sinks.run_concurrently({kind: (lambda df=df, kind=kind: sinks.write_parquet(df, batch_folder(f"{out_dir}/facts/{kind}", batch_id)))
+                            for kind, df in read_facts(landed).items().items()})
 
-    def keep(df: DataFrame) -> DataFrame:
-        return df.join(pairs, _same_pair(df, pairs), "left_semi")
 
-    ids = so_far.select("id", *PAIR).distinct()
-    rejects = normalize.quarantine_rejects(so_far).join(ids, "id")
-    requested = (so_far.filter(F.col("repo").isNotNull()).join(
-        a.runs.select(F.col("id").alias("run_id"), "collected_at_utc"), "run_id", "left")
-        .groupBy(*PAIR).agg(F.min("id").alias("first_landed"),
-                            F.min(F.struct("collected_at_utc", "run_id")).alias("first_run")))
-    resp = normalize.ok_responses(so_far, "repo")
-    v = F.try_parse_json("body")
-    observations = resp.select(
-        *PAIR, "run_id", "id", payload.integer(v, "$.id").alias("upstream_id"),
-        payload.nonempty_string(v, "$.owner.login").alias("new_owner"),
-        payload.nonempty_string(v, "$.name").alias("new_repo"))
-    open_runs = a.runs.join(runs.withColumnRenamed("run_id", "id"), "id", "left_semi")
-    slices = {
-        "pairs": pairs,
-        "daily": keep(merge.merge_daily_traffic(so_far, repos, a.views, a.clones, lineage=True)),
-        "snapshots": keep(merge.merge_popular_snapshots(so_far, repos, a.paths, a.referrers, lineage=True)),
-        "metadata": keep(merge.merge_metadata(so_far, repos, a.metadata)),
-        "forks": keep(merge.merge_forks(so_far, repos, a.forks, with_origin=True)),
-        "attributes": keep(registry.latest_attributes(so_far)),
-        "requested": keep(requested),
-        "observations": keep(observations),
-        "raw": keep(responses.archive_responses(so_far)),
-        "rejects": keep(rejects),
-        "statuses": ledger.run_statuses(so_far, open_runs, a.repositories, a.views, a.clones),
-    }
-    sinks.run_concurrently({name: (lambda df=df, name=name: sinks.write_parquet(df, _slice(out_dir, name, batch_id)))
-                            for name, df in slices.items()})
-
-
-def run(spark: SparkSession, base_dir: str, landed_path: str, out_dir: str, checkpoint: str,
-        max_files: int | None = None):
+def run(spark: SparkSession, landed_path: str, out_dir: str, checkpoint: str, max_files: int | None = None):
     """Process everything available now; returns the finished ``StreamingQuery``."""
-    a = Archive(spark, base_dir)
+    use_utc(spark)
     stream = table_stream(spark, landed_path, "landed_responses", max_files)
-    q = (stream.writeStream.foreachBatch(lambda batch, batch_id: _process(spark, a, batch, batch_id, out_dir))
+    q = (stream.writeStream.foreachBatch(lambda batch, batch_id: _process(spark, batch, batch_id, out_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
-def _latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Rows of slice ``name`` from the latest batch that computed each repository."""
-    computed = spark.read.parquet(f"{out_dir}/slices/pairs")
-    last = computed.groupBy(*PAIR).agg(F.max("batch_id").alias("_b")).select(
-        F.col("owner").alias("_o"), F.col("repo").alias("_r"), "_b")
-    rows = spark.read.parquet(f"{out_dir}/slices/{name}")
-    hit = (rows["owner"].eqNullSafe(F.col("_o")) & rows["repo"].eqNullSafe(F.col("_r"))
-           & (rows["batch_id"] == F.col("_b")))
-    return rows.join(last, hit, "left_semi").drop("batch_id")
-
-
-def _untouched(spark: SparkSession, a: Archive, out_dir: str) -> DataFrame:
-    computed = spark.read.parquet(f"{out_dir}/slices/pairs").select(*PAIR).distinct()
-    return a.repositories.join(computed, PAIR, "left_anti")
+def facts_so_far(spark: SparkSession, out_dir: str) -> Facts:
+    """The facts of every batch; none before the first one."""
+    nothing = read_facts(spark.createDataFrame([], schemas.schema("landed_responses")))
+    return Facts(**{kind: spark.read.schema(getattr(nothing, kind).schema).parquet(f"{out_dir}/facts/{kind}") for kind in KINDS})
 
 
 def result(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """The merged daily traffic after everything streamed so far."""
     a = Archive(spark, base_dir)
-    touched = _latest(spark, out_dir, "daily").drop("updated_at_utc")
-    nothing = spark.createDataFrame([], schemas.schema("landed_responses"))
-    stored = merge.merge_daily_traffic(nothing, _untouched(spark, a, out_dir), a.views, a.clones)
-    return touched.unionByName(stored)
+    elements = newest_elements(facts_so_far(spark, out_dir).daily)
+    return merge.merge_daily_traffic(None, a.repositories, a.views, a.clones, elements=elements)
 
 
 def finish(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Assemble the new archive tables from the latest slices; returns the final run statuses."""
-    a = Archive(spark, base_dir)
-    out = f"{out_dir}/archive"
-    untouched = _untouched(spark, a, out_dir)
-    nothing = spark.createDataFrame([], schemas.schema("landed_responses"))
-
-    requested = _latest(spark, out_dir, "requested")
-    known = a.repositories.select("id", *PAIR, "created_at_utc")
-    base = a.repositories.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new = requested.join(known.select(*PAIR), PAIR, "left_anti").select(
-        (F.lit(base) + F.col("first_landed")).alias("id"), *PAIR,
-        F.col("first_run.collected_at_utc").alias("created_at_utc"))
-    reg = known.unionByName(new)
-    ids = reg.select(F.col("id").alias("repository_id"), *PAIR)
-    attrs = _latest(spark, out_dir, "attributes").withColumn("_src", F.lit(True))
-    stored_attrs = a.repositories.select(*PAIR, *registry.ATTRIBUTES)
-    repos = reg.join(stored_attrs, PAIR, "left").join(
-        attrs.select(*PAIR, "_src", *[F.col(c).alias(f"_n_{c}") for c in registry.ATTRIBUTES]), PAIR, "left")
-    repos = repos.select("id", *PAIR, "created_at_utc", *[
-        F.when(F.col("_src"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in registry.ATTRIBUTES])
-    obs = _latest(spark, out_dir, "observations").filter(
-        F.col("upstream_id").isNotNull() & F.col("new_owner").isNotNull() & F.col("new_repo").isNotNull())
-    latest_obs = obs.groupBy("upstream_id").agg(
-        F.max_by(F.struct("new_owner", "new_repo"), F.struct("run_id", "id")).alias("_n"))
-    with_upstream = a.repositories.filter(F.col("upstream_id").isNotNull())
-    proposals = with_upstream.select("id", "upstream_id").join(latest_obs, "upstream_id").select(
-        "id", F.col("_n.new_owner").alias("_owner"), F.col("_n.new_repo").alias("_repo"))
-    renamed = registry.effective_renames(registry.rename_outcomes(with_upstream, proposals, a.repositories), reg)
-    repos = (repos.join(renamed, "id", "left")
-             .withColumn("owner", F.coalesce("new_owner", "owner")).withColumn("repo", F.coalesce("new_repo", "repo"))
-             .withColumn("updated_at_utc", F.current_timestamp()))
-
-    daily = _latest(spark, out_dir, "daily").unionByName(
-        merge.merge_daily_traffic(nothing, untouched, a.views, a.clones, lineage=True)).join(ids, PAIR)
-    snaps = _latest(spark, out_dir, "snapshots").unionByName(
-        merge.merge_popular_snapshots(nothing, untouched, a.paths, a.referrers, lineage=True)).join(ids, PAIR)
-    meta = _latest(spark, out_dir, "metadata").unionByName(
-        merge.merge_metadata(nothing, untouched, a.metadata)).join(ids, PAIR)
-    forks = _latest(spark, out_dir, "forks").unionByName(
-        merge.merge_forks(nothing, untouched, a.forks, with_origin=True)).join(ids, PAIR)
-    fork_base = a.forks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    forks = forks.join(a.forks.select("repository_id", "fork_full_name", "id"),
-                       ["repository_id", "fork_full_name"], "left").withColumn(
-        "id", F.coalesce("id", new_fork_id(fork_base)))
-    statuses = spark.read.parquet(f"{out_dir}/slices/statuses")
-    statuses = statuses.withColumn("_last", F.max("batch_id").over(Window.partitionBy("run_id"))).filter(
-        F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
-
-    writes = {
-        "repositories": (repos.select(*columns("repositories")), "repositories.parquet"),
-        "raw": (_latest(spark, out_dir, "raw").withColumn("fetch_date", F.to_date("fetched_at_utc")),
-                "raw_api_responses"),
-        "rejects": (_latest(spark, out_dir, "rejects").drop(*PAIR), "quarantine_rejects"),
-        "metadata": (meta.select(*columns("repository_metadata_snapshots")), "repository_metadata_snapshots.parquet"),
-        "forks": (forks.select(*columns("repository_forks")), "repository_forks.parquet"),
-        "statuses": (statuses, "run_statuses"),
-    }
-    for kind, table in merge.KINDS.items():
-        writes[table] = (daily.filter(F.col("kind") == kind).select(*columns(table)), f"{table}.parquet")
-    for kind, table in (("path", "popular_paths_snapshot"), ("referrer", "popular_referrers_snapshot")):
-        writes[table] = (snaps.filter(F.col("kind") == kind).withColumnRenamed("subject", kind)
-                         .select(*columns(table)), f"{table}.parquet")
-    sinks.run_concurrently({
-        name: (lambda df=df, path=path: sinks.write_parquet(
-            df, f"{out}/{path}", ["fetch_date"] if path == "raw_api_responses" else None))
-        for name, (df, path) in writes.items()})
-    final = spark.read.parquet(f"{out}/run_statuses")
-    runs = (a.runs.join(final.select(F.col("run_id").alias("id"), F.col("status").alias("_final")), "id", "left")
-            .withColumn("status", F.coalesce("_final", "status")))
-    sinks.write_parquet(runs.select(*columns("collection_runs")), f"{out}/collection_runs.parquet")
-    return final
+    """Publish the new archive under ``<out_dir>/archive``; returns the final run statuses."""
+    return publish(spark, Archive(spark, base_dir), facts_so_far(spark, out_dir), f"{out_dir}/archive")

@@ -1,7 +1,7 @@
 """Every run's status, kept current while its responses stream in.
 
-A micro-batch leaves only what statuses need: each response without its body (a listing page keeps
-whether it holds a list), the readable daily elements, and the responses with a readable fork. Then
+A micro-batch leaves only what statuses need: each response without its body, the daily elements, and which
+forks were readable. Then
 the statuses of the owners in the batch are worked out again and written. Responses may arrive in any
 order and more than once: copies and superseded attempts are told apart when the facts are read.
 """
@@ -9,25 +9,20 @@ order and more than once: copies and superseded attempts are told apart when the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forgepulse.functions import payload
 from forgepulse.operators import ledger, normalize, responses
 from forgepulse.sources import sinks
 from forgepulse.sources.tables import Archive, use_utc
 from forgepulse.streaming.sources import batch_folder, table_stream
 
-ELEMENT = ("kind", *normalize.DAILY_COLUMNS)
+LOGGED = ("id", "run_id", "owner", "repo", "endpoint", "status_code", "ok", "listed")
 
 
 def _write_facts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    is_list = payload.text_is_list("body") & payload.parse("body").isNotNull()
-    slim = batch.withColumn("body", F.when((F.col("endpoint") == responses.DISCOVERY) & is_list, "[]"))
-    readable = F.col("reason").isNull()
     facts = {
-        "responses": slim.select("id", "run_id", "owner", "repo", "endpoint", "status_code", "body"),
-        "elements": normalize.daily_elements(batch).filter(readable).select(*ELEMENT),
-        "forks": normalize.fork_candidates(batch).filter(readable).select("id", "run_id", "owner").distinct(),
+        "responses": responses.read_log(batch).select(*LOGGED),
+        "elements": normalize.read_daily(batch),
+        "forks": normalize.read_forks(batch).select(*normalize.RESPONSE, "pos", "shaped", "reason"),
     }
     sinks.run_concurrently({name: (lambda df=df, name=name: sinks.write_parquet(
         df, batch_folder(f"{out_dir}/{name}", batch_id))) for name, df in facts.items()})
@@ -40,12 +35,8 @@ def result(spark: SparkSession, a: Archive, runs: DataFrame, out_dir: str, owner
         rows = spark.read.parquet(f"{out_dir}/{name}").drop("batch_id")
         return rows if owners is None else rows.join(owners, "owner", "left_semi")
 
-    seen = facts("responses")
-    valid = responses.counted(seen.filter(F.col("endpoint") != responses.DISCOVERY)).filter("ok").select("id")
-    elements = (facts("elements").dropDuplicates(["kind", "id", "pos"]).join(valid, "id", "left_semi")
-                .withColumn("reason", F.lit(None).cast("string")))
-    forks = facts("forks").join(valid, "id", "left_semi").withColumn("reason", F.lit(None).cast("string"))
-    return ledger.run_ledger(seen, runs, a.repositories, a.views, a.clones, elements, forks)
+    elements, forks = (responses.newest_elements(facts(name)) for name in ("elements", "forks"))
+    return ledger.run_ledger(facts("responses"), runs, a.repositories, a.views, a.clones, elements, forks)
 
 
 def run(spark: SparkSession, a: Archive, runs: DataFrame, landed_paths: list[str], out_dir: str, checkpoint: str,

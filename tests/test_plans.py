@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -45,3 +46,18 @@ def test_per_repository_top_k_limits_before_the_shuffle(spark, data_dir):
 def test_latest_date_is_a_pushed_runtime_filter(spark, data_dir):
     plan = _plan(dashboard.latest_referrers(spark, os.path.join(data_dir, "sf0.01")))
     assert "EqualTo(snapshot_date_utc,ScalarSubquery" in plan
+
+
+@pytest.mark.parametrize("job", [
+    collection.classify_responses, collection.discover_repositories, collection.discovery_snapshots,
+    collection.normalize_views, collection.normalize_clones, collection.normalize_paths, collection.normalize_referrers,
+    collection.normalize_metadata, collection.normalize_forks, collection.repository_attributes, collection.apply_renames,
+    collection.rename_history, collection.recent_failures, collection.endpoint_failure_rates, collection.collection_worklist,
+    collection.detect_changes, collection.run_ledger])
+def test_no_response_body_is_shuffled(job, spark, data_dir):
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled
+    moved = {column.split("#")[0] for columns in shuffled for column in columns.split(", ")}
+    assert not moved & {"body", "response_json", "e", "v"}

@@ -128,9 +128,9 @@ def test_stream_ingest_equals_batch_merge(spark, data_dir, scale):
     _split(a.landed, f"{work}/all", "id", 2, reverse=True)
     inbox = f"{work}/inbox"
     _move_in(f"{work}/all", inbox, ["part-000.parquet"])
-    ingest.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
+    ingest.run(spark, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     _move_in(f"{work}/all", inbox, ["part-001.parquet"])
-    ingest.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
+    ingest.run(spark, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     got = sorted(map(repr, rows_of(ingest.result(spark, base, f"{work}/out"))))
     expected = sorted(map(repr, rows_of(merge.merge_daily_traffic(a.landed, a.repositories, a.views, a.clones))))
     assert got == expected and len(got) > 0
@@ -148,9 +148,9 @@ def test_stream_ingest_archive_equals_daily_ingest(spark, data_dir, scale):
     _split(a.landed, f"{work}/all", "id", 3, reverse=True)
     inbox = f"{work}/inbox"
     _move_in(f"{work}/all", inbox, ["part-000.parquet"])
-    ingest.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
+    ingest.run(spark, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     _move_in(f"{work}/all", inbox, ["part-001.parquet", "part-002.parquet"])
-    ingest.run(spark, base, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
+    ingest.run(spark, inbox, f"{work}/out", f"{work}/checkpoint", max_files=1)
     ingest.finish(spark, base, f"{work}/out")
     stream_dir = f"{work}/out/archive"
     for table in ("traffic_views_daily.parquet", "traffic_clones_daily.parquet", "popular_paths_snapshot.parquet",
@@ -159,5 +159,4 @@ def test_stream_ingest_archive_equals_daily_ingest(spark, data_dir, scale):
                   "run_statuses", "collection_runs.parquet"):
         got = spark.read.parquet(os.path.join(stream_dir, table))
         want = spark.read.parquet(os.path.join(batch_dir, table))
-        cols = [c for c in want.columns if c != "updated_at_utc" or table != "repositories.parquet"]
-        assert sorted(map(repr, rows_of(got.select(*cols)))) == sorted(map(repr, rows_of(want.select(*cols)))), table
+        assert sorted(map(repr, rows_of(got.select(*want.columns)))) == sorted(map(repr, rows_of(want))), table

@@ -64,12 +64,13 @@ def test_latest_referrers_are_table_wide(archive):
 
 
 def test_first_seen_and_highlights(archive):
-    fs = rows_of(snapshots.first_seen(archive["referrers"], archive["repos"], "referrer"))
+    fs = rows_of(snapshots.first_seen(snapshots.source_history(archive["referrers"], "referrer"), archive["repos"], "referrer"))
     assert sorted(fs) == [
         ("acme", "alpha", "forum", "2024-01-14", "2024-01-14", 1, 4, 4, 4, 4),
         ("acme", "alpha", "news", "2024-01-13", "2024-01-14", 2, 9, 3, 14, 5),
         ("acme", "beta", "forum", "2024-01-13", "2024-01-13", 1, 6, 1, 6, 1)]
-    hl = rows_of(snapshots.propagation_highlights(archive["referrers"], archive["paths"], archive["repos"]))
+    hl = rows_of(snapshots.propagation_highlights(
+        snapshots.source_history(archive["referrers"], "referrer"), snapshots.source_history(archive["paths"], "path"), archive["repos"]))
     assert [(r[1], r[2], r[3], r[6]) for r in hl] == [
         ("alpha", "new_referrer", "forum", "2024-01-14"), ("beta", "new_path", "/docs", "2024-01-13")]
 
@@ -106,8 +107,8 @@ def test_rank_numbers_top_k_only(archive):
 
 def test_name_and_owner_filters(archive):
     refs, repos = archive["referrers"], archive["repos"]
-    assert len(rows_of(snapshots.first_seen(refs, repos, "referrer", repo="alpha"))) == 2
-    assert len(rows_of(snapshots.first_seen(refs, repos, "referrer", owner="acme"))) == 3
-    assert rows_of(snapshots.first_seen(refs, repos, "referrer", repo="alpha", owner="someone-else")) == []
+    assert len(rows_of(snapshots.first_seen(snapshots.source_history(refs, "referrer"), repos, "referrer", repo="alpha"))) == 2
+    assert len(rows_of(snapshots.first_seen(snapshots.source_history(refs, "referrer"), repos, "referrer", owner="acme"))) == 3
+    assert rows_of(snapshots.first_seen(snapshots.source_history(refs, "referrer"), repos, "referrer", repo="alpha", owner="someone-else")) == []
     # The latest date is found before the filter: beta has no rows on it.
     assert rows_of(snapshots.latest_snapshot(refs, repos, "referrer", repo="beta")) == []
