@@ -14,7 +14,6 @@ packed as often as they occur.
 
 from __future__ import annotations
 
-import struct
 import zlib
 from collections.abc import Iterator
 from math import ceil
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.columns import attach
-from forgepulse.llm.encoded_words import encoded_words
+from forgepulse.llm.word_parts import word_ids
 from forgepulse.sources import sinks
 
 PIECE = "array<struct<piece int, start long, length long, ids_crc32 long>>"
@@ -33,10 +32,6 @@ SHARD_PIECES = 4096
 ISLANDS, EPOCHS, GENERATIONS = 3, 2, 6
 
 
-def _id_bytes(encoding) -> bytes:
-    return struct.pack(f"<{len(encoding.ids)}I", *encoding.ids)
-
-
 def token_pieces(df: DataFrame, vocabulary: str, capacity: int, text: str = "text") -> DataFrame:
     """A row per piece of each text: ``piece``, ``start``, ``length`` and a checksum of its ids.
 
@@ -45,11 +40,11 @@ def token_pieces(df: DataFrame, vocabulary: str, capacity: int, text: str = "tex
 
     @F.pandas_udf(PIECE)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoded = encoded_words(vocabulary, _id_bytes)
+        encoded = word_ids(vocabulary)
         for batch in batches:
             rows = []
             for text in batch:
-                ids = b"".join(encoded((text or "").encode().split())) + bytes(4)
+                ids = encoded((text or "").encode().split()) + bytes(4)
                 rows.append([{"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                              for k, at in enumerate(range(0, len(ids), 4 * capacity))
                              for part in [ids[at:at + 4 * capacity]]])
@@ -171,19 +166,17 @@ def _pack_shards(items: DataFrame, first: int, shards: int, capacity: int) -> Da
             F.collect_list("best").alias("elites"), F.min_by("best", "fitness").alias("best"))
         islands = met.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
 
-    @F.pandas_udf("array<long>")
-    def places(bins: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([_places(np.asarray(b), np.asarray(n)) for b, n in zip(bins, lengths, strict=True)])
-
-    @F.pandas_udf("long")
-    def emptiest(bins: pd.Series, lengths: pd.Series) -> pd.Series:
-        filled = [np.bincount(b, n) for b, n in zip(bins, lengths, strict=True)]
-        return pd.Series([int(np.where(f > 0, f, np.inf).argmin()) for f in filled], dtype="int64")
-
-    return (met.select("shard", emptiest("best", "lengths").alias("emptiest"), F.explode(F.arrays_zip(
-        "items", "lengths", F.col("best").alias("bins"), places("best", "lengths").alias("places"))).alias("p"))
-        .select(F.col("p.items").alias("_item"), F.col("p.lengths").alias("n"), "shard", F.col("p.bins").alias("bin"),
-                F.col("p.places").alias("place"), (F.col("p.bins") == F.col("emptiest")).alias("rest")))
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                lengths, bins = np.asarray(row.lengths, np.int64), np.asarray(row.best, np.int64)
+                filled = np.bincount(bins, lengths)
+                emptiest = np.where(filled > 0, filled, np.inf).argmin()
+                yield pd.DataFrame({"_item": row.items, "n": lengths, "shard": row.shard, "bin": bins,
+                                    "place": _places(bins, lengths), "rest": bins == emptiest})
+
+    return met.select("shard", "items", "lengths", "best").mapInPandas(
+        place, "_item long, n long, shard long, bin long, place long, rest boolean")
 
 
 def pack(df: DataFrame, capacity: int, length: str = "length") -> DataFrame:

@@ -214,3 +214,18 @@ def test_quality_separates_junk_and_handles_odd_rows(spark, odd_texts, odd_rows,
     assert quality.quality_scores(no_texts, model).count() == 0
     with pytest.raises(ValueError):
         quality.fit_quality(labelled.limit(0))
+
+
+def test_word_parts_give_the_tokenizers_ids(odd_rows):
+    """Made-up words of letters, digits, contractions, accents, special tokens and odd blanks."""
+    import random
+    import struct
+
+    from forgepulse.llm.word_parts import WordIds
+    ids = WordIds(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json"))
+    rng = random.Random(4)
+    signs = "abzAZ019'!.,-<|>sStTreVmLlD_#éÉß×÷İıſŸÅŉΣ北²́ \x1c\x85 \n"
+    made_up = ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 14))) for _ in range(3000)]
+    for text in [*made_up, *(t or "" for _, t in odd_rows)]:
+        data = ids(text.encode().split())
+        assert list(struct.unpack(f"<{len(data) // 4}I", data)) == ids.tokenizer.encode(text, add_special_tokens=False).ids
