@@ -43,8 +43,8 @@ def token_pieces(df: DataFrame, vocabulary: str, capacity: int, text: str = "tex
         encoded = word_ids(vocabulary)
         for batch in batches:
             rows = []
-            for text in batch:
-                ids = encoded((text or "").encode().split()) + bytes(4)
+            for ids in encoded(batch):
+                ids += bytes(4)
                 rows.append([{"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                              for k, at in enumerate(range(0, len(ids), 4 * capacity))
                              for part in [ids[at:at + 4 * capacity]]])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +23,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LETTERS = "a-z\u00df-\u00f6\u00f8-\u017f"
 PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
 PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
-#: Words and parts that a process remembers at most; beyond it, it starts anew. About 50 MB.
-REMEMBERED = 200_000
+#: Words and parts that a process remembers at most; beyond it, it starts anew. About 100 MB.
+REMEMBERED = 400_000
+#: Bytes of texts whose new words are encoded together.
+GROUP_BYTES = 1 << 21
 
 
 class WordIds:
@@ -46,28 +49,34 @@ class WordIds:
     def _whole(self, word: bytes) -> bytes:
         return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __call__(self, words: list[bytes]) -> bytes:
-        """The ids of all words in a row."""
-        known = self.words
-        new = {w for w in words if w not in known}
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set(words)
+    def _learn(self, new: set[bytes]) -> None:
         split = {}
         for w in new:
             word = w.decode()
             if self.splits and PLAIN.fullmatch(word) and "<|" not in word:
                 split[w] = PARTS.findall(word.lower())
             else:
-                known[w] = self._whole(w)
+                self.words[w] = self._whole(w)
         if len(self.parts) > REMEMBERED:
             self.parts.clear()
-        unknown = {p for parts in split.values() for p in parts if p not in self.parts}
-        for batch in batches_by_bytes(unknown):
+        parts = self.parts
+        for batch in batches_by_bytes({p for found in split.values() for p in found if p not in parts}):
             self._encode(batch)
-        for w, parts in split.items():
-            known[w] = self.parts[parts[0]] if len(parts) == 1 else b"".join([self.parts[p] for p in parts])
-        return b"".join([known[w] for w in words])
+        self.words.update((w, parts[found[0]] if len(found) == 1 else b"".join([parts[p] for p in found]))
+                          for w, found in split.items())
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text. Texts of a few megabytes share what it costs to learn new words."""
+        for group in batches_by_bytes(((t or "").encode() for t in texts), GROUP_BYTES):
+            split = [t.split() for t in group]
+            new = set().union(*split).difference(self.words)
+            if new and len(self.words) + len(new) > REMEMBERED:
+                self.words.clear()
+                new = set().union(*split)
+            self._learn(new)
+            known = self.words.__getitem__
+            for words in split:
+                yield b"".join(map(known, words))
 
 
 @lru_cache(maxsize=2)

@@ -226,6 +226,6 @@ def test_word_parts_give_the_tokenizers_ids(odd_rows):
     rng = random.Random(4)
     signs = "abzAZ019'!.,-<|>sStTreVmLlD_#éÉß×÷İıſŸÅŉΣ北²́ \x1c\x85 \n"
     made_up = ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 14))) for _ in range(3000)]
-    for text in [*made_up, *(t or "" for _, t in odd_rows)]:
-        data = ids(text.encode().split())
+    texts = [*made_up, *(t or "" for _, t in odd_rows)]
+    for text, data in zip(texts, ids(texts), strict=True):
         assert list(struct.unpack(f"<{len(data) // 4}I", data)) == ids.tokenizer.encode(text, add_special_tokens=False).ids
