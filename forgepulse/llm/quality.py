@@ -85,6 +85,22 @@ class NeighbourVote:
         return np.where(total > 1e-6, (votes * self.labels[best]).sum(axis=1) / np.maximum(total, 1e-6), mean)
 
 
+def labelled_sample(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                    label: str = "quality", each: int = 1500) -> DataFrame:
+    """At most ``each`` texts of either label, 0 or 1, drawn by a hash of their content.
+
+    Keys and hashes are joined and drawn first, and only the drawn texts are fetched, so no text is shuffled
+    for the sake of its label.
+    """
+    order = F.xxhash64(F.col(f"`{text}`").cast("string"))
+    known = labels.select(F.col(f"`{key}`").alias("_key"), F.col(f"`{label}`").cast("int").alias(label))
+    hashes = texts.select(F.col(f"`{key}`").alias("_key"), order.alias("_order")).join(known, "_key").checkpoint()
+    zeros, ones = (hashes.where(F.col(label) == value).orderBy("_order", "_key").limit(each) for value in (0, 1))
+    drawn = F.broadcast(zeros.unionByName(ones))
+    rows = texts.select(F.col(f"`{key}`").alias("_key"), F.col(f"`{text}`").alias(text), order.alias("_order"))
+    return rows.join(drawn, ["_key", "_order"]).dropDuplicates(["_key", "_order", label]).select(text, label)
+
+
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", each: int = 1500,
                 dimensions: int = 48, neighbours: int = 25) -> NeighbourVote:
     """Fit on at most ``each`` texts of either label, drawn by a hash of their content.

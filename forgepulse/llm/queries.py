@@ -71,7 +71,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, folder: str) -> quality.NeighbourVote:
     """Fitted on labelled documents but for a fifth by checksum of the id, which stays held out."""
     labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
-    return quality.fit_quality(texts(spark, folder).join(labels, "doc_id"))
+    return quality.fit_quality(quality.labelled_sample(texts(spark, folder), labels))
 
 
 def held_out():

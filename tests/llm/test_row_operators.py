@@ -7,7 +7,7 @@ import re
 from hashlib import sha256
 
 import pytest
-from forgepulse.llm import html_text, licenses, personal_data, quality, repetition, token_counts
+from forgepulse.llm import html_text, licenses, personal_data, quality, queries, repetition, token_counts
 from pyspark.sql import functions as F
 
 BYTE_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -216,6 +216,27 @@ def test_quality_separates_junk_and_handles_odd_rows(spark, odd_texts, odd_rows,
         quality.fit_quality(labelled.limit(0))
 
 
+def test_sample_is_bounded_and_of_labelled_texts(spark, odd_texts):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 15)] + [(4, 0), (99, 1), (15, None), (None, 1)], "doc_id long, quality int")
+    texts = {r["doc_id"]: r["text"] for r in odd_texts.collect()}
+    got = [(r["text"], r["quality"]) for r in quality.labelled_sample(odd_texts, labels, each=4).collect()]
+    assert sorted(q for _, q in got) == [0] * 4 + [1] * 4
+    assert set(got) <= {(texts[i], i % 2) for i in range(1, 15)}
+    assert quality.labelled_sample(odd_texts, labels).count() == 14  # the repeated row and label count once
+    plan = quality.labelled_sample(odd_texts, labels)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+
+
+def test_held_out_labels_are_predicted(spark, data_dir):
+    """Learnt from four fifths of the labels, the scores tell good from bad texts among the others."""
+    folder = os.path.join(data_dir, "sf0.1")
+    scored = queries.document_quality(spark, folder).where("held_out")
+    judged = scored.join(queries.table(spark, folder, "labels"), "doc_id").where("quality is not null")
+    good, kept, bad, rejected = judged.selectExpr(
+        "count_if(quality = 1)", "count_if(quality = 1 and predicted = 1)", "count_if(quality = 0)", "count_if(quality = 0 and predicted = 0)").first()
+    assert good and bad and bad > 100 and kept >= 0.99 * good and rejected >= 0.8 * bad
+
+
 def test_word_parts_give_the_tokenizers_ids(odd_rows):
     """Made-up words of letters, digits, contractions, accents, special tokens and odd blanks."""
     import random
