@@ -47,8 +47,10 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 #: Marks of a new line and of an empty line between blocks, until a text's marks are settled.
 LINE, GAP = "\x01", "\x02"
-MARKS = re.compile(f"(?: *[{LINE}{GAP}])+")
+MARKS = re.compile(f"(?<! )(?: *[{LINE}{GAP}])+")
 GROUPS = {"table", "thead", "tbody", "tfoot"}
+#: List items nested deeper than this are indented no further.
+INDENTED = 20
 #: Wider cells wrap if others follow in their row. Only a longer word makes a column wider.
 CELL_WIDTH = 40
 
@@ -68,6 +70,19 @@ class Renderer(HTMLParser):
         self.open = [Element("", True)]
         self.names: dict[str, int] = {}
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections other than CDATA are comments up to the next bracket, as browsers read them."""
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self._or_end(self.parse_bogus_comment(i, 0))
+        return super().parse_html_declaration(i)
+
+    def parse_starttag(self, i: int) -> int:
+        return self._or_end(super().parse_starttag(i))
+
+    def _or_end(self, end: int) -> int:
+        """A page is fed whole, so a tag or comment that isn't finished runs to its end and isn't shown."""
+        return len(self.rawdata) if end < 0 else end
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close()
@@ -150,7 +165,10 @@ class Renderer(HTMLParser):
         elif e.tag == "li":
             mark = f"{parent.number}. " if parent.number else "- "
             parent.number += bool(parent.number)
-            self._add_block(parent, mark + tidy(text).replace("\n", "\n" + " " * len(mark)), LINE)
+            text = tidy(text)
+            if self.names["li"] < INDENTED:
+                text = text.replace("\n", "\n" + " " * len(mark))
+            self._add_block(parent, mark + text, LINE)
         elif e.tag == "pre":
             self._add_block(parent, text.strip("\n"), GAP)
         elif parent.drawing and not e.drawing:

@@ -250,3 +250,20 @@ def test_word_parts_give_the_tokenizers_ids(odd_rows):
     texts = [*made_up, *(t or "" for _, t in odd_rows)]
     for text, data in zip(texts, ids(texts), strict=True):
         assert list(struct.unpack(f"<{len(data) // 4}I", data)) == ids.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_any_markup_ends_soon():
+    """Made-up broken pages: unknown marked sections, deep nesting, unfinished tags, random markup."""
+    import random
+    import time
+    began = time.process_time()
+    assert html_text.visible_text("a<![foo[x]]>b") == "ab" and html_text.visible_text("<![ x]>y") == "y"
+    assert html_text.visible_text("<ul><li>x" * 400).count("x") == 400
+    assert html_text.visible_text("text " + "<a " * 20_000) == "text"
+    assert html_text.visible_text("text " + "<a b='" * 20_001 + ">") == "text"
+    rng = random.Random(2)
+    pieces = ["<![", "<!", "<!--", "-->", "]]>", "<![CDATA[", "<ul>", "<li>", "</li>", "<table>", "<td>", "<tr>", "</table>", "<p", ">", "'", '"',
+              "=", "<svg>", "</", "<?", "&", "&#x", ";", "text", " ", "\n", "<script>", "</script>", "<pre>", "<title>", "<head>", "\x01"]
+    for _ in range(3000):
+        assert isinstance(html_text.visible_text("".join(rng.choices(pieces, k=rng.randrange(1, 30)))), str)
+    assert time.process_time() - began < 20
