@@ -92,6 +92,12 @@ def integer(v: Column, path: str) -> Column:
     )
 
 
+def json_integer(v: Column, path: str) -> Column:
+    """A JSON integer; NULL for anything else, digit strings included."""
+    value = field(v, path)
+    return F.when(kind(value).isin(*_INTEGRAL), F.try_variant_get(value, "$", "bigint"))
+
+
 def flag(v: Column, path: str) -> Column:
     """A flag with JSON truthiness: missing, null, false, 0 and "" are false."""
     value = field(v, path)

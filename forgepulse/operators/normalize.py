@@ -160,6 +160,12 @@ def read_objects(landed: DataFrame) -> DataFrame:
     return _objects(landed).select(*RESPONSE, "pos", "has_body", F.col("e").isNotNull().alias("shaped"), *object_fields(F.col("e")))
 
 
+def read_identities(landed: DataFrame) -> DataFrame:
+    """The upstream id in each ``repo`` response's object, null unless it is a JSON integer."""
+    return _objects(landed).select(*RESPONSE, "pos", F.col("e").isNotNull().alias("shaped"),
+                                   payload.json_integer(F.col("e"), "$.id").alias("upstream_id"))
+
+
 def read_forks(landed: DataFrame) -> DataFrame:
     """Elements of ``forks`` bodies (a JSON list of fork objects)."""
     e = F.col("e")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators import audit, discovery, ledger, merge, normalize, registry, responses
+from forgepulse.operators import audit, discovery, history, ledger, merge, normalize, registry, responses
 from forgepulse.sources import sinks
 from forgepulse.sources.schemas import columns
 from forgepulse.sources.tables import Archive
@@ -221,3 +221,23 @@ def archive_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None
     tables = {name: a.table(name) for name in audit.KEYS}
     out = sinks.fresh_location(spark, "archive_audit", out_dir)
     return audit.audit_counts(tables, sinks.materialize(audit.offending_rows(tables), spark, out))
+
+
+def continuous_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one daily history per upstream repository across its renames, views and clones together.
+
+    Writes whose name never had a known upstream id are set aside in ``unplaced``.
+    """
+    a = Archive(spark, base_dir)
+    out = sinks.fresh_location(spark, "continuous_history", out_dir)
+    writes = history.identified_writes(a.landed, a.repositories, a.views, a.clones).checkpoint()
+    unplaced = writes.filter(F.col("upstream_id").isNull()).drop("upstream_id", "rank")
+    sinks.write_parquet(unplaced, f"{out}/unplaced")
+    return sinks.materialize(history.continuous_history(writes), spark, f"{out}/history")
+
+
+def history_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which days of each repository's traffic history are final, partial or uncovered."""
+    a = Archive(spark, base_dir)
+    landed = a.landed.unionByName(a.table("catchup_responses"))
+    return history.history_coverage(landed, a.repositories, a.runs, a.views, a.clones)

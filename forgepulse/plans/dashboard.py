@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.operators import catalog, events, promotion, sketches, snapshots, traffic
+from forgepulse.operators import catalog, events, growth, promotion, sketches, snapshots, traffic
 from forgepulse.plans import settings
 from forgepulse.sources.tables import Archive
 
@@ -250,3 +250,22 @@ def spike_investigation(spark: SparkSession, base_dir: str) -> DataFrame:
     a = Archive(spark, base_dir)
     return promotion.spike_investigation(a.repositories, a.views, a.clones, a.events, a.referrers, a.paths, a.forks,
                                          a.metadata)
+
+
+def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each repository's attention turned into, month by month."""
+    a = Archive(spark, base_dir)
+    histories = [snapshots.archived_history(a, kind) for kind in ("referrer", "path")]
+    return growth.monthly_growth(a.repositories, a.views, a.clones, a.metadata, a.forks, *histories, a.events)
+
+
+def traffic_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each repository's views came from, without counting overlapping snapshots twice."""
+    a = Archive(spark, base_dir)
+    return growth.traffic_attribution(a.repositories, a.referrers, a.views, a.events)
+
+
+def referrer_path_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which referrers bring visitors to which pages."""
+    a = Archive(spark, base_dir)
+    return growth.referrer_path_correlation(a.repositories, a.referrers, a.paths)
