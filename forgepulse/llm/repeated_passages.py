@@ -1,13 +1,20 @@
 """Long passages that repeat within or across texts, removed but for their first occurrence.
 
-Only anchors are looked at first: of all k-mers in each stretch of ``window`` words the one with the
-least hash, so equal stretches have equal anchors. A stretch whose anchor occurs once can't repeat. The
-other stretches are hashed whole, and the least source coordinate of each (id, then place) tells which
-occurrence came first. All later ones go.
+Every stretch of ``window`` words is an edge of a de Bruijn graph. An edge has an anchor: of its k-mers
+the one with the least hash, so equal edges have equal anchors, and consecutive edges with one anchor form
+a path. The graph shrinks in steps, each of which leaves less to compare:
+
+1. An anchor that occurs once has no repeated edges.
+2. Of other anchors, equal paths merge into one, which keeps its first source coordinate (id, then place).
+3. An anchor with a single path doesn't branch: all its edges occur first where the path does.
+4. Only where an anchor branches are the edges of its paths told apart, by their own first coordinates.
+
+A join brings these coordinates back to their texts; every other occurrence of a repeated edge goes.
 
 Every shuffle sums or takes minima before it sends, so a passage that stands in a third of all texts
-is a row per task. Null and empty texts have no words. Rows that agree in id and text count as one
-text; texts that share an id are told apart by their content.
+is a row per task. Paths and edges are equal if two 64-bit hashes agree, those of the anchor and of all
+words. Null and empty texts have no words. Rows that agree in id and text count as one text; texts that
+share an id are told apart by their content.
 """
 
 from __future__ import annotations
@@ -16,38 +23,69 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.columns import attach
-from forgepulse.llm.word_hashes import gram_hashes, word_hashes
+from forgepulse.llm.word_hashes import MULTIPLIER, gram_hashes, scrambled, word_hashes
 
 WINDOW, ANCHOR = 20, 6
 FIELDS = ["n_words", "n_removed", "kept_text"]
+LOW = np.uint64(0xFFFFFFFF)
 
 
 def anchor_places(words: np.ndarray, window: int) -> np.ndarray:
-    """For each window of words, where its anchor stands: the leftmost k-mer of least hash."""
+    """For each window of words, where its anchor stands: the leftmost k-mer of least hash.
+
+    The upper half of each number is the hash, the lower one the place, so that minima give both.
+    """
     grams = gram_hashes(words, ANCHOR)
     span = window - ANCHOR + 1
     if len(grams) < span:
         return np.zeros(0, np.int64)
-    return sliding_window_view(grams, span).argmin(axis=1) + np.arange(len(grams) - span + 1)
+    least, width = (grams & ~LOW) | np.arange(len(grams), dtype=np.uint64), 1
+    while width < span:
+        step = min(width, span - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return (least & LOW).astype(np.int64)
 
 
-def _signed(values: np.ndarray) -> list[int]:
-    return values.view(np.int64).tolist()
+def hashes_at(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that ``gram_hashes`` gives, only for the grams at ``starts``."""
+    total = np.zeros(len(starts), np.uint64)
+    for j in range(size):
+        total = total * MULTIPLIER + words[starts + j]
+    return scrambled(total)
 
 
-def _candidates(text: str | None, unique, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's words, and the starts of windows whose anchor occurs elsewhere too."""
+def repeated_paths(text: str | None, unique, window: int) -> tuple[np.ndarray, ...]:
+    """A text's word hashes, and the anchor, first and last edge of each path whose anchor isn't ``unique``."""
     words = word_hashes(text)
     places = anchor_places(words, window)
+    first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]][:len(places)])
+    last = np.r_[first[1:], len(places)][:len(first)] - 1
     alone = np.zeros(len(words) + 1, bool)
     if unique is not None:
         alone[np.asarray(unique, np.int64)] = True
-    return words, np.flatnonzero(~alone[places])
+    shared = ~alone[places[first]]
+    return words, places[first][shared], first[shared], last[shared]
+
+
+def spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All edges from each path's first to its last, and the number of the path each belongs to."""
+    sizes = last - first + 1
+    path = np.repeat(np.arange(len(first)), sizes)
+    return np.arange(len(path)) - (np.cumsum(sizes) - sizes)[path] + first[path], path
+
+
+def _lists(rows: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pa.Array:
+    """One list of structs per text, from its columns; the last column is a place."""
+    ends = np.cumsum([0, *[len(r[0]) for r in rows]]).astype(np.int32)
+    columns = [np.concatenate(c) for c in zip(*rows, strict=True)] or [np.zeros(0, np.int64)] * len(names)
+    columns = [pa.array(c.view(np.int64)) for c in columns[:-1]] + [pa.array(columns[-1].astype(np.int32))]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, list(names)))
 
 
 def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -55,49 +93,59 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
     """``df`` with ``n_words``, ``n_removed`` and ``kept_text``: the words that no repeated window
     covers, joined by blanks. digest: give ``kept_sha256`` instead of the text."""
 
-    @F.pandas_udf("array<struct<anchor long, at int>>")
-    def anchors(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<struct<anchor: long, at: int>>")
+    def anchors(texts: pa.Array) -> pa.Array:
         rows = []
-        for t in texts:
+        for t in texts.to_pylist():
             words = word_hashes(t)
-            at = np.unique(anchor_places(words, window))
-            found = gram_hashes(words, ANCHOR)[at] if len(at) else at.view(np.uint64)
-            rows.append([{"anchor": h, "at": p} for h, p in zip(_signed(found), at.tolist(), strict=True)])
-        return pd.Series(rows)
+            places = anchor_places(words, window)
+            at = places[np.r_[True, places[1:] != places[:-1]][:len(places)]]
+            rows.append((hashes_at(words, at, ANCHOR), at))
+        return _lists(rows, ("anchor", "at"))
 
-    @F.pandas_udf("array<struct<stretch long, at int>>")
-    def stretches(texts: pd.Series, unique: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<struct<anchor: long, path: long, at: int>>")
+    def paths(texts: pa.Array, unique: pa.Array) -> pa.Array:
         rows = []
-        for t, alone in zip(texts, unique, strict=True):
-            words, starts = _candidates(t, alone, window)
-            found = gram_hashes(words, window)[starts] if len(starts) else starts.view(np.uint64)
-            rows.append([{"stretch": h, "at": p} for h, p in zip(_signed(found), starts.tolist(), strict=True)])
-        return pd.Series(rows)
+        for t, alone in zip(texts.to_pylist(), unique.to_pylist(), strict=True):
+            words, anchor, first, last = repeated_paths(t, alone, window)
+            ends = hashes_at(words, first, window) * MULTIPLIER + hashes_at(words, last, window)
+            rows.append((hashes_at(words, anchor, ANCHOR), scrambled(ends + (last - first).astype(np.uint64)), first))
+        return _lists(rows, ("anchor", "path", "at"))
+
+    @F.arrow_udf("array<struct<anchor: long, edge: long, at: int>>")
+    def edges(texts: pa.Array, unique: pa.Array, branching: pa.Array) -> pa.Array:
+        rows = []
+        for t, alone, starts in zip(texts.to_pylist(), unique.to_pylist(), branching.to_pylist(), strict=True):
+            words, anchor, first, last = repeated_paths(t if starts else None, alone if starts else None, window)
+            chosen = np.isin(first, starts or [])
+            at, path = spread(first[chosen], last[chosen])
+            rows.append((hashes_at(words, anchor[chosen], ANCHOR)[path], hashes_at(words, at, window), at))
+        return _lists(rows, ("anchor", "edge", "at"))
 
-    last = "kept_sha256" if digest else "kept_text"
+    last_field = "kept_sha256" if digest else "kept_text"
 
-    @F.pandas_udf(f"n_words long, n_removed long, {last} string")
-    def kept(texts: pd.Series, unique: pd.Series, first: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf(f"n_words long, n_removed long, {last_field} string")
+    def kept(texts: pd.Series, unique: pd.Series, whole: pd.Series, originals: pd.Series) -> pd.DataFrame:
         rows = []
-        for t, alone, originals in zip(texts, unique, first, strict=True):
-            _, starts = _candidates(t, alone, window)
+        for t, alone, starts, places in zip(texts, unique, whole, originals, strict=True):
+            _, _, first, last = repeated_paths(t, alone, window)
             words = (t or "").encode().split()
             later = np.zeros(len(words) + 1, np.int64)
-            later[starts] = 1
-            if originals is not None:
-                later[np.asarray(originals, np.int64)] = 0
+            if starts is not None:
+                others = ~np.isin(first, np.asarray(starts, np.int64))
+                first, last = first[others], last[others]
+            later[spread(first, last)[0]] = 1
+            if places is not None:
+                later[np.asarray(places, np.int64)] = 0
             covered = np.cumsum(later - np.r_[np.zeros(window, np.int64), later][:len(later)])[:-1] > 0
             left = b" ".join([w for w, gone in zip(words, covered.tolist(), strict=True) if not gone])
             rows.append((len(words), int(covered.sum()), sha256(left).hexdigest() if digest else left.decode()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", last])
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", last_field])
 
-    taken = {*FIELDS, last}
-    texts = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken],
-                      F.hash(F.col(f"`{text}`")).alias("_text"))
+    taken = {*FIELDS, last_field}
+    body = F.col(f"`{text}`")
+    texts = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken], F.hash(body).alias("_text"))
     source = [id, "_text"]
-    unique = (texts.select(*source, F.inline(anchors(F.col(f"`{text}`"))))
-              .groupBy("anchor").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in (*source, "at")])
-              .where("n = 1").groupBy(*source).agg(F.collect_list("at").alias("_unique")))
 
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
         """Each text with its row of ``right``, null ids included."""
@@ -105,10 +153,21 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
         on = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in source]
         return left.join(right, on, "left").drop(*[f"{c}_" for c in source])
 
-    paths = meet(texts, unique)
-    first = (paths.select(*source, F.inline(stretches(F.col(f"`{text}`"), "_unique")))
-             .groupBy("stretch").agg(F.min(F.struct(*source, "at")).alias("first")).select("first.*")
-             .groupBy(*source).agg(F.collect_list("at").alias("_first")))
-    joined = meet(paths, first)
-    return attach(joined, kept(F.col(f"`{text}`"), "_unique", "_first"), ["n_words", "n_removed", last]).drop(
-        "_text", "_unique", "_first")
+    def first_places(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.min(F.struct(*source, "at")).alias("first"))
+
+    unique = (texts.select(*source, F.inline(anchors(body)))
+              .groupBy("anchor").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in (*source, "at")])
+              .where("n = 1").groupBy(*source).agg(F.collect_list("at").alias("_unique")))
+    known = meet(texts, unique)
+    merged = first_places(known.select(*source, F.inline(paths(body, "_unique"))), "anchor", "path")
+    branches = merged.groupBy("anchor").agg((F.count("*") > 1).alias("branches"))
+    compact = merged.join(branches, "anchor").select("first.*", "branches").groupBy(*source).agg(
+        F.collect_list(F.when(~F.col("branches"), F.col("at"))).alias("_whole"),
+        F.collect_list(F.when(F.col("branches"), F.col("at"))).alias("_branching"))
+    known = meet(known, compact)
+    first = (first_places(known.select(*source, F.inline(edges(body, "_unique", "_branching"))), "anchor", "edge")
+             .select("first.*").groupBy(*source).agg(F.collect_list("at").alias("_first")))
+    found = kept(body, "_unique", "_whole", "_first")
+    return attach(meet(known, first), found, ["n_words", "n_removed", last_field]).drop(
+        "_text", "_unique", "_whole", "_branching", "_first")

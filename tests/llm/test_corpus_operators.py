@@ -134,6 +134,23 @@ def test_repeated_passages_match_plain_rules(spark, odd_rows, odd_texts, no_text
         [tuple(r) for r in documents.collect()])
 
 
+def test_passages_that_branch_and_meet_again_match_plain_rules(spark):
+    rng, shared = random.Random(11), [prose(90 + k, 45).split() for k in range(4)]
+    rows = []
+    for doc_id in range(60):
+        words = []
+        for _ in range(rng.randrange(5)):
+            passage = rng.choice(shared)
+            start = rng.randrange(20)
+            words += passage[start:start + rng.randrange(8, 45)] + [f"own{rng.randrange(3)}"] * rng.randrange(3)
+        rows.append((doc_id, " ".join(words)))
+    rows.append((60, "again " * 70))
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), digest=True).collect()
+    expected = plain_removal(rows)
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in got} == expected
+    assert sum(removed > 0 for _, removed, _ in expected.values()) > 20
+
+
 def classes_of(df) -> set[frozenset]:
     members = defaultdict(set)
     for r in df.collect():
