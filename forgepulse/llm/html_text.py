@@ -3,7 +3,9 @@
 A tree builder reads the tags, adds the end tags that pages leave out and skips what isn't shown.
 Each element is rendered when it closes, from what its children left: blocks stand on lines of their
 own, paragraphs and headings apart, list items get marks and indents, and the cells of a table line
-up in columns. All visible text is kept, navigation and footers included.
+up in columns. Where a cell holds several blocks, a list or a table, as on pages laid out with tables,
+the row's cells follow each other, each with its own layout. All visible text is kept, navigation and
+footers included.
 
 A null page gives null, an empty one an empty text. Broken markup never fails; what is open at the
 end closes there.
@@ -48,7 +50,10 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 #: Marks of a new line and of an empty line between blocks, until a text's marks are settled.
 LINE, GAP = "\x01", "\x02"
 MARKS = re.compile(f"(?<! )(?: *[{LINE}{GAP}])+")
+BETWEEN_BLOCKS = re.compile(f"[^ \n{LINE}{GAP}][ \n]*[{LINE}{GAP}][ \n{LINE}{GAP}]*[^ \n{LINE}{GAP}]")
 GROUPS = {"table", "thead", "tbody", "tfoot"}
+#: Elements whose lines keep their places, also within the cells of a table.
+LAID_OUT = {"table", "li", "pre"}
 #: List items nested deeper than this are indented no further.
 INDENTED = 20
 #: Wider cells wrap if others follow in their row. Only a longer word makes a column wider.
@@ -56,10 +61,11 @@ CELL_WIDTH = 40
 
 
 class Element:
-    __slots__ = ("tag", "shown", "drawing", "parts", "rows", "number")
+    __slots__ = ("tag", "shown", "drawing", "parts", "rows", "number", "tall")
 
     def __init__(self, tag: str, shown: bool, drawing: bool = False):
         self.tag, self.shown, self.drawing, self.parts, self.rows, self.number = tag, shown, drawing, [], [], 0
+        self.tall = False
 
 
 class Renderer(HTMLParser):
@@ -153,15 +159,18 @@ class Renderer(HTMLParser):
             return e.tag
         text = "".join(e.parts)
         if e.tag in ("td", "th") and parent.tag in GROUPS | {"tr"}:
-            parent.rows.append(" ".join(tidy(text).split()))
-        elif e.tag == "tr" and parent.tag in GROUPS:
+            text = tidy(text) if e.tall or BETWEEN_BLOCKS.search(text) else " ".join(tidy(text).split())
+            parent.rows.append(text)
+            return e.tag
+        if e.tag == "tr" and parent.tag in GROUPS:
             parent.rows.append(e.rows)
             parent.parts += [text] * bool(tidy(text))
         elif e.tag in ("tbody", "thead", "tfoot") and parent.tag == "table":
             parent.rows += e.rows
             parent.parts += [text] * bool(tidy(text))
         elif e.tag == "table":
-            self._add_block(parent, "\n".join(filter(None, (tidy(text), _table(e.rows)))), GAP)
+            text = "\n".join(filter(None, (tidy(text), _table(e.rows))))
+            self._add_block(parent, text, GAP)
         elif e.tag == "li":
             mark = f"{parent.number}. " if parent.number else "- "
             parent.number += bool(parent.number)
@@ -180,6 +189,7 @@ class Renderer(HTMLParser):
             parent.parts += [text] * bool(text)
             if e.rows:  # rows outside a table
                 self._add_block(parent, _table(e.rows), LINE)
+        parent.tall |= e.tall or e.tag in LAID_OUT and "\n" in text
         return e.tag
 
     def text(self) -> str:
@@ -190,11 +200,14 @@ class Renderer(HTMLParser):
 
 
 def _table(rows: list) -> str:
-    """Rows of cells with the columns lined up."""
+    """Rows of cells with the columns lined up. Cells of a row with several lines in one follow each other."""
     rows = [row if isinstance(row, list) else [row] for row in rows]
     widths: list[int] = []
     laid_out = []
     for row in rows:
+        if any("\n" in cell for cell in row):
+            laid_out += [[line] for cell in row if cell for line in cell.split("\n")]
+            continue
         widths += [0] * (len(row) - len(widths))
         cells = [[cell] if len(cell) <= CELL_WIDTH else
                  wrap(cell, CELL_WIDTH, break_long_words=False, break_on_hyphens=False) for cell in row[:-1]]

@@ -112,12 +112,14 @@ def _block(texts: list[str], window: int, max_fraction: float, max_repeat: int)
     return out
 
 
-def repetition_rules(df: DataFrame, text: str = "text", window: int = 8, max_fraction: float = 0.3,
+def repetition_rules(df: DataFrame, text: str = "text", window: int = 8, max_fraction: float = 0.12,
                      max_repeat: int = 200) -> DataFrame:
     """``df`` with the repetition figures of each text and whether the text is ``kept``.
 
     window: words that a repeated substring has at least. max_fraction: largest share of a text's
-    words that maximal repeats may cover. max_repeat: words that the longest repeat may have.
+words that maximal repeats may cover; the default is the limit that the published rules of the Gopher
+    corpus set for repeated phrases of eight words. max_repeat: words that the longest repeat may have.
+: words that the longest repeat may have.
     """
     from forgepulse.llm.columns import attach
 

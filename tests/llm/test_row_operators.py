@@ -10,6 +10,8 @@ import pytest
 from forgepulse.llm import html_text, licenses, personal_data, quality, queries, repetition, token_counts
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import prose
+
 BYTE_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
@@ -267,3 +269,21 @@ def test_any_markup_ends_soon():
     for _ in range(3000):
         assert isinstance(html_text.visible_text("".join(rng.choices(pieces, k=rng.randrange(1, 30)))), str)
     assert time.process_time() - began < 20
+
+
+def test_cells_keep_their_blocks_lists_and_tables():
+    page = ("<table><tr><td><ul><li>Home<li>About</ul><td><h1>News</h1><p>First story.</p><p>Second<br>story.</p>"
+            "<table><tr><td>a<td>10<tr><td>bcd<td>2</table></table>")
+    assert html_text.visible_text(page) == (
+        "- Home\n- About\nNews\n\nFirst story.\n\nSecond\nstory.\n\na    10\nbcd  2")
+    assert html_text.visible_text("<table><tr><td><p>New<br>York</p><td>1<tr><td>Rome<td>2</table>") == "New York  1\nRome      2"
+    assert html_text.visible_text("<table><tr><td><pre>if a:\n  b</pre><td>code</table>") == "if a:\n  b\ncode"
+    assert html_text.visible_text("<table><tr><td>x" * 300).split() == ["x"] * 300
+
+
+def test_repeated_phrases_reject_texts_that_pass_the_base_rule(spark):
+    phrase = prose(70, 20)
+    rows = [(1, f"{phrase} {prose(71, 160)} {phrase}"), (2, f"{phrase} {prose(72, 400)} {phrase}")]
+    got = repetition.repetition_rules(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(r) for r in got.select("doc_id", "base_failed", "kept").orderBy("doc_id").collect()] == [
+        (1, False, False), (2, False, True)]
