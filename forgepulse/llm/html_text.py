@@ -54,7 +54,7 @@ BETWEEN_BLOCKS = re.compile(f"[^ \n{LINE}{GAP}][ \n]*[{LINE}{GAP}][ \n{LINE}{GAP
 GROUPS = {"table", "thead", "tbody", "tfoot"}
 #: Elements whose lines keep their places, also within the cells of a table.
 LAID_OUT = {"table", "li", "pre"}
-#: List items nested deeper than this are indented no further.
+#: List items nested deeper than this are indented no further, and cells of tables nested deeper are a line each.
 INDENTED = 20
 #: Wider cells wrap if others follow in their row. Only a longer word makes a column wider.
 CELL_WIDTH = 40
@@ -159,8 +159,8 @@ class Renderer(HTMLParser):
             return e.tag
         text = "".join(e.parts)
         if e.tag in ("td", "th") and parent.tag in GROUPS | {"tr"}:
-            text = tidy(text) if e.tall or BETWEEN_BLOCKS.search(text) else " ".join(tidy(text).split())
-            parent.rows.append(text)
+            tall = self.names.get("table", 0) <= INDENTED and (e.tall or BETWEEN_BLOCKS.search(text))
+            parent.rows.append(tidy(text) if tall else " ".join(tidy(text).split()))
             return e.tag
         if e.tag == "tr" and parent.tag in GROUPS:
             parent.rows.append(e.rows)
