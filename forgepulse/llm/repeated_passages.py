@@ -25,6 +25,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,11 +91,25 @@ def _places(found) -> np.ndarray:
     return NOWHERE if found is None else np.asarray(found, np.int64)
 
 
+def plain(packed: bytes | None) -> str | None:
+    return None if packed is None else zstandard.ZstdDecompressor().decompress(packed).decode()
+
+
 def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW,
                    digest: bool = False) -> DataFrame:
     """``df`` with ``n_words``, ``n_removed`` and ``kept_text``: the words that no repeated window
     covers, joined by blanks. digest: give ``kept_sha256`` instead of the text."""
 
+    @F.pandas_udf("binary")
+    def compressed(texts: pd.Series) -> pd.Series:
+        """Texts as they travel: whole ones are a large part of what the shuffles move."""
+        pack = zstandard.ZstdCompressor().compress
+        return pd.Series([None if t is None else pack(t.encode()) for t in texts], dtype=object)
+
+    @F.pandas_udf("string")
+    def restored(texts: pd.Series) -> pd.Series:
+        return pd.Series([plain(t) for t in texts], dtype=object)
+
     @F.arrow_udf("array<struct<anchor: long, path: long, at: long>>")
     def all_paths(texts: pa.Array) -> pa.Array:
         sizes, columns = [], ([], [], [])
@@ -113,7 +128,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
         edges: as the least of its copies, it takes theirs away."""
         sizes, columns, lengths, edges = [], ([], [], []), [], []
         for t, single, leads in zip(texts.to_pylist(), alone.to_pylist(), leading.to_pylist(), strict=True):
-            words = Passages(t)
+            words = Passages(plain(t))
             first, end, anchor = words.paths(window)
             shared = ~np.isin(first, _places(single))
             first, end, anchor = first[shared], end[shared], anchor[shared]
@@ -134,6 +149,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
     def kept(texts: pd.Series, alone: pd.Series, leading: pd.Series, originals: pd.Series) -> pd.DataFrame:
         rows = []
         for t, single, leads, firsts in zip(texts, alone, leading, originals, strict=True):
+            t = plain(t)
             first, end, _ = Passages(t).paths(window)
             words = (t or "").encode().split()
             later = np.zeros(len(words) + 1, np.int64)
@@ -161,12 +177,12 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window
                 .where("low = high").select("first.*", "n").groupBy(*source)
                 .agg(F.collect_list(F.when(F.col("n") == 1, F.col("at"))).alias("_alone"),
                      F.collect_list(F.when(F.col("n") > 1, F.col("at"))).alias("_leading")))
-    known = meet(texts, straight)
+    known = meet(texts.withColumn(text, compressed(body)), straight)
     merged = (known.select(*source, F.inline(open_paths(body, "_alone", "_leading"))).groupBy("anchor", "path")
               .agg(F.min(F.struct(*source, "at", "edges")).alias("first")).select("anchor", "first.*"))
     first = (merged.select("anchor", *source, "at", F.posexplode("edges").alias("step", "edge"))
              .groupBy("anchor", "edge").agg(F.min(F.struct(*source, (F.col("at") + F.col("step")).alias("at"))).alias("first"))
              .select("first.*").groupBy(*source).agg(F.collect_list("at").alias("_first")))
     found = kept(body, "_alone", "_leading", "_first")
-    return attach(meet(known, first), found, ["n_words", "n_removed", last_field]).drop(
+    return attach(meet(known, first), found, ["n_words", "n_removed", last_field]).withColumn(text, restored(body)).drop(
         "_text", "_alone", "_leading", "_first")
