@@ -84,7 +84,7 @@ def publish(spark: SparkSession, a: Archive, facts: Facts, out: str) -> DataFram
     forks = forks.join(a.forks.select("repository_id", "fork_full_name", "id"), ["repository_id", "fork_full_name"],
                        "left").withColumn("id", F.coalesce("id", new_fork_id(base)))
     raw = responses.archive_responses(facts.log).withColumn("fetch_date", F.to_date("fetched_at_utc"))
-    rejects = normalize.quarantine_rejects(None, [found.daily, found.paths, found.referrers, found.forks, found.metadata])
+    rejects = normalize.quarantine_rejects(None, [facts.daily, facts.paths, facts.referrers, facts.forks, facts.metadata])
     statuses = ledger.run_statuses(facts.log, a.runs, a.repositories, a.views, a.clones, found.daily, found.forks)
     writes |= {
         "history": lambda: sinks.write_parquet(history, f"{out}/source_history.parquet"),

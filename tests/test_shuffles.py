@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from forgepulse.operators import merge, responses
+from forgepulse.operators import merge, normalize, responses
 from forgepulse.sources.tables import Archive
 
 
@@ -24,6 +24,11 @@ def test_daily_traffic_is_shuffled_once(spark, data_dir):
     assert _element_shuffles(merge.merge_daily_traffic(*tables)) == 2  # stored rows and landed ones
 
 
+def test_rejects_are_shuffled_without_the_other_elements(spark, data_dir):
+    landed = Archive(spark, os.path.join(data_dir, "sf0.001")).landed
+    assert _element_shuffles(normalize.quarantine_rejects(landed)) == 1
+
+
 def test_more_landed_files_give_more_partitions(spark, data_dir):
     landed = Archive(spark, os.path.join(data_dir, "sf0.001")).landed
     one = responses.repository_partitions(landed)
