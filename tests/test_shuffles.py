@@ -24,6 +24,12 @@ def test_daily_traffic_is_shuffled_once(spark, data_dir):
     assert _element_shuffles(merge.merge_daily_traffic(*tables)) == 2  # stored rows and landed ones
 
 
+def test_snapshots_are_shuffled_once(spark, data_dir):
+    a = Archive(spark, os.path.join(data_dir, "sf0.001"))
+    merged = merge.merge_popular_snapshots(a.landed, a.repositories, a.paths, a.referrers)
+    assert _element_shuffles(merged) == 3  # stored rows, paths and referrers
+
+
 def test_rejects_are_shuffled_without_the_other_elements(spark, data_dir):
     landed = Archive(spark, os.path.join(data_dir, "sf0.001")).landed
     assert _element_shuffles(normalize.quarantine_rejects(landed)) == 1
