@@ -43,10 +43,16 @@ def read_facts(landed: DataFrame) -> Facts:
                  listings=discovery.read_listings(landed).drop("raw_json"))
 
 
-def counted_facts(facts: Facts) -> Facts:
+#: Kinds with short lists in every response, which are spread by repository.
+SERIES = ("daily", "paths", "referrers")
+
+
+def counted_facts(facts: Facts, partitions: int | None = None) -> Facts:
     """The elements of each request's counted response and the last object per listing and name; the log
-    stays whole, since a repository is known from its first request on."""
-    return Facts(log=facts.log, **{kind: newest_elements(getattr(facts, kind)) for kind in KINDS[1:-1]},
+    stays whole, since a repository is known from its first request on. Those in ``SERIES`` are spread by
+    repository over ``partitions``, if given."""
+    return Facts(log=facts.log, **{kind: newest_elements(getattr(facts, kind), partitions if kind in SERIES else None)
+                                   for kind in KINDS[1:-1]},
                  listings=discovery.last_listed(discovery.kept_objects(facts.listings)))
 
 

@@ -2,7 +2,8 @@
 
 Landed responses are staged once, partitioned by endpoint, so that each normaliser scans only its own
 partition. Their facts (typed elements of their bodies) are read there, and only these narrow rows are
-shuffled. ``publish`` turns facts into an archive: it registers unseen repositories, applies renames and
+shuffled. Daily and snapshot facts, by far the most, are stored as they were read; each use of them spreads
+them by repository once, together with the stored rows that they meet. ``publish`` turns facts into an archive: it registers unseen repositories, applies renames and
 updates attributes; merges views, clones, paths, referrers, counter snapshots and fork edges into new
 tables; stores when each path and referrer was first seen; keeps the raw log and the rejects; and gives every open run its final status. Every table is
 written to a fresh folder, never over a table that was read.
@@ -10,15 +11,19 @@ written to a fresh folder, never over a table that was read.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators import ledger, merge, normalize, registry, responses, snapshots
-from forgepulse.operators.facts import Facts, counted_facts, ranked_objects, read_facts
+from forgepulse.operators.facts import SERIES, Facts, counted_facts, ranked_objects, read_facts
 from forgepulse.sources import schemas, sinks
 from forgepulse.sources.schemas import columns
 from forgepulse.sources.tables import Archive, read_table
 
+#: Folder of the merged daily traffic by repository name, beside the published tables.
+MERGED_DAILY = "merged_daily"
 SNAPSHOTS = {"path": "popular_paths_snapshot", "referrer": "popular_referrers_snapshot"}
 
 
@@ -54,22 +59,28 @@ def repositories_table(a: Archive, registered: DataFrame, counted: Facts) -> Dat
 
 def publish(spark: SparkSession, a: Archive, facts: Facts, out: str) -> DataFrame:
     """Write the archive that ``a`` becomes with ``facts`` under ``out``; return the final run statuses."""
-    found = counted_facts(facts)
-    steps = {kind: (lambda df=df: df.checkpoint(eager=True)) for kind, df in found.items().items() if kind != "log"}
+    partitions = responses.repository_partitions(facts.log)
+    found = counted_facts(facts, partitions)
+    series = {kind: getattr(found, kind) for kind in SERIES}
+    steps = {kind: (lambda df=df: df.checkpoint(eager=True)) for kind, df in found.items().items() if kind not in ("log", *SERIES)}
     steps["registry"] = lambda: sinks.materialize(registry.register_repositories(facts.log, a.repositories, a.runs),
                                                   spark, f"{out}/repository_registry")
     done = sinks.run_concurrently(steps)
     registered = done.pop("registry")
-    found = Facts(log=facts.log, **done)
+    found = Facts(log=facts.log, **series, **done)
     ids = registered.select(F.col("id").alias("repository_id"), "owner", "repo")
 
     # Merged rows are stored before they are written by day: finding the ranges of days reads them twice.
-    daily = merge.merge_daily_traffic(None, a.repositories, a.views, a.clones, lineage=True, elements=found.daily)
+    daily = merge.merge_daily_traffic(None, a.repositories, a.views, a.clones, lineage=True, elements=found.daily,
+                                      partitions=partitions)
     snaps = merge.merge_popular_snapshots(None, a.repositories, a.paths, a.referrers, lineage=True,
-                                          path_elements=found.paths, referrer_elements=found.referrers)
+                                          path_elements=found.paths, referrer_elements=found.referrers,
+                                          partitions=partitions)
     meta = merge.merge_metadata(None, a.repositories, a.metadata, found.metadata)
-    merged = sinks.run_concurrently({name: (lambda df=df: df.join(ids, ["owner", "repo"]).checkpoint(eager=True))
-                                     for name, df in (("daily", daily), ("snaps", snaps), ("meta", meta))})
+    merged = sinks.run_concurrently({
+        "daily": lambda: sinks.materialize(daily, spark, f"{out}/{MERGED_DAILY}").join(ids, ["owner", "repo"]).checkpoint(eager=True),
+        "snaps": lambda: sinks.materialize(snaps.join(ids, ["owner", "repo"]), spark, f"{out}/merged_snapshots"),
+        "meta": lambda: meta.join(ids, ["owner", "repo"]).checkpoint(eager=True)})
     by_day = {table: merged["daily"].filter(F.col("kind") == kind) for kind, table in merge.KINDS.items()}
     for kind, table in SNAPSHOTS.items():
         by_day[table] = merged["snaps"].filter(F.col("kind") == kind).withColumnRenamed("subject", kind)
@@ -85,7 +96,7 @@ def publish(spark: SparkSession, a: Archive, facts: Facts, out: str) -> DataFram
                        "left").withColumn("id", F.coalesce("id", new_fork_id(base)))
     raw = responses.archive_responses(facts.log).withColumn("fetch_date", F.to_date("fetched_at_utc"))
     rejects = normalize.quarantine_rejects(None, [facts.daily, facts.paths, facts.referrers, facts.forks, facts.metadata])
-    statuses = ledger.run_statuses(facts.log, a.runs, a.repositories, a.views, a.clones, found.daily, found.forks)
+    statuses = ledger.run_statuses(facts.log, a.runs, a.repositories, a.views, a.clones, found.daily, found.forks, partitions)
     writes |= {
         "history": lambda: sinks.write_parquet(history, f"{out}/source_history.parquet"),
         "raw": lambda: sinks.write_parquet(raw, f"{out}/raw_api_responses", ["fetch_date"]),
@@ -106,4 +117,7 @@ def daily_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     a = Archive(spark, base_dir)
     out = sinks.fresh_location(spark, "daily_ingest", out_dir)
     landed = stage(spark, read_table(spark, base_dir, "landed_responses"), f"{out}/staged_responses")
-    return publish(spark, a, read_facts(landed), out)
+    facts = read_facts(landed)
+    stored = sinks.run_concurrently({kind: (lambda kind=kind: sinks.materialize(getattr(facts, kind), spark, f"{out}/facts/{kind}"))
+                                     for kind in SERIES})
+    return publish(spark, a, replace(facts, **stored), out)

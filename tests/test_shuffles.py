@@ -24,6 +24,11 @@ def test_daily_traffic_is_shuffled_once(spark, data_dir):
     assert _element_shuffles(merge.merge_daily_traffic(*tables)) == 2  # stored rows and landed ones
 
 
+def test_changes_are_labelled_without_another_shuffle(spark, data_dir):
+    a = Archive(spark, os.path.join(data_dir, "sf0.001"))
+    assert _element_shuffles(merge.detect_changes(a.landed, a.repositories, a.views, a.clones)) == 2
+
+
 def test_snapshots_are_shuffled_once(spark, data_dir):
     a = Archive(spark, os.path.join(data_dir, "sf0.001"))
     merged = merge.merge_popular_snapshots(a.landed, a.repositories, a.paths, a.referrers)
