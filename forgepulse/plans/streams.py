@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
     out = sinks.fresh_location(spark, "stream_ingest", out_dir)
     ingest.run(spark, _path(base_dir, "landed_responses"), out, f"{out}/checkpoint")
     ingest.finish(spark, base_dir, out)
-    return ingest.result(spark, base_dir, out)
+    return ingest.published_daily(spark, out)
 
 
 def stream_event_changes(spark: SparkSession, base_dir: str, default_owner: str = settings.DEFAULT_OWNER,

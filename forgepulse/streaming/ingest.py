@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators import merge
 from forgepulse.operators.facts import KINDS, Facts, read_facts
-from forgepulse.operators.responses import newest_elements
-from forgepulse.plans.ingest import publish, stage
+from forgepulse.operators.responses import newest_elements, repository_partitions
+from forgepulse.plans.ingest import MERGED_DAILY, publish, stage
 from forgepulse.sources import schemas, sinks
 from forgepulse.sources.tables import Archive, use_utc
 from forgepulse.streaming.sources import batch_folder, table_stream
@@ -48,10 +48,17 @@ def facts_so_far(spark: SparkSession, out_dir: str) -> Facts:
 def result(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """The merged daily traffic after everything streamed so far."""
     a = Archive(spark, base_dir)
-    elements = newest_elements(facts_so_far(spark, out_dir).daily)
-    return merge.merge_daily_traffic(None, a.repositories, a.views, a.clones, elements=elements)
+    facts = facts_so_far(spark, out_dir)
+    partitions = repository_partitions(facts.log)
+    return merge.merge_daily_traffic(None, a.repositories, a.views, a.clones, partitions=partitions,
+                                     elements=newest_elements(facts.daily, partitions))
 
 
 def finish(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Publish the new archive under ``<out_dir>/archive``; returns the final run statuses."""
     return publish(spark, Archive(spark, base_dir), facts_so_far(spark, out_dir), f"{out_dir}/archive")
+
+
+def published_daily(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The merged daily traffic as ``finish`` stored it."""
+    return spark.read.parquet(f"{out_dir}/archive/{MERGED_DAILY}").drop("updated_at_utc")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from forgepulse.operators import merge, normalize, responses
+from forgepulse.plans import streams
 from forgepulse.sources.tables import Archive
 
 
@@ -44,3 +45,7 @@ def test_more_landed_files_give_more_partitions(spark, data_dir):
     landed = Archive(spark, os.path.join(data_dir, "sf0.001")).landed
     one = responses.repository_partitions(landed)
     assert responses.repository_partitions(landed.union(landed).union(landed)) == 3 * one
+
+
+def test_streamed_ingest_returns_what_it_stored(spark, data_dir):
+    assert "Exchange" not in _plan(streams.stream_ingest(spark, os.path.join(data_dir, "sf0.001")))
