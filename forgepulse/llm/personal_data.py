@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.llm.columns import attach
@@ -157,6 +157,12 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
 
 
+def _span(start: Column, kind: Column, end: Column) -> Column:
+    """A span that sorts by its start, then by its kind as listed in ``KINDS``."""
+    order = F.array_position(F.array(*map(F.lit, KINDS)), kind)
+    return F.struct(start.alias("start"), order.alias("order"), end.alias("end"), kind.alias("kind"))
+
+
 def known_strings(found: DataFrame, confidence: float, support: int, smoothing: float = 1.0) -> DataFrame:
     """The ``kind`` of each ``instance`` that is personal data, from rows of mentions: those that a
     format has caught anywhere, and those that good patterns extract.
@@ -223,26 +229,18 @@ def personal_data(df: DataFrame, text: str = "text", keep: list[str] | None = No
     table = sinks.materialize(table, spark, sinks.fresh_location(spark, "personal_data"))
     found = table.select("_row", F.inline("_found"))
     strings = known_strings(found, confidence, support)
+    # Of what the strings mark, spans within a longer one are left out.
+    earlier = Window.partitionBy("_row").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
     more = (found.where(F.col("kind").isNull()).drop("kind").join(strings, "instance")
-            .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("_more")))
-
-    @F.pandas_udf("string")
-    def merged(spans: pd.Series, added: pd.Series) -> pd.Series:
-        out = []
-        for known, new in zip(spans, added, strict=True):
-            if new is None:
-                out.append(known)
-                continue
-            old = [(int(s), KINDS.index(k), int(e)) for k, s, e in (x.split(":") for x in known.split(",") if x)]
-            reach = 0
-            for x in sorted(new, key=lambda x: (x["start"], -x["end"])):
-                if x["end"] > reach:  # not within a longer one
-                    reach = x["end"]
-                    old.append((x["start"], KINDS.index(x["kind"]), reach))
-            out.append(_joined(sorted(old)))
-        return pd.Series(out)
-
-    joined = table.join(more, "_row", "left").withColumn("spans", merged("spans", "_more"))
+            .withColumn("_reach", F.max("end").over(earlier)).where("_reach is null or end > _reach")
+            .groupBy("_row").agg(F.collect_list(_span(F.col("start"), F.col("kind"), F.col("end"))).alias("_more")))
+    # Spark merges the spans itself: a second Python function in one stage would double its Python processes.
+    part = lambda span, n: F.split_part(span, F.lit(":"), F.lit(n))
+    listed = F.transform(F.filter(F.split("spans", ","), lambda x: x != ""),
+                         lambda x: _span(part(x, 2).cast("int"), part(x, 1), part(x, 3).cast("int")))
+    merged = F.transform(F.array_sort(F.concat(listed, "_more")), lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+    joined = table.join(more, "_row", "left").withColumn(
+        "spans", F.when(F.col("_more").isNull(), F.col("spans")).otherwise(F.array_join(merged, ",")))
     return joined.drop("_row", "_found", "_more")
 
 

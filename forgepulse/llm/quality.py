@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.columns import attach
+from forgepulse.llm.encoded_words import batches_by_bytes
 
 TERMS = 1024
 BLOCK_BYTES = 1 << 21
@@ -31,15 +32,16 @@ SHARES, SHARE_WEIGHT = np.linspace(0.05, 0.65, 13), 0.8
 
 def term_counts(texts: list[str]) -> np.ndarray:
     """Damped counts of each text's hashed byte pairs, a row per text."""
-    raw = [(t or "").encode() for t in texts]
-    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint32)
-    sizes = np.array([len(r) for r in raw], np.int64)
-    owner = np.repeat(np.arange(len(raw)), sizes)
-    terms = (data[:-1] * np.uint32(0x9E3779B1) + data[1:] * np.uint32(0x85EBCA77)) >> np.uint32(22)
-    inside = owner[:-1] == owner[1:]
-    cells = (owner[:-1] * TERMS + terms)[inside]
-    counts = np.bincount(cells, minlength=len(raw) * TERMS).reshape(len(raw), TERMS)
-    return np.log1p(counts, dtype=np.float32)
+    rows, at = np.zeros((len(texts), TERMS), np.float32), 0
+    for raw in batches_by_bytes((t or "").encode() for t in texts):  # what is made of each byte stays small
+        data = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint32)
+        owner = np.repeat(np.arange(len(raw)), [len(r) for r in raw])
+        terms = (data[:-1] * np.uint32(0x9E3779B1) + data[1:] * np.uint32(0x85EBCA77)) >> np.uint32(22)
+        inside = owner[:-1] == owner[1:]
+        cells = (owner[:-1] * TERMS + terms)[inside]
+        rows[at:at + len(raw)] = np.bincount(cells, minlength=len(raw) * TERMS).reshape(len(raw), TERMS)
+        at += len(raw)
+    return np.log1p(rows)
 
 
 def compressed_step(texts: list[str]) -> np.ndarray:

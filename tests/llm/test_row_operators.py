@@ -153,6 +153,23 @@ def test_numbers_are_found_however_they_are_grouped(spark):
     assert set(wanted.values()) <= set(got)
 
 
+def test_marking_and_redacting_share_one_python_function_per_stage(spark, odd_texts):
+    """Each further one would start, and keep, another Python process for every core."""
+    redacted = personal_data.redact(personal_data.personal_data(odd_texts)).select("doc_id", "text")
+    plan = redacted._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
+def test_marked_spans_keep_their_order_and_leave_out_shorter_ones(spark):
+    """Made-up numbers: the last one has a wrong digit, starts like a phone number, and has known data around it."""
+    cards = [f"4{k}0 0000 0000 000{c}" for k in range(10, 20) for c in range(10)]
+    cards = [n for n in cards if personal_data.luhn(n.replace(" ", ""))]
+    rows = [(1, f"paid with card {n} today") for n in [*cards, *(f"+1 743 555 38{k}" for k in range(10, 20))]]
+    rows.append((99, "mail a@b.example card 4999 9999 99 999991 from 10.0.0.1"))
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id = 99").first()
+    assert found["spans"] == "email:5:16,card:22:41,ip:47:55"
+
+
 @pytest.mark.parametrize(("written", "same"), [
     ("+1 (743) 555-3824", "7435553824"), ("(743) 555-3824", "7435553824"), ("0049 30 1234567", "301234567"),
     ("030 1234-567", "301234567"), ("+44 (0)20 7946 0000", "2079460000"), ("4111 1111 1111 1112", "4111111111111112"),
